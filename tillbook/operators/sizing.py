@@ -1,0 +1,27 @@
+"""Broadcast only what has a known size bound."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Above this many rows a side is left to the planner (sort-merge join, or an adaptive
+# broadcast when the measured shuffle size turns out small).
+DEFAULT_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_bounded(df: DataFrame, max_rows: int) -> DataFrame:
+    """Hint a broadcast for a frame whose row count is bounded by construction.
+
+    Callers pass the bound they can prove (for example the number of buckets of an id
+    assignment). Bounds above ``DEFAULT_BROADCAST_ROWS`` get no hint.
+    """
+    return F.broadcast(df) if max_rows <= DEFAULT_BROADCAST_ROWS else df
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Broadcast a dimension after checking its size; otherwise leave the join to the planner.
+
+    Runs one count, so use it for inputs read from storage, not for deep plans.
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
