@@ -59,6 +59,30 @@ def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame], *, par
 
     Returns the folder of each written table.
     """
+    return publish_with_note(spark, root, tables, "", partition_by=partition_by)
+
+
+def read_published(spark: SparkSession, paths: dict[str, str]) -> dict[str, DataFrame]:
+    return {name: spark.read.parquet(path) for name, path in paths.items()}
+
+
+def read_marker(spark: SparkSession, folder: str, name: str = MARKER) -> str:
+    fs, hpath, jvm = _fs(spark, f"{folder}/{name}")
+    stream = fs.open(hpath)
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+    lines = []
+    line = reader.readLine()
+    while line is not None:
+        lines.append(line)
+        line = reader.readLine()
+    reader.close()
+    return "\n".join(lines)
+
+
+def publish_with_note(
+    spark: SparkSession, root: str, tables: dict[str, DataFrame], note: str, *, partition_by: dict[str, list[str]] | None = None
+) -> dict[str, str]:
+    """``publish`` whose commit marker carries ``note`` (such as the last applied request)."""
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     version = f"{root}/v{stamp}-{uuid.uuid4().hex[:8]}"
     paths = {}
@@ -69,9 +93,5 @@ def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame], *, par
             writer = writer.partitionBy(*partition_by[name])
         writer.parquet(path)
         paths[name] = path
-    write_marker(spark, version)
+    write_marker(spark, version, text=note)
     return paths
-
-
-def read_published(spark: SparkSession, paths: dict[str, str]) -> dict[str, DataFrame]:
-    return {name: spark.read.parquet(path) for name, path in paths.items()}

@@ -13,10 +13,14 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.operators.snapshots import publish
-from tillbook.plans import inventory, sales
+from pyspark.sql import functions as F
+
+from tillbook.operators.snapshots import committed_versions, exists, publish, publish_with_note, read_marker
+from tillbook.plans import catalog, inventory, layouts, ordering, quality, sales, sketches
 from tillbook.session import job_folder
-from tillbook.sources.tables import RetailTables
+from tillbook.sources.tables import RetailTables, read_table
+
+STANDARD_DAY = dt.date(2025, 12, 31)
 
 
 def _tables(spark: SparkSession, base_dir: str) -> RetailTables:
@@ -186,3 +190,272 @@ def reduce_stock_for_items_batch(spark: SparkSession, base_dir: str) -> DataFram
     """Batch form of the stock decrement for all order lines at once."""
     t = _tables(spark, base_dir)
     return inventory.reduce_stock_for_items(t.order_items, t.store_orders, t.stocks)
+
+
+def _resumable_restock(spark: SparkSession, base_dir: str, job: str, outcomes_fn, stocks_fn) -> DataFrame:
+    """Apply restock requests on top of the last committed stocks of this job.
+
+    Each committed version holds the outcomes of the requests it applied and the stocks
+    after them; its marker records the highest request_id applied. A rerun after a stop
+    applies only later requests, so none is applied twice, and returns every outcome.
+    """
+    folder = job_folder(spark, job, base_dir)
+    t = _tables(spark, base_dir)
+    versions = committed_versions(spark, folder)
+    requests, stocks = t.restock_requests, t.stocks
+    if versions:
+        last = f"{folder}/{versions[-1]}"
+        applied_up_to = int(read_marker(spark, last))
+        requests = requests.filter(F.col("request_id") > applied_up_to)
+        stocks = spark.read.parquet(f"{last}/stocks")
+    else:
+        applied_up_to = None
+    highest = requests.agg(F.max("request_id")).first()[0]
+    if highest is not None:
+        publish_with_note(
+            spark,
+            folder,
+            {"outcomes": outcomes_fn(requests, stocks), "stocks": stocks_fn(requests, stocks)},
+            str(highest),
+        )
+        versions = committed_versions(spark, folder)
+    elif applied_up_to is None:
+        return outcomes_fn(requests, stocks)
+    return spark.read.parquet(*[f"{folder}/{v}/outcomes" for v in versions])
+
+
+def restock_existing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Outcome per restock request; publishes the stocks after them. Resumable."""
+    return _resumable_restock(
+        spark, base_dir, "restock_existing", inventory.restock_existing, inventory.restock_existing_stocks
+    )
+
+
+def restock_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Outcome per restock request with inserts; publishes the stocks after them. Resumable."""
+    return _resumable_restock(
+        spark, base_dir, "restock_upsert", inventory.restock_upsert, inventory.restock_upsert_stocks
+    )
+
+
+# Order placement.
+
+
+def place_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Places every valid request dated 2025-12-31; publishes orders, lines and stocks together."""
+    t = _tables(spark, base_dir)
+    result = ordering.place_orders(t.order_requests, t.customers, t.products, t.store_orders, t.stocks, STANDARD_DAY)
+    written = _publish(
+        spark,
+        "place_orders",
+        base_dir,
+        {
+            "outcomes": result["outcomes"],
+            "store_orders": t.store_orders.unionByName(result["new_orders"]),
+            "order_items": t.order_items.unionByName(result["new_lines"]),
+            "stocks": result["stocks"],
+        },
+    )
+    return written["outcomes"]
+
+
+def place_orders_all_or_nothing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Validates the whole batch first; raises OrderBatchRejected and writes nothing when any
+    request names an unknown customer or product."""
+    t = _tables(spark, base_dir)
+    result = ordering.place_orders_all_or_nothing(
+        t.order_requests, t.customers, t.products, t.store_orders, t.stocks, STANDARD_DAY
+    )
+    written = _publish(
+        spark,
+        "place_orders_all_or_nothing",
+        base_dir,
+        {
+            "outcomes": result["outcomes"],
+            "store_orders": t.store_orders.unionByName(result["new_orders"]),
+            "order_items": t.order_items.unionByName(result["new_lines"]),
+            "stocks": result["stocks"],
+        },
+    )
+    return written["outcomes"]
+
+
+def place_orders_stocks(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return ordering.stocks_after_orders(t.order_requests, t.customers, t.products, t.stocks)
+
+
+# Catalog.
+
+
+def products_above_price(spark: SparkSession, base_dir: str) -> DataFrame:
+    return catalog.products_above_price(_tables(spark, base_dir).products, "1500.00")
+
+
+def price_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    return catalog.price_category(_tables(spark, base_dir).products)
+
+
+def products_in_price_range(spark: SparkSession, base_dir: str) -> DataFrame:
+    return catalog.products_in_price_range(_tables(spark, base_dir).products, "300.00", "800.00")
+
+
+def product_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products whose name contains 'trail', priced 100 to 2000, by name."""
+    return catalog.product_search(
+        _tables(spark, base_dir).products, name="trail", min_price="100.00", max_price="2000.00"
+    )
+
+
+def product_sales_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return catalog.product_sales_summary(t.products, t.order_items, t.store_orders, t.stocks)
+
+
+def unsold_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return catalog.unsold_products(t.products, t.order_items, t.stocks)
+
+
+def discontinue_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return catalog.discontinue_impact(t.discontinue_requests, t.order_items, t.stocks)
+
+
+def discontinue_if_unsold(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Outcome per request; publishes the stocks and products without retired products."""
+    t = _tables(spark, base_dir)
+    result = catalog.discontinue_if_unsold(t.discontinue_requests, t.order_items, t.stocks, t.products)
+    return _publish(spark, "discontinue_if_unsold", base_dir, result)["outcomes"]
+
+
+def discontinue_with_replacement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Outcome per request; publishes order lines, stocks and products together."""
+    t = _tables(spark, base_dir)
+    result = catalog.discontinue_with_replacement(t.discontinue_requests, t.order_items, t.stocks, t.products)
+    return _publish(spark, "discontinue_with_replacement", base_dir, result)["outcomes"]
+
+
+def discontinue_with_replacement_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return catalog.lines_after_retirement(t.discontinue_requests, t.order_items)
+
+
+def guarded_category_delete(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Outcome per delete request; publishes the categories left."""
+    t = _tables(spark, base_dir)
+    result = catalog.guarded_category_delete(t.category_deletes, t.categories, t.products)
+    return _publish(spark, "guarded_category_delete", base_dir, result)["outcomes"]
+
+
+def price_history_changed_only(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return catalog.price_history_changed_only(t.price_updates, t.products)
+
+
+def price_history_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return catalog.price_history_summary(t.price_updates, t.products)
+
+
+# Ingestion and data quality.
+
+
+def ingest_store_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Writes the clean orders (partitioned by order month, replaced on rerun) and the
+    quarantine; returns the clean table."""
+    feed = read_table(spark, base_dir, "store_orders", strict=True)
+    result = quality.ingest_store_orders(feed, _tables(spark, base_dir).customers)
+    folder = job_folder(spark, "ingest_store_orders", base_dir)
+    clean = result["clean"].withColumn("order_month", F.trunc("order_date", "month"))
+    clean.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("order_month").parquet(
+        f"{folder}/clean"
+    )
+    result["quarantine"].write.mode("overwrite").parquet(f"{folder}/quarantine")
+    return spark.read.parquet(f"{folder}/clean").select(*result["clean"].columns)
+
+
+def ingest_order_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Writes usable lines and the quarantine with reasons; returns the usable lines."""
+    t = _tables(spark, base_dir)
+    feed = read_table(spark, base_dir, "order_items", strict=True)
+    result = quality.ingest_order_items(feed, t.store_orders, t.products)
+    folder = job_folder(spark, "ingest_order_items", base_dir)
+    result["usable"].write.mode("overwrite").parquet(f"{folder}/usable")
+    result["quarantine"].write.mode("overwrite").parquet(f"{folder}/quarantine")
+    return spark.read.parquet(f"{folder}/usable")
+
+
+def referential_integrity_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return quality.referential_integrity_report(
+        t.store_orders, t.order_items, t.customers, t.products, t.stocks, t.staff, t.categories
+    )
+
+
+def customer_email_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.customer_email_duplicates(_tables(spark, base_dir).customers)
+
+
+def late_order_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.late_order_arrivals(_tables(spark, base_dir).store_orders)
+
+
+def order_status_by_store(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.order_status_by_store(_tables(spark, base_dir).store_orders)
+
+
+# Lookup layouts.
+
+
+def _layout_path(spark: SparkSession, job: str, base_dir: str) -> str:
+    return f"{job_folder(spark, job, base_dir)}/layout"
+
+
+def customers_by_email(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Writes the e-mail layout and returns all of it (every probe reads a slice of it)."""
+    path = _layout_path(spark, "customers_by_email", base_dir)
+    if not _exists(spark, path):
+        layouts.write_customers_by_email(_tables(spark, base_dir).customers, path)
+    return layouts.customers_by_email(spark, path)
+
+
+def products_by_category_brand(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Writes the category/brand layout and looks up category 1, any brand."""
+    path = _layout_path(spark, "products_by_category_brand", base_dir)
+    if not _exists(spark, path):
+        layouts.write_products_by_category_brand(_tables(spark, base_dir).products, path)
+    return layouts.products_by_category_brand(spark, path, 1)
+
+
+def orders_by_date(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Writes the order-date layout and scans the fourth quarter of 2025."""
+    path = _layout_path(spark, "orders_by_date", base_dir)
+    if not _exists(spark, path):
+        layouts.write_orders_by_date(_tables(spark, base_dir).store_orders, path)
+    return layouts.orders_by_date(spark, path, dt.date(2025, 10, 1), dt.date(2025, 12, 31))
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    return exists(spark, f"{path}/_SUCCESS")
+
+
+# Approximate reports.
+
+
+def approx_buyers_per_product(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return sketches.approx_buyers_per_product(t.order_items, t.store_orders)
+
+
+def approx_store_month_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sketches.approx_store_month_customers(_tables(spark, base_dir).store_orders)
+
+
+def order_total_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return sketches.order_total_quantiles(t.store_orders, t.order_items)
+
+
+def heavy_hitter_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sketches.heavy_hitter_products(_tables(spark, base_dir).order_items)
