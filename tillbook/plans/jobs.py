@@ -459,3 +459,8 @@ def order_total_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def heavy_hitter_products(spark: SparkSession, base_dir: str) -> DataFrame:
     return sketches.heavy_hitter_products(_tables(spark, base_dir).order_items)
+
+
+def loyalty_tier_upgrades(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return sales.loyalty_tier_upgrades(t.customers, t.store_orders, t.order_items)

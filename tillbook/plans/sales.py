@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions import rules
 from tillbook.functions.money import as_bonus, as_total, line_value, mean_to_cents, money
+from tillbook.operators.scan import keyed_scan
 from tillbook.sources.tables import distinct_orders, order_line_totals
 
 
@@ -378,3 +379,43 @@ def top_staff_per_store(
         .filter(F.col("rank") <= k)
         .select("store_id", "rank", "staff_id", as_total(F.col("sales")).alias("sales"))
     )
+
+
+def order_values(store_orders: DataFrame, order_items: DataFrame) -> DataFrame:
+    """Distinct orders with a customer, each with the sum of its non-NULL line values (0 if
+    it has none)."""
+    orders = distinct_orders(store_orders.filter(F.col("customer_id").isNotNull()), "customer_id", "order_date")
+    totals = order_line_totals(order_items).select("order_id", "order_value")
+    return orders.join(totals, "order_id", "left").withColumn(
+        "order_value", F.coalesce(F.col("order_value"), money("0.00"))
+    )
+
+
+def loyalty_tier_upgrades(customers: DataFrame, store_orders: DataFrame, order_items: DataFrame) -> DataFrame:
+    """Every change of a customer's order-based tier as cumulative spend grows order by order.
+
+    Orders are taken in (order_date, order_id) order; before the first order the tier is
+    Bronze. Downgrades from negative lines count too. The running sum is a keyed scan chunked
+    by order date, so a customer with a large share of all orders is spread over many tasks.
+    """
+    valued = order_values(store_orders, order_items).join(customers.select("customer_id"), "customer_id", "left_semi")
+    scanned = keyed_scan(
+        valued,
+        ["customer_id"],
+        ["order_date", "order_id"],
+        F.col("order_date"),
+        sums={"spent_before": F.col("order_value")},
+    )
+    cumulative = as_total(F.col("spent_before") + F.col("order_value"))
+    previous = rules.tier_from_orders(F.col("spent_before"))
+    return (
+        scanned.select(
+            "customer_id",
+            "order_id",
+            "order_date",
+            cumulative.alias("cumulative_spent"),
+            previous.alias("previous_tier"),
+            rules.tier_from_orders(cumulative).alias("new_tier"),
+        )
+        .filter(F.col("previous_tier") != F.col("new_tier"))
+    )
