@@ -17,27 +17,27 @@ from pyspark.sql import DataFrame, SparkSession
 MARKER = "_COMMITTED"
 
 
-def _fs(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
 def write_marker(spark: SparkSession, folder: str, name: str = MARKER, text: str = "") -> None:
-    fs, hpath, jvm = _fs(spark, f"{folder}/{name}")
+    fs, hpath, jvm = filesystem(spark, f"{folder}/{name}")
     out = fs.create(hpath, True)
     out.write(bytearray(text.encode()))
     out.close()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath, _ = _fs(spark, path)
+    fs, hpath, _ = filesystem(spark, path)
     return bool(fs.exists(hpath))
 
 
 def committed_versions(spark: SparkSession, root: str) -> list[str]:
     """Committed version folders under ``root``, oldest first."""
-    fs, hpath, jvm = _fs(spark, root)
+    fs, hpath, jvm = filesystem(spark, root)
     if not fs.exists(hpath):
         return []
     names = []
@@ -67,7 +67,7 @@ def read_published(spark: SparkSession, paths: dict[str, str]) -> dict[str, Data
 
 
 def read_marker(spark: SparkSession, folder: str, name: str = MARKER) -> str:
-    fs, hpath, jvm = _fs(spark, f"{folder}/{name}")
+    fs, hpath, jvm = filesystem(spark, f"{folder}/{name}")
     stream = fs.open(hpath)
     reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
     lines = []

@@ -12,13 +12,17 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-
 from pyspark.sql import functions as F
 
 from tillbook.operators.snapshots import committed_versions, exists, publish, publish_with_note, read_marker
 from tillbook.plans import catalog, inventory, layouts, ordering, quality, sales, sketches
 from tillbook.session import job_folder
 from tillbook.sources.tables import RetailTables, read_table
+from tillbook.streaming import catalog as stream_catalog
+from tillbook.streaming import logs
+from tillbook.streaming import sales as stream_sales
+from tillbook.streaming import stock as stream_stock
+from tillbook.streaming.feeds import read_feed, table_feed_path
 
 STANDARD_DAY = dt.date(2025, 12, 31)
 
@@ -464,3 +468,67 @@ def heavy_hitter_products(spark: SparkSession, base_dir: str) -> DataFrame:
 def loyalty_tier_upgrades(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _tables(spark, base_dir)
     return sales.loyalty_tier_upgrades(t.customers, t.store_orders, t.order_items)
+
+
+# Change-driven jobs over streams. Each reads its feed from the table's files, keeps its
+# checkpoint and output under the job folder, and returns the output so far.
+
+
+def _stream_folder(spark: SparkSession, job: str, base_dir: str) -> str:
+    return job_folder(spark, job, base_dir)
+
+
+def customer_welcome_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    folder = _stream_folder(spark, "customer_welcome_log", base_dir)
+    feed = read_feed(spark, table_feed_path(base_dir, "customers"), "customers")
+    return logs.run_customer_welcome_log(feed, f"{folder}/log", f"{folder}/checkpoint")
+
+
+def order_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    folder = _stream_folder(spark, "order_audit", base_dir)
+    feed = read_feed(spark, table_feed_path(base_dir, "store_orders"), "store_orders")
+    return logs.run_order_audit(feed, f"{folder}/log", f"{folder}/checkpoint")
+
+
+def price_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    folder = _stream_folder(spark, "price_history", base_dir)
+    feed = read_feed(spark, table_feed_path(base_dir, "price_updates"), "price_updates")
+    return logs.run_price_history(
+        feed, _tables(spark, base_dir).products, f"{folder}/state", f"{folder}/history", f"{folder}/checkpoint"
+    )
+
+
+def apply_price_updates(spark: SparkSession, base_dir: str) -> DataFrame:
+    folder = _stream_folder(spark, "apply_price_updates", base_dir)
+    feed = read_feed(spark, table_feed_path(base_dir, "price_updates"), "price_updates")
+    return stream_catalog.run_apply_price_updates(
+        feed, _tables(spark, base_dir).products, f"{folder}/state", f"{folder}/products", f"{folder}/checkpoint"
+    )
+
+
+def reduce_stock_for_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    folder = _stream_folder(spark, "reduce_stock_for_items", base_dir)
+    t = _tables(spark, base_dir)
+    feed = read_feed(spark, table_feed_path(base_dir, "order_items"), "order_items")
+    return stream_stock.run_reduce_stock_for_items(
+        feed, t.store_orders, t.stocks, f"{folder}/stocks", f"{folder}/checkpoint"
+    )
+
+
+def store_daily_sales_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    folder = _stream_folder(spark, "store_daily_sales_stream", base_dir)
+    orders = read_feed(spark, table_feed_path(base_dir, "store_orders"), "store_orders")
+    lines = read_feed(spark, table_feed_path(base_dir, "order_items"), "order_items")
+    return stream_sales.run_store_daily_sales(
+        orders, lines, f"{folder}/state", f"{folder}/daily", f"{folder}/checkpoint"
+    )
+
+
+def stock_level_alerts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    folder = _stream_folder(spark, "stock_level_alerts_stream", base_dir)
+    t = _tables(spark, base_dir)
+    lines = read_feed(spark, table_feed_path(base_dir, "order_items"), "order_items")
+    restocks = read_feed(spark, table_feed_path(base_dir, "restock_requests"), "restock_requests")
+    return stream_stock.run_stock_level_alerts(
+        lines, restocks, t.store_orders, t.stocks, f"{folder}/state", f"{folder}/alerts", f"{folder}/checkpoint"
+    )
