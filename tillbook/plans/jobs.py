@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators.snapshots import committed_versions, exists, publish, publish_with_note, read_marker
-from tillbook.plans import catalog, inventory, layouts, ordering, quality, sales, sketches
+from tillbook.plans import catalog, inventory, layouts, maintenance, ordering, quality, sales, sketches
 from tillbook.session import job_folder
 from tillbook.sources.tables import RetailTables, read_table
 from tillbook.streaming import catalog as stream_catalog
@@ -190,12 +190,6 @@ def restock_upsert_stocks(spark: SparkSession, base_dir: str) -> DataFrame:
     return inventory.restock_upsert_stocks(t.restock_requests, t.stocks)
 
 
-def reduce_stock_for_items_batch(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Batch form of the stock decrement for all order lines at once."""
-    t = _tables(spark, base_dir)
-    return inventory.reduce_stock_for_items(t.order_items, t.store_orders, t.stocks)
-
-
 def _resumable_restock(spark: SparkSession, base_dir: str, job: str, outcomes_fn, stocks_fn) -> DataFrame:
     """Apply restock requests on top of the last committed stocks of this job.
 
@@ -532,3 +526,10 @@ def stock_level_alerts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return stream_stock.run_stock_level_alerts(
         lines, restocks, t.store_orders, t.stocks, f"{folder}/state", f"{folder}/alerts", f"{folder}/checkpoint"
     )
+
+
+def nightly_store_maintenance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The day's restocks, order placement, stock decrement, replenishment and logs for
+    2025-12-31, restartable; returns each stage's outputs with row counts."""
+    folder = job_folder(spark, "nightly_store_maintenance", base_dir, STANDARD_DAY.isoformat())
+    return maintenance.nightly_store_maintenance(spark, base_dir, folder, STANDARD_DAY)
