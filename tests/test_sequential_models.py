@@ -95,7 +95,7 @@ def test_restock_upsert_matches_loop(spark, seed, chunk_width):
         for r in inventory.restock_upsert(req_df, stock_df, chunk_width=chunk_width).collect()
     }
     assert got == expected
-    rows = inventory.restock_upsert_stocks(req_df, stock_df, chunk_width=chunk_width).collect()
+    rows = inventory.restock_upsert_stocks(req_df, stock_df).collect()
     after = {(r.store_id, r.product_id): r.quantity for r in rows}
     assert len(rows) == len(after)
     assert after == final

@@ -174,17 +174,32 @@ def restock_upsert(requests: DataFrame, stocks: DataFrame, *, chunk_width: int =
     )
 
 
-def restock_upsert_stocks(requests: DataFrame, stocks: DataFrame, *, chunk_width: int = 4096) -> DataFrame:
+def restock_upsert_stocks(requests: DataFrame, stocks: DataFrame) -> DataFrame:
     """Stocks after all restock requests, with a row inserted for every newly named pair.
 
-    A requested pair ends at the new quantity of its last request; other rows keep theirs.
+    A pair ends at the sum of the amounts after its last NULL amount (NULL when that NULL
+    amount was its last request), plus the stored quantity when no amount was NULL. Two
+    aggregations decide every pair; the per-pair summary joined back to the requests has
+    one row per pair, so a much-requested pair does not make the join skewed.
     """
-    final = (
-        restock_upsert(requests, stocks, chunk_width=chunk_width)
+    rid, qty = F.col("request_id"), F.col("restock_qty")
+    per_pair = requests.groupBy(*STOCK_KEY).agg(
+        F.max(F.when(qty.isNull(), rid)).alias("_last_null"), F.max(rid).alias("_last_id")
+    )
+    tail = (
+        requests.join(per_pair, STOCK_KEY)
+        .filter(F.col("_last_null").isNull() | (rid > F.col("_last_null")))
         .groupBy(*STOCK_KEY)
-        .agg(F.max_by(F.struct("new_qty"), "request_id").alias("_last"))
+        .agg(F.sum(qty).alias("_tail"))
+    )
+    final = per_pair.join(tail, STOCK_KEY, "left")
+    q = F.col("quantity")
+    quantity = (
+        F.when(F.col("_last_id").isNull(), q)
+        .when(F.col("_last_null") == F.col("_last_id"), F.lit(None))
+        .when(F.col("_last_null").isNull() & q.isNotNull(), q + F.col("_tail"))
+        .otherwise(F.col("_tail"))
     )
-    quantity = F.when(F.col("_last").isNotNull(), F.col("_last.new_qty")).otherwise(F.col("quantity"))
     return stocks.join(final, STOCK_KEY, "full").select(*STOCK_KEY, quantity.cast("int").alias("quantity"))
 
 

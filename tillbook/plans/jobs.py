@@ -239,22 +239,17 @@ def restock_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
 # Order placement.
 
 
+def _placement_outputs(result: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """What a placement publishes together: outcomes, the appended order and line rows (the
+    next orders and lines tables are the current ones plus these files) and the new stocks."""
+    return {k: result[k] for k in ("outcomes", "new_orders", "new_lines", "stocks")}
+
+
 def place_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     """Places every valid request dated 2025-12-31; publishes orders, lines and stocks together."""
     t = _tables(spark, base_dir)
     result = ordering.place_orders(t.order_requests, t.customers, t.products, t.store_orders, t.stocks, STANDARD_DAY)
-    written = _publish(
-        spark,
-        "place_orders",
-        base_dir,
-        {
-            "outcomes": result["outcomes"],
-            "store_orders": t.store_orders.unionByName(result["new_orders"]),
-            "order_items": t.order_items.unionByName(result["new_lines"]),
-            "stocks": result["stocks"],
-        },
-    )
-    return written["outcomes"]
+    return _publish(spark, "place_orders", base_dir, _placement_outputs(result))["outcomes"]
 
 
 def place_orders_all_or_nothing(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -264,18 +259,7 @@ def place_orders_all_or_nothing(spark: SparkSession, base_dir: str) -> DataFrame
     result = ordering.place_orders_all_or_nothing(
         t.order_requests, t.customers, t.products, t.store_orders, t.stocks, STANDARD_DAY
     )
-    written = _publish(
-        spark,
-        "place_orders_all_or_nothing",
-        base_dir,
-        {
-            "outcomes": result["outcomes"],
-            "store_orders": t.store_orders.unionByName(result["new_orders"]),
-            "order_items": t.order_items.unionByName(result["new_lines"]),
-            "stocks": result["stocks"],
-        },
-    )
-    return written["outcomes"]
+    return _publish(spark, "place_orders_all_or_nothing", base_dir, _placement_outputs(result))["outcomes"]
 
 
 def place_orders_stocks(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -365,7 +349,7 @@ def ingest_store_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     feed = read_table(spark, base_dir, "store_orders", strict=True)
     result = quality.ingest_store_orders(feed, _tables(spark, base_dir).customers)
     folder = job_folder(spark, "ingest_store_orders", base_dir)
-    clean = result["clean"].withColumn("order_month", F.trunc("order_date", "month"))
+    clean = result["clean"].withColumn("order_month", F.trunc("order_date", "month")).repartition("order_month")
     clean.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("order_month").parquet(
         f"{folder}/clean"
     )

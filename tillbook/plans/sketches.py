@@ -1,10 +1,13 @@
 """Approximate reports with stated error bounds.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``), which keeps a fixed-size
-sketch per group and merges partial sketches map-side, so a product bought by a third of
-all customers costs the same as any other. Groups whose estimate is small are recounted
-exactly from distinct (group, customer) pairs restricted to those groups: the exact pass
-only touches small groups, and small counts come back exact.
+Distinct counts use DataSketches HLL sketches (``hll_sketch_agg``): a group's sketch stays a
+short list of hashes while the group is small and becomes a fixed-size register array when
+it grows, and partial sketches merge map-side. A product bought by a third of all customers
+therefore costs one bounded sketch per partition, and the many small groups stay cheap
+(the dense HyperLogLog++ of ``approx_count_distinct`` allocates its full register array for
+every group). Groups whose estimate is small are recounted exactly from distinct (group,
+customer) pairs restricted to those groups, so small counts come back exact and the exact
+pass never touches a large group.
 """
 
 from __future__ import annotations
@@ -17,17 +20,21 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import as_total
 from tillbook.sources.tables import distinct_orders, order_line_totals
 
-# Relative standard deviation of the distinct-count sketches: 1%, so a 5% bound is 5 sigma.
-DISTINCT_RSD = 0.01
+# Sketch size: 2**14 registers, relative standard error about 0.8%, so a 5% bound is 6 sigma.
+SKETCH_LG_K = 14
 # Groups estimated below this are recounted exactly.
 EXACT_BELOW = 1000
 
 
-def approx_distinct(df: DataFrame, keys: Sequence[str], value: str, *, rsd: float = DISTINCT_RSD, exact_below: int = EXACT_BELOW) -> DataFrame:
+def approx_distinct(
+    df: DataFrame, keys: Sequence[str], value: str, *, lg_k: int = SKETCH_LG_K, exact_below: int = EXACT_BELOW
+) -> DataFrame:
     """Per group: approximate distinct non-NULL ``value`` count, exact for small groups."""
     keys = list(keys)
     present = df.filter(F.col(value).isNotNull())
-    estimates = present.groupBy(*keys).agg(F.approx_count_distinct(value, rsd).alias("_estimate"))
+    estimates = present.groupBy(*keys).agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_k)).alias("_estimate")
+    )
     small = estimates.filter(F.col("_estimate") < exact_below).select(*keys)
     exact = (
         present.select(*keys, value)
