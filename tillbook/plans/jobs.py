@@ -517,3 +517,8 @@ def nightly_store_maintenance(spark: SparkSession, base_dir: str) -> DataFrame:
     2025-12-31, restartable; returns each stage's outputs with row counts."""
     folder = job_folder(spark, "nightly_store_maintenance", base_dir, STANDARD_DAY.isoformat())
     return maintenance.nightly_store_maintenance(spark, base_dir, folder, STANDARD_DAY)
+
+
+def customer_total_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return sales.customer_total_drift(t.customers, t.store_orders, t.order_items)

@@ -419,3 +419,26 @@ def loyalty_tier_upgrades(customers: DataFrame, store_orders: DataFrame, order_i
         )
         .filter(F.col("previous_tier") != F.col("new_tier"))
     )
+
+
+def customer_total_drift(customers: DataFrame, store_orders: DataFrame, order_items: DataFrame) -> DataFrame:
+    """Customers whose stored running total differs from the total of their order lines.
+
+    The stored total_spent is maintained incrementally and can go stale; this lists every
+    customer where it differs from the recomputed spend (NULL counts as differing from a
+    value, and equal to NULL), with the difference recomputed minus stored (NULL when either
+    side is NULL). Refreshing the stored totals clears the report.
+    """
+    spend = customer_spend(store_orders, order_items)
+    recomputed = as_total(F.col("spend"))
+    return (
+        customers.select("customer_id", "total_spent")
+        .join(spend, "customer_id", "left")
+        .select(
+            "customer_id",
+            F.col("total_spent").alias("stored_total"),
+            recomputed.alias("recomputed_total"),
+            as_total(recomputed - F.col("total_spent")).alias("difference"),
+        )
+        .filter(~F.col("stored_total").eqNullSafe(F.col("recomputed_total")))
+    )
