@@ -50,15 +50,17 @@ def carrying_segments(events: DataFrame, carriers: DataFrame, *, max_rounds: int
     segments = None
     reached = None
     for _ in range(max_rounds):
+        # One checkpoint per round: everything else is a union or join of checkpointed
+        # frames, so the lineage stays one round deep.
         found = _with_next_departure(frontier, events).checkpoint()
-        segments = found if segments is None else segments.unionByName(found).checkpoint()
+        segments = found if segments is None else segments.unionByName(found)
         ends = found.filter(F.col("end").isNotNull()).select(F.col("end").alias("time")).distinct()
         if reached is not None:
             ends = ends.join(reached, "time", "left_anti")
         ends = ends.checkpoint()
         if ends.isEmpty():
             return segments
-        reached = ends if reached is None else reached.unionByName(ends).checkpoint()
+        reached = ends if reached is None else reached.unionByName(ends)
         frontier = ends.join(events, "time").select(F.col("target").alias("label"), F.col("time").alias("start"))
     raise RuntimeError(f"hand-over chains longer than {max_rounds} events")
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.snapshots import committed_versions, exists, publish, publish_with_note, read_marker
 from tillbook.plans import catalog, inventory, layouts, maintenance, ordering, quality, sales, sketches
-from tillbook.session import job_folder
+from tillbook.session import ensure_checkpoint_dir, job_folder
 from tillbook.sources.tables import RetailTables, read_table
 from tillbook.streaming import catalog as stream_catalog
 from tillbook.streaming import logs
@@ -28,6 +28,7 @@ STANDARD_DAY = dt.date(2025, 12, 31)
 
 
 def _tables(spark: SparkSession, base_dir: str) -> RetailTables:
+    ensure_checkpoint_dir(spark)
     return RetailTables(spark, base_dir)
 
 
@@ -349,7 +350,11 @@ def ingest_store_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     feed = read_table(spark, base_dir, "store_orders", strict=True)
     result = quality.ingest_store_orders(feed, _tables(spark, base_dir).customers)
     folder = job_folder(spark, "ingest_store_orders", base_dir)
-    clean = result["clean"].withColumn("order_month", F.trunc("order_date", "month")).repartition("order_month")
+    clean = (
+        result["clean"]
+        .withColumn("order_month", F.trunc("order_date", "month"))
+        .repartitionByRange("order_month", "order_id")
+    )
     clean.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("order_month").parquet(
         f"{folder}/clean"
     )

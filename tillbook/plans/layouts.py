@@ -1,8 +1,9 @@
 """Parquet copies arranged for one access path each, and the lookups that read them.
 
-Range-partitioning and sorting by the lookup key makes each file and row group cover a
-narrow key range, so Parquet min/max statistics skip almost everything on a point or range
-probe; partitioning by a low-cardinality key lets the planner skip whole folders. A layout
+Range-partitioning and sorting by the lookup key (with a unique tie-breaker, so one hot key
+still spreads over several files) makes each file and row group cover a narrow key range,
+so Parquet min/max statistics skip almost everything on a point or range probe;
+partitioning by a low-cardinality key lets the planner skip whole folders. A layout
 never changes a result: a lookup equals the same filter on the source.
 """
 
@@ -31,7 +32,7 @@ def write_customers_by_email(customers: DataFrame, path: str, *, rows_per_file:
         rules.email_key("email").alias("email_key"), "customer_id", "full_name", "email"
     )
     (
-        keyed.repartitionByRange(_files_for(keyed, rows_per_file), "email_key")
+        keyed.repartitionByRange(_files_for(keyed, rows_per_file), "email_key", "customer_id")
         .sortWithinPartitions("email_key", "customer_id")
         .write.mode("errorifexists")
         .parquet(path)
@@ -43,15 +44,18 @@ def customers_by_email(spark: SparkSession, path: str, email: str | None = None)
     layout = spark.read.parquet(path).select(*EMAIL_LAYOUT_COLUMNS)
     if email is None:
         return layout
-    key = email.strip(" \t\r\n\f\v").lower()
-    return layout.filter(F.col("email_key") == F.lit(key))
+    return layout.filter(F.col("email_key") == rules.email_key(F.lit(email)))
 
 
-def write_products_by_category_brand(products: DataFrame, path: str) -> None:
-    """Products partitioned by category (NULL its own folder), sorted by brand inside."""
+def write_products_by_category_brand(products: DataFrame, path: str, *, rows_per_file: int = 1_000_000) -> None:
+    """Products partitioned by category (NULL its own folder), sorted by brand inside.
+
+    Range-partitioning on (category, brand, product) splits a large category over several
+    files instead of one task, and keeps each file's brands contiguous.
+    """
     (
-        products.repartition("category_id")
-        .sortWithinPartitions("brand_id", "product_id")
+        products.repartitionByRange(_files_for(products, rows_per_file), "category_id", "brand_id", "product_id")
+        .sortWithinPartitions("category_id", "brand_id", "product_id")
         .write.mode("errorifexists")
         .partitionBy("category_id")
         .parquet(path)

@@ -63,3 +63,10 @@ def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
     """Folder of one job over one set of inputs, so runs over other inputs never mix."""
     digest = hashlib.sha1("\n".join([build_digest(), *inputs]).encode()).hexdigest()[:12]
     return f"{storage_root(spark)}/{job}/{digest}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Give the SparkContext a checkpoint folder under the storage folder when it has none,
+    so iterative jobs can cut lineage with ``checkpoint()``."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{storage_root(spark)}/checkpoints")
