@@ -262,12 +262,19 @@ def discontinue_with_replacement(
     }
 
 
-def guarded_category_delete(deletes: DataFrame, categories: DataFrame, products: DataFrame) -> dict[str, DataFrame]:
+class CategoryDeleteRefused(ValueError):
+    """A category delete batch named a category that still has products."""
+
+
+def guarded_category_delete(
+    deletes: DataFrame, categories: DataFrame, products: DataFrame, *, strict: bool = False
+) -> dict[str, DataFrame]:
     """Apply category delete requests batch by batch, all or nothing per batch.
 
     A batch is refused when any of its categories still has products (a NULL category blocks
     nothing). Returns ``outcomes`` (request_id, batch_id, category_id, has_products, deleted,
     message) and the next ``categories`` snapshot without the categories of accepted batches.
+    With ``strict=True`` a refused batch raises ``CategoryDeleteRefused`` instead.
     """
     used = products.select("category_id").filter(F.col("category_id").isNotNull()).distinct()
     flagged = deletes.join(used.withColumn("has_products", F.lit(True)), "category_id", "left").withColumn(
@@ -282,6 +289,10 @@ def guarded_category_delete(deletes: DataFrame, categories: DataFrame, products:
         (F.col("_blocked") == 0).alias("deleted"),
         F.when(F.col("_blocked") == 1, "Cannot delete category with associated products.").alias("message"),
     )
+    if strict:
+        refused = outcomes.filter(~F.col("deleted")).agg(F.min("batch_id")).first()[0]
+        if refused is not None:
+            raise CategoryDeleteRefused(f"batch {refused}: Cannot delete category with associated products.")
     removed = outcomes.filter("deleted").select("category_id").distinct()
     return {
         "outcomes": outcomes,
