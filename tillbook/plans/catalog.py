@@ -326,9 +326,16 @@ def ordered_price_updates(price_updates: DataFrame, products: DataFrame) -> Data
     )
 
 
-def price_history(price_updates: DataFrame, products: DataFrame) -> DataFrame:
-    """Price history log rows; history_id is the update's id, stable across replays."""
-    return ordered_price_updates(price_updates, products).select(
+def price_history(price_updates: DataFrame, products: DataFrame, *, changed_only: bool = False) -> DataFrame:
+    """Price history log rows; history_id is the update's id, stable across replays.
+
+    Every assignment is logged, also one that keeps the price; ``changed_only=True`` keeps
+    only those that change it (NULL equals NULL).
+    """
+    ordered = ordered_price_updates(price_updates, products)
+    if changed_only:
+        ordered = ordered.filter(~F.col("old_price").eqNullSafe(F.col("new_price")))
+    return ordered.select(
         F.col("update_id").alias("history_id"), "product_id", "old_price", "new_price", "change_date", "changed_by"
     )
 

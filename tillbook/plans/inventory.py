@@ -63,9 +63,12 @@ def auto_replenish_by_store(stocks: DataFrame) -> DataFrame:
     return stocks.select(*STOCK_KEY, (q + rules.replenish_increment(q)).cast("int").alias("quantity"))
 
 
-def auto_replenish(stocks: DataFrame) -> DataFrame:
+def auto_replenish(stocks: DataFrame, *, scope: str = "product") -> DataFrame:
     """Next stocks snapshot of the store-order replenishment run.
 
+    ``scope="store"`` gives each row only the increment of its own quantity
+    (``auto_replenish_by_store``); the default is the run described below.
+
     Each product's rows are visited in ascending store_id. At each visit the row's current
     quantity is its stored quantity plus everything added so far for the product, and the
     increment that current quantity earns is added to *every* store's row of the product.
@@ -73,6 +76,11 @@ def auto_replenish(stocks: DataFrame) -> DataFrame:
     stores; the product's final addition is then applied to each of its rows.
     """
 
+    if scope == "store":
+        return auto_replenish_by_store(stocks)
+    if scope != "product":
+        raise ValueError(f"scope must be 'product' or 'store', not {scope!r}")
+
     def step(acc, row):
         return acc + rules.replenish_increment(row["quantity"] + acc)
 
