@@ -527,3 +527,12 @@ def nightly_store_maintenance(spark: SparkSession, base_dir: str) -> DataFrame:
 def customer_total_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _tables(spark, base_dir)
     return sales.customer_total_drift(t.customers, t.store_orders, t.order_items)
+
+
+def stale_loyalty_tiers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.stale_loyalty_tiers(_tables(spark, base_dir).customers)
+
+
+def restock_backlog(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return quality.restock_backlog(t.restock_requests, t.stocks)

@@ -133,3 +133,30 @@ def order_status_by_store(store_orders: DataFrame) -> DataFrame:
     return orders.groupBy("store_id", rules.normalized_status("order_status").alias("status")).agg(
         F.count(F.lit(1)).alias("order_count")
     )
+
+
+def stale_loyalty_tiers(customers: DataFrame) -> DataFrame:
+    """Customers whose stored loyalty_tier is not the tier their stored total_spent gives.
+
+    Spelling counts (a stored 'gold' is stale), and a NULL stored tier is stale too, since
+    every total maps to a tier. Re-assigning tiers clears the report.
+    """
+    expected = rules.tier_from_stored_total("total_spent")
+    return customers.select(
+        "customer_id", "total_spent", F.col("loyalty_tier").alias("stored_tier"), expected.alias("expected_tier")
+    ).filter(~F.col("stored_tier").eqNullSafe(F.col("expected_tier")))
+
+
+def restock_backlog(restock_requests: DataFrame, stocks: DataFrame) -> DataFrame:
+    """Restock requests that name a (store, product) pair without a stock row, per pair.
+
+    Restocking existing rows reports these as not found; buyers review them to decide
+    whether the pair should be stocked. Quantities are the non-NULL requested amounts.
+    """
+    orphans = restock_requests.join(stocks.select("store_id", "product_id"), ["store_id", "product_id"], "left_anti")
+    return orphans.groupBy("store_id", "product_id").agg(
+        F.count(F.lit(1)).alias("request_count"),
+        F.sum("restock_qty").cast("bigint").alias("requested_qty"),
+        F.min("requested_at").alias("first_requested_at"),
+        F.max("requested_at").alias("last_requested_at"),
+    )
