@@ -1,6 +1,7 @@
-"""Running daily sales per store from the order and line feeds.
+"""Running sales figures from the order and line feeds: daily sales per store, and each
+customer's loyalty tier changes.
 
-Orders can arrive weeks after their order date, and after their lines. Both feeds are
+Daily sales per store: orders can arrive weeks after their order date, and after their lines. Both feeds are
 merged into one stream. State kept between batches:
 
 * ``orders``: each order id once (store, order date), appended per batch;
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.functions.money import as_total, line_value
+from tillbook.operators.snapshots import exists
+from tillbook.plans.sales import loyalty_tier_upgrades
 from tillbook.streaming.feeds import batch_path, latest_batch_before, read_batches, run_until_caught_up, write_batch
 
 ORDER_STATE = "order_id bigint, store_id bigint, order_date date"
@@ -101,3 +104,54 @@ def run_store_daily_sales(
 
 def _schema(ddl: str) -> StructType:
     return StructType.fromDDL(ddl)
+
+
+# Tier changes are grouped by customer into this many buckets; a batch rewrites the buckets
+# of the customers whose orders it brought.
+CUSTOMER_BUCKETS = 64
+UPGRADE_COLUMNS = ["customer_id", "order_id", "order_date", "cumulative_spent", "previous_tier", "new_tier"]
+
+
+def run_loyalty_tier_upgrades(
+    orders_feed: DataFrame,
+    customers: DataFrame,
+    order_items: DataFrame,
+    state_folder: str,
+    output_folder: str,
+    checkpoint: str,
+) -> DataFrame:
+    """Keep every customer's tier changes current as orders arrive on the feed.
+
+    Seen orders are kept as state. A batch recomputes the tier changes of the customers it
+    touched from all their orders seen so far (so an order arriving late, dated before
+    others, still lands in its place) and overwrites those customers' buckets of the output.
+    A replayed batch rewrites the same buckets, so no change is reported twice.
+    """
+    spark = orders_feed.sparkSession
+    seen_folder = f"{state_folder}/orders"
+    bucket = F.pmod(F.col("customer_id"), F.lit(CUSTOMER_BUCKETS)).cast("int")
+    order_columns = orders_feed.columns
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        arriving = batch.filter(F.col("customer_id").isNotNull())
+        write_batch(arriving, seen_folder, batch_id)
+        touched = [r[0] for r in arriving.select(bucket.alias("b")).distinct().collect()]
+        if not touched:
+            return
+        seen = read_batches(spark, seen_folder, orders_feed.schema).filter(bucket.isin(touched))
+        changes = loyalty_tier_upgrades(customers, seen.select(*order_columns), order_items).withColumn("bucket", bucket)
+        (
+            changes.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("bucket")
+            .parquet(output_folder)
+        )
+
+    run_until_caught_up(orders_feed, process, checkpoint)
+    schema = _schema(
+        "customer_id bigint, order_id bigint, order_date date, cumulative_spent decimal(18,2), "
+        "previous_tier string, new_tier string"
+    )
+    if not exists(spark, output_folder):
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(output_folder).select(*UPGRADE_COLUMNS)
