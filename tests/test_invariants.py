@@ -62,3 +62,11 @@ def test_plans_stay_in_the_jvm(spark, odd_dir, name):
     df = getattr(jobs, name)(spark, odd_dir)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert not any(node in plan for node in PYTHON_NODES)
+
+
+def test_one_year_of_staff_sales_is_a_pushed_date_range(t):
+    one = sales.staff_year_sales(t.store_orders, t.order_items, 2024)
+    all_years = sales.staff_year_sales(t.store_orders, t.order_items).filter("year = 2024")
+    _same(one, all_years)
+    plan = one._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(order_date,2024-01-01)" in plan

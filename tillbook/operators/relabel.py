@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.operators.lineage import checkpointed
+
 # Start time of the segments of labels that hold lines before any event.
 ORIGIN = -(2**62)
 
@@ -52,12 +54,12 @@ def carrying_segments(events: DataFrame, carriers: DataFrame, *, max_rounds: int
     for _ in range(max_rounds):
         # One checkpoint per round: everything else is a union or join of checkpointed
         # frames, so the lineage stays one round deep.
-        found = _with_next_departure(frontier, events).checkpoint()
+        found = checkpointed(_with_next_departure(frontier, events))
         segments = found if segments is None else segments.unionByName(found)
         ends = found.filter(F.col("end").isNotNull()).select(F.col("end").alias("time")).distinct()
         if reached is not None:
             ends = ends.join(reached, "time", "left_anti")
-        ends = ends.checkpoint()
+        ends = checkpointed(ends)
         if ends.isEmpty():
             return segments
         reached = ends if reached is None else reached.unionByName(ends)
@@ -74,15 +76,17 @@ def final_labels(segments: DataFrame) -> DataFrame:
     moves = segments.filter(F.col("start") != ORIGIN).select(
         F.col("start").alias("time"), F.col("label").alias("final"), F.col("end").alias("ptr")
     )
-    nodes = moves.checkpoint()
+    nodes = checkpointed(moves)
     while not nodes.filter(F.col("ptr").isNotNull()).isEmpty():
         nxt = nodes.select(F.col("time").alias("ptr"), F.col("final").alias("_final"), F.col("ptr").alias("_ptr"))
         joined = nodes.join(nxt, "ptr", "left")
-        nodes = joined.select(
-            "time",
-            F.when(F.col("ptr").isNull(), F.col("final")).otherwise(F.col("_final")).alias("final"),
-            F.when(F.col("ptr").isNull(), F.lit(None)).otherwise(F.col("_ptr")).cast("long").alias("ptr"),
-        ).checkpoint()
+        nodes = checkpointed(
+            joined.select(
+                "time",
+                F.when(F.col("ptr").isNull(), F.col("final")).otherwise(F.col("_final")).alias("final"),
+                F.when(F.col("ptr").isNull(), F.lit(None)).otherwise(F.col("_ptr")).cast("long").alias("ptr"),
+            )
+        )
     origins = segments.filter((F.col("start") == ORIGIN) & F.col("end").isNotNull()).select(
         F.col("label"), F.col("end").alias("time")
     )

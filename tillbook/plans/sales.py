@@ -58,11 +58,16 @@ def customer_spend_status(customers: DataFrame, store_orders: DataFrame, order_i
     )
 
 
-def staff_year_sales(store_orders: DataFrame, order_items: DataFrame) -> DataFrame:
-    """Per staff id and calendar year with at least one line: total line value and a message."""
-    sold = orders_with_lines(
-        store_orders.filter(F.col("staff_id").isNotNull()), order_items, "staff_id", "order_date"
-    )
+def staff_year_sales(store_orders: DataFrame, order_items: DataFrame, year: int | None = None) -> DataFrame:
+    """Per staff id and calendar year with at least one line: total line value and a message.
+
+    With ``year``, only that year; it is applied as an order-date range, which reaches the
+    Parquet scan, where a test on ``year(order_date)`` would not.
+    """
+    orders = store_orders.filter(F.col("staff_id").isNotNull())
+    if year is not None:
+        orders = orders.filter(F.col("order_date").between(F.lit(dt.date(year, 1, 1)), F.lit(dt.date(year, 12, 31))))
+    sold = orders_with_lines(orders, order_items, "staff_id", "order_date")
     return (
         sold.groupBy("staff_id", F.year("order_date").alias("year"))
         .agg(as_total(F.sum("order_value")).alias("total_sales"))
