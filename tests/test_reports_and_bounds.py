@@ -60,7 +60,7 @@ def test_order_total_quantiles_rank_bound(t):
         assert any(abs(k - r.quantile * n) <= 0.01 * n for k in ranks)
 
 
-def test_heavy_hitters_contract(t):
+def test_heavy_hitters_bounds(t):
     n = t.order_items.count()
     exact = {r.product_id: r["count"] for r in t.order_items.groupBy("product_id").count().collect()}
     got = {r.product_id: r.approx_lines for r in sketches.heavy_hitter_products(t.order_items).collect()}
