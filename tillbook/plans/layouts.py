@@ -27,7 +27,11 @@ def _files_for(df: DataFrame, rows_per_file: int) -> int:
 
 
 def write_customers_by_email(customers: DataFrame, path: str, *, rows_per_file: int = 1_000_000) -> None:
-    """Customers with an e-mail, keyed by the trimmed lower-cased address, sorted by key."""
+    """Customers with an e-mail, keyed by the trimmed lower-cased address, sorted by key.
+
+    Each file also carries a Parquet bloom filter on the key, so a point probe skips row
+    groups whose key range covers the probe without holding it.
+    """
     keyed = customers.filter(F.col("email").isNotNull()).select(
         rules.email_key("email").alias("email_key"), "customer_id", "full_name", "email"
     )
@@ -35,6 +39,7 @@ def write_customers_by_email(customers: DataFrame, path: str, *, rows_per_file:
         keyed.repartitionByRange(_files_for(keyed, rows_per_file), "email_key", "customer_id")
         .sortWithinPartitions("email_key", "customer_id")
         .write.mode("errorifexists")
+        .option("parquet.bloom.filter.enabled#email_key", "true")
         .parquet(path)
     )
 
