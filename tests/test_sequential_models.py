@@ -12,6 +12,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tillbook.operators.ids import assign_sequential_ids
+from tillbook.operators.relabel import carrying_segments
 from tillbook.operators.scan import id_chunk, keyed_scan
 from tillbook.plans import catalog, inventory
 
@@ -206,3 +207,16 @@ def test_retirement_with_replacement_matches_loop(spark, seed):
     assert {r.order_id: r.product_id for r in result["order_items"].collect()} == final_labels
     assert {r.product_id for r in result["products"].collect()} == set(products) - retired
     assert {r.product_id for r in result["stocks"].collect()} == set(products) - retired
+
+
+def test_carrying_segments_do_not_depend_on_chunking(spark):
+    rng = random.Random(3)
+    events = spark.createDataFrame(
+        [(t, rng.randint(1, 4), rng.randint(1, 4)) for t in rng.sample(range(1, 500), 60)],
+        "time bigint, source bigint, target bigint",
+    )
+    carriers = spark.createDataFrame([(1,), (2,)], "label bigint")
+    small = carrying_segments(events, carriers, chunk_width=3).collect()
+    whole = carrying_segments(events, carriers, chunk_width=10**6).collect()
+    assert sorted(small) == sorted(whole)
+    assert len(small) > 2

@@ -11,38 +11,38 @@ collected to the driver and no key's history is folded in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.lineage import checkpointed
+from tillbook.operators.scan import id_chunk, keyed_scan
 
 # Start time of the segments of labels that hold lines before any event.
 ORIGIN = -(2**62)
 
 
-def _with_next_departure(starts: DataFrame, events: DataFrame) -> DataFrame:
+def _with_next_departure(starts: DataFrame, events: DataFrame, chunk_width: int = 4096) -> DataFrame:
     """For each (label, start): ``end`` = time of the first event departing label after start.
 
-    Rows of both kinds are ordered per label by descending time, so a running minimum over
-    the rows seen so far gives the earliest later event in one pass. At equal times the start
-    comes first, so an event at the very time a segment starts does not end it.
+    Starts and events of a label are scanned in descending time, so the nearest later event
+    is the latest event seen so far; at equal times the start comes first, so an event at the
+    very time a segment starts does not end it. The scan is chunked by time ranges, so a label
+    with a large share of all events is spread over many tasks.
     """
     ev = events.select(
         F.col("source").alias("label"), F.col("time"), F.lit(1).alias("kind"), F.col("time").alias("event")
     )
     st = starts.select("label", F.col("start").alias("time"), F.lit(0).alias("kind"), F.lit(None).cast("long").alias("event"))
-    later = Window.partitionBy("label").orderBy(F.col("time").desc(), F.col("kind").asc()).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    return (
-        ev.unionByName(st)
-        .withColumn("end", F.min("event").over(later))
-        .filter(F.col("kind") == 0)
-        .select("label", F.col("time").alias("start"), "end")
+    rows = ev.unionByName(st).withColumn("_back", -F.col("time"))
+    scanned = keyed_scan(
+        rows, ["label"], ["_back", "kind"], id_chunk("_back", chunk_width), lasts={"end": F.col("event")}
     )
+    return scanned.filter(F.col("kind") == 0).select("label", F.col("time").alias("start"), "end")
 
 
-def carrying_segments(events: DataFrame, carriers: DataFrame, *, max_rounds: int = 10_000) -> DataFrame:
+def carrying_segments(
+    events: DataFrame, carriers: DataFrame, *, max_rounds: int = 10_000, chunk_width: int = 4096
+) -> DataFrame:
     """All segments (label, start, end) during which a label carries lines.
 
     ``events``: time (unique), source, target (non-NULL). ``carriers``: labels holding lines
@@ -54,7 +54,7 @@ def carrying_segments(events: DataFrame, carriers: DataFrame, *, max_rounds: int
     for _ in range(max_rounds):
         # One checkpoint per round: everything else is a union or join of checkpointed
         # frames, so the lineage stays one round deep.
-        found = checkpointed(_with_next_departure(frontier, events))
+        found = checkpointed(_with_next_departure(frontier, events, chunk_width))
         segments = found if segments is None else segments.unionByName(found)
         ends = found.filter(F.col("end").isNotNull()).select(F.col("end").alias("time")).distinct()
         if reached is not None:
