@@ -1,18 +1,23 @@
 """Running sales figures from the order and line feeds: daily sales per store, and each
 customer's loyalty tier changes.
 
-Daily sales per store: orders can arrive weeks after their order date, and after their lines. Both feeds are
-merged into one stream. State kept between batches:
-
-* ``orders``: each order id once (store, order date), appended per batch;
-* ``line_totals``: per batch and order id, the sum of its new lines' values and their count.
-
-A batch records its new orders and line totals, finds the order days it affects (days of
-its new orders, and days of known orders that received lines) and recomputes those days from
-the state. It then writes the next output snapshot under its batch id: the previous batch's
-snapshot with the affected days replaced. The output holds one row per store and day, so it
-grows with the calendar and the number of stores, not with the data. A late row updates its
-own day and never a later one, and a replayed batch rebuilds the same snapshot.
+Daily sales per store: orders can arrive weeks after their order date, and after their
+lines. Both feeds are merged into one stream. State kept between batches, each partitioned
+by batch and by order-id range (``order_id div ORDER_ID_RANGE``):
+
+* ``orders``: each order id once, with its store and order date;
+* ``lines``: per batch and order id, the sum of the new lines' values, how many of them had
+  a value, and how many lines there were.
+
+Order ids grow as orders arrive, so a batch touches few ranges, and it reads only those
+ranges of the state, from earlier batches only. For every order it touches (new orders, and
+orders that received lines) it computes the order's contribution to its (store, day) before
+and after the batch: one order and its line value once the order is known and has a line.
+The difference, summed per (store, day), is added to the previous batch's output snapshot,
+and the result is written under this batch's id. The output holds one row per store and day,
+so it grows with the calendar and the stores, not with the data. A late row updates its own
+day and never a later one, and a replayed batch reads the same earlier state and rewrites the
+same snapshot.
 """
 
 from __future__ import annotations
@@ -26,12 +31,17 @@ from tillbook.operators.snapshots import exists
 from tillbook.plans.sales import loyalty_tier_upgrades
 from tillbook.streaming.feeds import batch_path, latest_batch_before, read_batches, run_until_caught_up, write_batch
 
-ORDER_STATE = "order_id bigint, store_id bigint, order_date date"
-LINE_STATE = "order_id bigint, line_value decimal(31,2), line_count bigint"
-OUTPUT_SCHEMA = "store_id bigint, order_count bigint, revenue decimal(18,2), order_date date"
+ORDER_ID_RANGE = 1_000_000
+ORDER_STATE = "order_id bigint, store_id bigint, order_date date, batch int, id_range bigint"
+LINE_STATE = "order_id bigint, value decimal(31,2), valued bigint, lines bigint, batch int, id_range bigint"
+SNAPSHOT = "store_id bigint, order_date date, order_count bigint, revenue decimal(31,2), valued bigint"
 OUTPUT_COLUMNS = ["store_id", "order_date", "order_count", "revenue"]
 
 
+def _schema(ddl: str) -> StructType:
+    return StructType.fromDDL(ddl)
+
+
 def _as_events(orders_feed: DataFrame, lines_feed: DataFrame) -> DataFrame:
     orders = orders_feed.select(
         F.lit("order").alias("kind"),
@@ -50,13 +60,31 @@ def _as_events(orders_feed: DataFrame, lines_feed: DataFrame) -> DataFrame:
     return orders.unionByName(lines)
 
 
-def daily_sales(orders: DataFrame, line_totals: DataFrame) -> DataFrame:
-    """Per (store, order day) with a line: distinct orders with lines and their revenue."""
-    per_order = line_totals.groupBy("order_id").agg(F.sum("line_value").alias("value"))
+def _read_state(spark, folder: str, ddl: str, batch_id: int, ranges: list[int]) -> DataFrame:
+    """State rows written by earlier batches in the given id ranges (partition-pruned)."""
+    if not exists(spark, folder) or not ranges:
+        return spark.createDataFrame([], _schema(ddl))
+    return (
+        spark.read.schema(_schema(ddl))
+        .parquet(folder)
+        .filter((F.col("batch") < batch_id) & F.col("id_range").isin(ranges))
+    )
+
+
+def _contributions(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per (store, day): orders with a line, their line value and valued-line count."""
+    per_order = lines.groupBy("order_id").agg(
+        F.sum("value").alias("value"), F.sum("valued").alias("valued"), F.sum("lines").alias("lines")
+    )
     return (
         orders.join(per_order, "order_id")
+        .filter(F.col("lines") > 0)
         .groupBy("store_id", "order_date")
-        .agg(F.count(F.lit(1)).alias("order_count"), as_total(F.sum("value")).alias("revenue"))
+        .agg(
+            F.count(F.lit(1)).alias("order_count"),
+            F.sum(F.coalesce(F.col("value"), F.lit(0))).alias("revenue"),
+            F.sum("valued").alias("valued"),
+        )
     )
 
 
@@ -66,44 +94,86 @@ def run_store_daily_sales(
     """Keep per-store daily revenue current as orders and lines arrive; returns the table."""
     spark = orders_feed.sparkSession
     orders_folder = f"{state_folder}/orders"
-    lines_folder = f"{state_folder}/line_totals"
+    lines_folder = f"{state_folder}/lines"
+    id_range = F.expr(f"order_id div {ORDER_ID_RANGE}")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        known = read_batches(spark, orders_folder, _schema(ORDER_STATE))
-        known = known.filter(F.col("order_id").isNotNull())
-        arriving = batch.filter(F.col("kind") == "order").select("order_id", "store_id", "order_date")
-        new_orders = arriving.dropDuplicates(["order_id"]).join(known.select("order_id"), "order_id", "left_anti")
-        write_batch(new_orders, orders_folder, batch_id)
+        arriving = (
+            batch.filter(F.col("kind") == "order")
+            .select("order_id", "store_id", "order_date")
+            .dropDuplicates(["order_id"])
+            .withColumn("id_range", id_range)
+        )
         new_lines = (
             batch.filter(F.col("kind") == "line")
             .groupBy("order_id")
-            .agg(F.sum("line_value").cast("decimal(31,2)").alias("line_value"), F.count(F.lit(1)).alias("line_count"))
+            .agg(
+                F.sum("line_value").cast("decimal(31,2)").alias("value"),
+                F.count("line_value").alias("valued"),
+                F.count(F.lit(1)).alias("lines"),
+            )
+            .withColumn("id_range", id_range)
+        )
+        ranges = [
+            r[0] for r in arriving.select("id_range").union(new_lines.select("id_range")).distinct().collect()
+        ]
+        prior_orders = _read_state(spark, orders_folder, ORDER_STATE, batch_id, ranges).drop("batch", "id_range")
+        prior_lines = _read_state(spark, lines_folder, LINE_STATE, batch_id, ranges).drop("batch", "id_range")
+        new_orders = arriving.join(prior_orders.select("order_id"), "order_id", "left_anti")
+        new_orders.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").partitionBy("batch", "id_range").option(
+            "partitionOverwriteMode", "dynamic"
+        ).parquet(orders_folder)
+        new_lines.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").partitionBy("batch", "id_range").option(
+            "partitionOverwriteMode", "dynamic"
+        ).parquet(lines_folder)
+
+        written_orders = _read_state(spark, orders_folder, ORDER_STATE, batch_id + 1, ranges).filter(
+            F.col("batch") == batch_id
+        ).drop("batch", "id_range")
+        written_lines = _read_state(spark, lines_folder, LINE_STATE, batch_id + 1, ranges).filter(
+            F.col("batch") == batch_id
+        ).drop("batch", "id_range")
+        touched = written_orders.select("order_id").union(written_lines.select("order_id")).distinct()
+        before_orders = prior_orders.join(touched, "order_id", "left_semi")
+        after_orders = before_orders.unionByName(written_orders.join(touched, "order_id", "left_semi"))
+        before_lines = prior_lines.join(touched, "order_id", "left_semi")
+        after_lines = before_lines.unionByName(written_lines)
+        before = _contributions(before_orders, before_lines)
+        after = _contributions(after_orders, after_lines)
+        negated = before.select(
+            "store_id", "order_date", (-F.col("order_count")).alias("order_count"),
+            (-F.col("revenue")).alias("revenue"), (-F.col("valued")).alias("valued"),
         )
-        write_batch(new_lines, lines_folder, batch_id)
-
-        orders = read_batches(spark, orders_folder, _schema(ORDER_STATE))
-        touched_by_lines = orders.join(new_lines.select("order_id"), "order_id", "left_semi")
-        days = new_orders.select("order_date").unionByName(touched_by_lines.select("order_date")).distinct()
-        lines = read_batches(spark, lines_folder, _schema(LINE_STATE))
-        day_orders = orders.join(days, "order_date", "left_semi")
-        recomputed = daily_sales(day_orders, lines.join(day_orders.select("order_id"), "order_id", "left_semi"))
         previous = latest_batch_before(spark, output_folder, batch_id)
-        if previous is None:
-            snapshot = recomputed
-        else:
-            kept = spark.read.schema(_schema(OUTPUT_SCHEMA)).parquet(batch_path(output_folder, previous))
-            snapshot = kept.join(days, "order_date", "left_anti").unionByName(recomputed)
-        write_batch(snapshot.select(*OUTPUT_COLUMNS), output_folder, batch_id)
+        parts = [after, negated]
+        if previous is not None:
+            parts.append(spark.read.schema(_schema(SNAPSHOT)).parquet(batch_path(output_folder, previous)))
+        combined = parts[0]
+        for part in parts[1:]:
+            combined = combined.unionByName(part)
+        snapshot = (
+            combined.groupBy("store_id", "order_date")
+            .agg(
+                F.sum("order_count").alias("order_count"),
+                F.sum("revenue").cast("decimal(31,2)").alias("revenue"),
+                F.sum("valued").alias("valued"),
+            )
+            .filter(F.col("order_count") > 0)
+        )
+        write_batch(snapshot, output_folder, batch_id)
 
     run_until_caught_up(_as_events(orders_feed, lines_feed), process, checkpoint)
     newest = latest_batch_before(spark, output_folder, 2**62)
     if newest is None:
-        return spark.createDataFrame([], _schema(OUTPUT_SCHEMA)).select(*OUTPUT_COLUMNS)
-    return spark.read.schema(_schema(OUTPUT_SCHEMA)).parquet(batch_path(output_folder, newest)).select(*OUTPUT_COLUMNS)
-
-
-def _schema(ddl: str) -> StructType:
-    return StructType.fromDDL(ddl)
+        empty = "store_id bigint, order_date date, order_count bigint, revenue decimal(18,2)"
+        return spark.createDataFrame([], _schema(empty))
+    snapshot = spark.read.schema(_schema(SNAPSHOT)).parquet(batch_path(output_folder, newest))
+    return snapshot.select(
+        "store_id",
+        "order_date",
+        "order_count",
+        as_total(F.when(F.col("valued") > 0, F.col("revenue"))).alias("revenue"),
+    )
 
 
 # Tier changes are grouped by customer into this many buckets; a batch rewrites the buckets
