@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions import rules
+from tillbook.functions import messages, rules
 from tillbook.functions.money import as_price, as_total, line_value, money
 from tillbook.operators.relabel import carrying_segments, final_labels
 from tillbook.operators.scan import keyed_scan
@@ -25,7 +25,9 @@ def products_above_price(products: DataFrame, threshold: decimal.Decimal | str =
     return count.select(
         as_price(F.lit(t)).alias("threshold"),
         "product_count",
-        F.concat(F.lit(f"Products above {t}: "), F.col("product_count").cast("string")).alias("message"),
+        F.format_string(
+            messages.PRODUCTS_ABOVE_MESSAGE.format(threshold=t, count="%s"), F.col("product_count").cast("string")
+        ).alias("message"),
     )
 
 
@@ -181,8 +183,8 @@ def discontinue_if_unsold(
         "request_id",
         "product_id",
         line_count.alias("line_count"),
-        F.when(line_count > 0, "Cannot discontinue product, pending orders exist.")
-        .otherwise("Product discontinued successfully.")
+        F.when(line_count > 0, messages.RETIRE_UNSOLD_REFUSED)
+        .otherwise(messages.RETIRE_UNSOLD_DONE)
         .alias("status"),
     )
     retired = outcomes.filter(F.col("line_count") == 0).select("product_id").distinct()
@@ -249,11 +251,11 @@ def discontinue_with_replacement(
     outcomes = requests.join(refused, "request_id", "left").select(
         "request_id",
         "product_id",
-        F.when(F.col("refused"), "Cannot discontinue, pending orders exist")
-        .otherwise("Product discontinued successfully")
+        F.when(F.col("refused"), messages.RETIRE_REFUSED)
+        .otherwise(messages.RETIRE_DONE)
         .alias("status"),
     )
-    retired = outcomes.filter(F.col("status") == "Product discontinued successfully").select("product_id").distinct()
+    retired = outcomes.filter(F.col("status") == messages.RETIRE_DONE).select("product_id").distinct()
     return {
         "outcomes": outcomes,
         "order_items": lines_after_retirement(requests, order_items, segments),
@@ -287,12 +289,12 @@ def guarded_category_delete(
         "category_id",
         "has_products",
         (F.col("_blocked") == 0).alias("deleted"),
-        F.when(F.col("_blocked") == 1, "Cannot delete category with associated products.").alias("message"),
+        F.when(F.col("_blocked") == 1, messages.CATEGORY_IN_USE).alias("message"),
     )
     if strict:
         refused = outcomes.filter(~F.col("deleted")).agg(F.min("batch_id")).first()[0]
         if refused is not None:
-            raise CategoryDeleteRefused(f"batch {refused}: Cannot delete category with associated products.")
+            raise CategoryDeleteRefused(f"batch {refused}: {messages.CATEGORY_IN_USE}")
     removed = outcomes.filter("deleted").select("category_id").distinct()
     return {
         "outcomes": outcomes,

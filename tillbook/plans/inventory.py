@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions import rules
+from tillbook.functions import messages, rules
 from tillbook.operators.scan import id_chunk, keyed_scan
 from tillbook.sources.tables import distinct_orders
 
@@ -128,7 +128,7 @@ def restock_existing(requests: DataFrame, stocks: DataFrame, *, chunk_width: int
         *STOCK_KEY,
         old.cast("int").alias("old_qty"),
         F.when(found, old + F.col("restock_qty")).cast("int").alias("new_qty"),
-        F.when(found, "Success").otherwise("Product not found").alias("status"),
+        F.when(found, messages.RESTOCK_SUCCESS).otherwise(messages.RESTOCK_NOT_FOUND).alias("status"),
     )
 
 

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions import rules
+from tillbook.functions import messages, rules
 from tillbook.functions.money import as_bonus, as_total, line_value, mean_to_cents, money
 from tillbook.operators.scan import keyed_scan
 from tillbook.sources.tables import distinct_orders, order_line_totals
@@ -53,7 +53,7 @@ def customer_spend_status(customers: DataFrame, store_orders: DataFrame, order_i
         )
         .withColumn(
             "message",
-            F.concat(F.lit("Customer "), F.col("customer_id").cast("string"), F.lit(" is "), F.col("status")),
+            F.format_string(messages.CUSTOMER_STATUS_MESSAGE.format(customer_id="%s", status="%s"), F.col("customer_id").cast("string"), F.col("status")),
         )
     )
 
@@ -73,13 +73,14 @@ def staff_year_sales(store_orders: DataFrame, order_items: DataFrame, year: int
         .agg(as_total(F.sum("order_value")).alias("total_sales"))
         .withColumn(
             "message",
-            F.concat(
-                F.lit("Staff "),
-                F.col("staff_id").cast("string"),
-                F.lit(" Total Sales in "),
-                F.col("year").cast("string"),
-                F.lit(": "),
-                F.col("total_sales").cast("string"),
+            F.when(
+                F.col("total_sales").isNotNull(),
+                F.format_string(
+                    messages.STAFF_SALES_MESSAGE.format(staff_id="%s", year="%s", total="%s"),
+                    F.col("staff_id").cast("string"),
+                    F.col("year").cast("string"),
+                    F.col("total_sales").cast("string"),
+                ),
             ),
         )
     )
@@ -97,7 +98,7 @@ def customer_order_count(lookups: DataFrame, customers: DataFrame, store_orders:
             "customer_id",
             exists.alias("customer_exists"),
             F.when(exists, F.coalesce(F.col("order_count"), F.lit(0))).cast("bigint").alias("order_count"),
-            F.when(~exists, F.lit("Customer does not exist")).alias("message"),
+            F.when(~exists, F.lit(messages.CUSTOMER_UNKNOWN)).alias("message"),
         )
     )
 

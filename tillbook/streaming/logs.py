@@ -13,13 +13,13 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions import messages
 from tillbook.operators.ids import assign_sequential_ids
 from tillbook.operators.snapshots import exists
 from tillbook.plans.catalog import price_history
 from tillbook.sources.schemas import CUSTOMER_LOG, ORDER_AUDIT, PRICE_HISTORY
 from tillbook.streaming.feeds import read_batches, run_until_caught_up, write_batch
 
-WELCOME_ACTION = "Welcome record added"
 BATCH_ID_SPACE = 2**32
 
 
@@ -35,7 +35,7 @@ def welcome_log_rows(new_customers: DataFrame, batch_id: int, logged_at: dt.date
     return rows.select(
         "log_id",
         "customer_id",
-        F.lit(WELCOME_ACTION).alias("action"),
+        F.lit(messages.WELCOME_ACTION).alias("action"),
         F.lit(logged_at).cast("timestamp_ntz").alias("log_date"),
     )
 
