@@ -92,7 +92,7 @@ def auto_replenish(stocks: DataFrame, *, scope: str = "product") -> DataFrame:
     )
 
 
-def _ordered_requests(requests: DataFrame, chunk_width: int) -> DataFrame:
+def _ordered_requests(requests: DataFrame, chunk_width: int, max_rows_per_task: int) -> DataFrame:
     """Restock requests with, per (store, product) in request_id order: the number of earlier
     requests, the number of earlier NULL amounts and the sum of earlier amounts."""
     return keyed_scan(
@@ -105,6 +105,7 @@ def _ordered_requests(requests: DataFrame, chunk_width: int) -> DataFrame:
             "_nulls_before": F.col("restock_qty").isNull().cast("int"),
             "_added_before": F.col("restock_qty"),
         },
+        max_rows_per_task=max_rows_per_task,
     )
 
 
@@ -112,7 +113,9 @@ def _with_stored(scanned: DataFrame, stocks: DataFrame) -> DataFrame:
     return scanned.join(stocks.select(*STOCK_KEY, F.col("quantity").alias("_stored")), STOCK_KEY, "left")
 
 
-def restock_existing(requests: DataFrame, stocks: DataFrame, *, chunk_width: int = 4096) -> DataFrame:
+def restock_existing(
+    requests: DataFrame, stocks: DataFrame, *, chunk_width: int = 4096, max_rows_per_task: int = 1_000_000
+) -> DataFrame:
     """Outcome of applying restock requests to existing stock rows in request_id order.
 
     A request finds its row when the row exists with a non-NULL quantity and no earlier
@@ -120,7 +123,7 @@ def restock_existing(requests: DataFrame, stocks: DataFrame, *, chunk_width: int
     stored quantity plus all earlier amounts and new_qty adds its own; otherwise the status
     is 'Product not found' and nothing changes.
     """
-    scanned = _with_stored(_ordered_requests(requests, chunk_width), stocks)
+    scanned = _with_stored(_ordered_requests(requests, chunk_width, max_rows_per_task), stocks)
     found = F.col("_stored").isNotNull() & (F.col("_nulls_before") == 0)
     old = F.when(found, F.col("_stored") + F.col("_added_before"))
     return scanned.select(
@@ -147,7 +150,9 @@ def restock_existing_stocks(requests: DataFrame, stocks: DataFrame) -> DataFrame
     return stocks.join(totals, STOCK_KEY, "left").select(*STOCK_KEY, new_q.cast("int").alias("quantity"))
 
 
-def restock_upsert(requests: DataFrame, stocks: DataFrame, *, chunk_width: int = 4096) -> DataFrame:
+def restock_upsert(
+    requests: DataFrame, stocks: DataFrame, *, chunk_width: int = 4096, max_rows_per_task: int = 1_000_000
+) -> DataFrame:
     """Outcome of applying restock requests in request_id order, inserting missing rows.
 
     A pair's quantity is reset whenever it is NULL or absent: the next request then sets it
@@ -157,11 +162,12 @@ def restock_upsert(requests: DataFrame, stocks: DataFrame, *, chunk_width: int =
     missing stored quantity counts from the first request.
     """
     chunk = id_chunk("request_id", chunk_width)
-    first = _ordered_requests(requests, chunk_width)
+    first = _ordered_requests(requests, chunk_width, max_rows_per_task)
     reset_point = F.struct(F.col("_earlier").alias("n"), F.col("_added_before").alias("s"))
     marked = keyed_scan(
         first, STOCK_KEY, ["request_id"], chunk,
         lasts={"_reset": F.when(F.col("restock_qty").isNull(), reset_point)},
+        max_rows_per_task=max_rows_per_task,
     )
     scanned = _with_stored(marked, stocks)
     since_reset_count = F.col("_earlier") - F.col("_reset.n") - 1
