@@ -4,12 +4,16 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from tillbook.operators.snapshots import MARKER, exists
+from tillbook.operators.snapshots import MARKER, exists, read_marker
 from tillbook.plans import inventory
 from tillbook.plans.maintenance import nightly_store_maintenance
 from tillbook.sources.tables import RetailTables
 
 
+def _attempt(spark, folder, stage):
+    return read_marker(spark, f"{folder}/{stage}").split("\n")[0]
+
+
 def test_nightly_run_is_restartable(spark, odd_dir):
     folder = tempfile.mkdtemp(prefix="tillbook-night-")
     first = nightly_store_maintenance(spark, odd_dir, folder)
@@ -23,8 +27,8 @@ def test_nightly_run_is_restartable(spark, odd_dir):
 def test_nightly_replenishment_reads_the_decremented_stock(spark, odd_dir):
     folder = tempfile.mkdtemp(prefix="tillbook-night-")
     nightly_store_maintenance(spark, odd_dir, folder)
-    decremented = spark.read.parquet(f"{folder}/3-decrement/stocks")
-    replenished = spark.read.parquet(f"{folder}/4-replenish/stocks")
+    decremented = spark.read.parquet(f"{_attempt(spark, folder, '3-decrement')}/stocks")
+    replenished = spark.read.parquet(f"{_attempt(spark, folder, '4-replenish')}/stocks")
     expected = inventory.auto_replenish(decremented)
     assert sorted(replenished.collect()) == sorted(expected.select(*replenished.columns).collect())
     stocks = RetailTables(spark, odd_dir).stocks

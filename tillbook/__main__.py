@@ -2,8 +2,8 @@
 
     python -m tillbook <job> <base_dir> [--show N | --out PATH] [--master local[8]]
 
-``--out`` writes the result as Parquet (replacing what is there); otherwise the first rows
-are printed. ``python -m tillbook --list`` names every job.
+``--out`` writes the result as Parquet to a path that must not exist yet; otherwise the
+first rows are printed. ``python -m tillbook --list`` names every job.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("base_dir", nargs="?", help="folder holding <table>.parquet files")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
-    parser.add_argument("--out", help="write the result here as Parquet")
+    parser.add_argument("--out", help="write the result here as Parquet (a new path)")
     parser.add_argument("--master", help="Spark master when no cluster session is configured")
     args = parser.parse_args(argv)
     if args.list:
@@ -50,7 +50,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = builder.getOrCreate()
     result = getattr(jobs, args.job)(spark, args.base_dir)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
     return 0

@@ -345,32 +345,30 @@ def price_history_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ingest_store_orders(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Writes the clean orders (partitioned by order month, replaced on rerun) and the
-    quarantine; returns the clean table."""
+    """Publishes the clean orders (partitioned by order month) with the quarantine and returns
+    the clean table. A rerun publishes a new version, which replaces the last one."""
     feed = read_table(spark, base_dir, "store_orders", strict=True)
     result = quality.ingest_store_orders(feed, _tables(spark, base_dir).customers)
-    folder = job_folder(spark, "ingest_store_orders", base_dir)
     clean = (
         result["clean"]
         .withColumn("order_month", F.trunc("order_date", "month"))
         .repartitionByRange("order_month", "order_id")
     )
-    clean.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("order_month").parquet(
-        f"{folder}/clean"
+    paths = publish(
+        spark,
+        job_folder(spark, "ingest_store_orders", base_dir),
+        {"clean": clean, "quarantine": result["quarantine"]},
+        partition_by={"clean": ["order_month"]},
     )
-    result["quarantine"].write.mode("overwrite").parquet(f"{folder}/quarantine")
-    return spark.read.parquet(f"{folder}/clean").select(*result["clean"].columns)
+    return spark.read.parquet(paths["clean"]).select(*result["clean"].columns)
 
 
 def ingest_order_items(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Writes usable lines and the quarantine with reasons; returns the usable lines."""
+    """Publishes usable lines and the quarantine with reasons; returns the usable lines."""
     t = _tables(spark, base_dir)
     feed = read_table(spark, base_dir, "order_items", strict=True)
     result = quality.ingest_order_items(feed, t.store_orders, t.products)
-    folder = job_folder(spark, "ingest_order_items", base_dir)
-    result["usable"].write.mode("overwrite").parquet(f"{folder}/usable")
-    result["quarantine"].write.mode("overwrite").parquet(f"{folder}/quarantine")
-    return spark.read.parquet(f"{folder}/usable")
+    return _publish(spark, "ingest_order_items", base_dir, result)["usable"]
 
 
 def referential_integrity_report(spark: SparkSession, base_dir: str) -> DataFrame:

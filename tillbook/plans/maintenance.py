@@ -9,14 +9,15 @@ Stages, each reading the stocks the previous stage wrote:
 4. ``replenish``: the store-order replenishment run;
 5. ``logs``: the day's order audit and welcome log rows.
 
-Every stage writes its outputs into its own folder under the run folder and then a commit
-marker. A rerun after a stop skips committed stages and continues from the last committed
+Every stage writes its outputs into a fresh attempt folder under the run folder and then a
+commit marker naming it. A rerun after a stop skips committed stages and continues from the last committed
 stocks, so nothing is applied twice. The result lists each stage's outputs and row counts.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,14 +34,19 @@ SUMMARY_SCHEMA = "stage_no int, stage string, output string, rows bigint"
 def _stage(
     spark: SparkSession, folder: str, build: Callable[[], dict[str, DataFrame]]
 ) -> dict[str, DataFrame]:
-    """Run a stage once: write its outputs and commit, or read them if already committed."""
+    """Run a stage once: write its outputs and commit, or read them if already committed.
+
+    Each attempt writes into its own sub-folder; the commit marker names the attempt, so an
+    attempt cut short is ignored and never has to be removed.
+    """
     if not exists(spark, f"{folder}/{MARKER}"):
+        attempt = f"{folder}/attempt-{uuid.uuid4().hex[:8]}"
         outputs = build()
         for name, df in outputs.items():
-            df.write.mode("overwrite").parquet(f"{folder}/{name}")
-        write_marker(spark, folder, text=",".join(outputs))
-    names = [n for n in read_marker(spark, folder).split(",") if n]
-    return {name: spark.read.parquet(f"{folder}/{name}") for name in names}
+            df.write.mode("errorifexists").parquet(f"{attempt}/{name}")
+        write_marker(spark, folder, text="\n".join([attempt, *outputs]))
+    attempt, *names = read_marker(spark, folder).split("\n")
+    return {name: spark.read.parquet(f"{attempt}/{name}") for name in names}
 
 
 def nightly_store_maintenance(

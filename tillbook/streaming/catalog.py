@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.plans.catalog import apply_price_updates
 from tillbook.sources.schemas import PRICE_UPDATES
-from tillbook.streaming.feeds import batch_path, latest_batch_before, run_until_caught_up, write_batch
+from tillbook.streaming.feeds import latest_batch, latest_batch_before, run_until_caught_up, write_batch
 
 
 def run_apply_price_updates(
@@ -27,15 +27,15 @@ def run_apply_price_updates(
         previous = latest_batch_before(spark, latest_folder, batch_id)
         known = batch.select(*[f.name for f in PRICE_UPDATES.fields])
         if previous is not None:
-            known = known.unionByName(spark.read.schema(PRICE_UPDATES).parquet(batch_path(latest_folder, previous)))
+            known = known.unionByName(spark.read.schema(PRICE_UPDATES).parquet(previous))
         position = F.struct("updated_at", "update_id")
         latest = known.groupBy("product_id").agg(F.max_by(F.struct(*PRICE_UPDATES.fieldNames()), position).alias("u"))
-        write_batch(latest.select("u.*"), latest_folder, batch_id)
-        state = spark.read.schema(PRICE_UPDATES).parquet(batch_path(latest_folder, batch_id))
+        written = write_batch(latest.select("u.*"), latest_folder, batch_id)
+        state = spark.read.schema(PRICE_UPDATES).parquet(written)
         write_batch(apply_price_updates(products, state), snapshot_folder, batch_id)
 
     run_until_caught_up(updates_feed, process, checkpoint)
-    newest = latest_batch_before(spark, snapshot_folder, 2**62)
+    newest = latest_batch(spark, snapshot_folder)
     if newest is None:
         return products
-    return spark.read.parquet(batch_path(snapshot_folder, newest))
+    return spark.read.parquet(newest)

@@ -15,10 +15,9 @@ from pyspark.sql import functions as F
 
 from tillbook.functions import messages
 from tillbook.operators.ids import assign_sequential_ids
-from tillbook.operators.snapshots import exists
 from tillbook.plans.catalog import price_history
 from tillbook.sources.schemas import CUSTOMER_LOG, ORDER_AUDIT, PRICE_HISTORY
-from tillbook.streaming.feeds import read_batches, run_until_caught_up, write_batch
+from tillbook.streaming.feeds import read_batches, read_latest_partitions, run_until_caught_up, write_batch
 
 BATCH_ID_SPACE = 2**32
 
@@ -78,8 +77,8 @@ def run_order_audit(orders_feed: DataFrame, log_folder: str, checkpoint: str) ->
     return read_batches(orders_feed.sparkSession, log_folder, ORDER_AUDIT)
 
 
-# Price history is grouped by product into this many buckets; a micro-batch rewrites only the
-# buckets of the products it touched.
+# Price history is grouped by product into this many buckets; a micro-batch writes a new
+# version of only the buckets of the products it touched.
 PRICE_BUCKETS = 64
 
 
@@ -90,8 +89,8 @@ def run_price_history(
 
     Every distinct update is kept in a state table. A batch recomputes the history of the
     products it touched from all updates seen so far, so a late update also corrects the old
-    price of the update after it, and replaces those products' buckets in the history table.
-    history_id is the update's id.
+    price of the update after it, and writes a new version of those products' buckets; the
+    history is the latest version of every bucket. history_id is the update's id.
     """
     spark = updates_feed.sparkSession
     distinct_feed = updates_feed.dropDuplicates(["update_id"])
@@ -105,14 +104,7 @@ def run_price_history(
             return
         seen = read_batches(spark, seen_folder, updates_feed.schema).filter(bucket.isin(touched))
         history = price_history(seen, products).withColumn("bucket", bucket)
-        (
-            history.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(history_folder)
-        )
+        write_batch(history, history_folder, batch_id, partition_by=["bucket"])
 
     run_until_caught_up(distinct_feed, process, checkpoint)
-    if not exists(spark, history_folder):
-        return spark.createDataFrame([], PRICE_HISTORY)
-    return spark.read.parquet(history_folder).select(*[f.name for f in PRICE_HISTORY.fields])
+    return read_latest_partitions(spark, history_folder, "bucket", PRICE_HISTORY)

@@ -2,8 +2,8 @@
 customer's loyalty tier changes.
 
 Daily sales per store: orders can arrive weeks after their order date, and after their
-lines. Both feeds are merged into one stream. State kept between batches, each partitioned
-by batch and by order-id range (``order_id div ORDER_ID_RANGE``):
+lines. Both feeds are merged into one stream. State kept between batches, written per batch
+and partitioned by order-id range (``order_id div ORDER_ID_RANGE``):
 
 * ``orders``: each order id once, with its store and order date;
 * ``lines``: per batch and order id, the sum of the new lines' values, how many of them had
@@ -27,13 +27,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.functions.money import as_total, line_value
-from tillbook.operators.snapshots import exists
 from tillbook.plans.sales import loyalty_tier_upgrades
-from tillbook.streaming.feeds import batch_path, latest_batch_before, read_batches, run_until_caught_up, write_batch
+from tillbook.streaming.feeds import (
+    latest_batch,
+    latest_batch_before,
+    read_batches,
+    read_latest_partitions,
+    read_partitions,
+    run_until_caught_up,
+    write_batch,
+)
 
 ORDER_ID_RANGE = 1_000_000
-ORDER_STATE = "order_id bigint, store_id bigint, order_date date, batch int, id_range bigint"
-LINE_STATE = "order_id bigint, value decimal(31,2), valued bigint, lines bigint, batch int, id_range bigint"
+ORDER_STATE = "order_id bigint, store_id bigint, order_date date"
+LINE_STATE = "order_id bigint, value decimal(31,2), valued bigint, lines bigint"
 SNAPSHOT = "store_id bigint, order_date date, order_count bigint, revenue decimal(31,2), valued bigint"
 OUTPUT_COLUMNS = ["store_id", "order_date", "order_count", "revenue"]
 
@@ -60,17 +67,6 @@ def _as_events(orders_feed: DataFrame, lines_feed: DataFrame) -> DataFrame:
     return orders.unionByName(lines)
 
 
-def _read_state(spark, folder: str, ddl: str, batch_id: int, ranges: list[int]) -> DataFrame:
-    """State rows written by earlier batches in the given id ranges (partition-pruned)."""
-    if not exists(spark, folder) or not ranges:
-        return spark.createDataFrame([], _schema(ddl))
-    return (
-        spark.read.schema(_schema(ddl))
-        .parquet(folder)
-        .filter((F.col("batch") < batch_id) & F.col("id_range").isin(ranges))
-    )
-
-
 def _contributions(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Per (store, day): orders with a line, their line value and valued-line count."""
     per_order = lines.groupBy("order_id").agg(
@@ -117,22 +113,14 @@ def run_store_daily_sales(
         ranges = [
             r[0] for r in arriving.select("id_range").union(new_lines.select("id_range")).distinct().collect()
         ]
-        prior_orders = _read_state(spark, orders_folder, ORDER_STATE, batch_id, ranges).drop("batch", "id_range")
-        prior_lines = _read_state(spark, lines_folder, LINE_STATE, batch_id, ranges).drop("batch", "id_range")
+        order_state, line_state = _schema(ORDER_STATE), _schema(LINE_STATE)
+        prior_orders = read_partitions(spark, orders_folder, "id_range", ranges, order_state, before=batch_id)
+        prior_lines = read_partitions(spark, lines_folder, "id_range", ranges, line_state, before=batch_id)
         new_orders = arriving.join(prior_orders.select("order_id"), "order_id", "left_anti")
-        new_orders.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").partitionBy("batch", "id_range").option(
-            "partitionOverwriteMode", "dynamic"
-        ).parquet(orders_folder)
-        new_lines.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").partitionBy("batch", "id_range").option(
-            "partitionOverwriteMode", "dynamic"
-        ).parquet(lines_folder)
-
-        written_orders = _read_state(spark, orders_folder, ORDER_STATE, batch_id + 1, ranges).filter(
-            F.col("batch") == batch_id
-        ).drop("batch", "id_range")
-        written_lines = _read_state(spark, lines_folder, LINE_STATE, batch_id + 1, ranges).filter(
-            F.col("batch") == batch_id
-        ).drop("batch", "id_range")
+        orders_path = write_batch(new_orders, orders_folder, batch_id, partition_by=["id_range"])
+        lines_path = write_batch(new_lines, lines_folder, batch_id, partition_by=["id_range"])
+        written_orders = spark.read.schema(order_state).parquet(orders_path).select(*order_state.fieldNames())
+        written_lines = spark.read.schema(line_state).parquet(lines_path).select(*line_state.fieldNames())
         touched = written_orders.select("order_id").union(written_lines.select("order_id")).distinct()
         before_orders = prior_orders.join(touched, "order_id", "left_semi")
         after_orders = before_orders.unionByName(written_orders.join(touched, "order_id", "left_semi"))
@@ -147,7 +135,7 @@ def run_store_daily_sales(
         previous = latest_batch_before(spark, output_folder, batch_id)
         parts = [after, negated]
         if previous is not None:
-            parts.append(spark.read.schema(_schema(SNAPSHOT)).parquet(batch_path(output_folder, previous)))
+            parts.append(spark.read.schema(_schema(SNAPSHOT)).parquet(previous))
         combined = parts[0]
         for part in parts[1:]:
             combined = combined.unionByName(part)
@@ -163,11 +151,11 @@ def run_store_daily_sales(
         write_batch(snapshot, output_folder, batch_id)
 
     run_until_caught_up(_as_events(orders_feed, lines_feed), process, checkpoint)
-    newest = latest_batch_before(spark, output_folder, 2**62)
+    newest = latest_batch(spark, output_folder)
     if newest is None:
         empty = "store_id bigint, order_date date, order_count bigint, revenue decimal(18,2)"
         return spark.createDataFrame([], _schema(empty))
-    snapshot = spark.read.schema(_schema(SNAPSHOT)).parquet(batch_path(output_folder, newest))
+    snapshot = spark.read.schema(_schema(SNAPSHOT)).parquet(newest)
     return snapshot.select(
         "store_id",
         "order_date",
@@ -176,8 +164,8 @@ def run_store_daily_sales(
     )
 
 
-# Tier changes are grouped by customer into this many buckets; a batch rewrites the buckets
-# of the customers whose orders it brought.
+# Tier changes are grouped by customer into this many buckets; a batch writes a new version
+# of the buckets of the customers whose orders it brought.
 CUSTOMER_BUCKETS = 64
 UPGRADE_COLUMNS = ["customer_id", "order_id", "order_date", "cumulative_spent", "previous_tier", "new_tier"]
 
@@ -194,8 +182,9 @@ def run_loyalty_tier_upgrades(
 
     Seen orders are kept as state. A batch recomputes the tier changes of the customers it
     touched from all their orders seen so far (so an order arriving late, dated before
-    others, still lands in its place) and overwrites those customers' buckets of the output.
-    A replayed batch rewrites the same buckets, so no change is reported twice.
+    others, still lands in its place) and writes a new version of those customers' buckets;
+    the output is the latest version of every bucket. A replayed batch writes the same
+    version again, so no change is reported twice.
     """
     spark = orders_feed.sparkSession
     seen_folder = f"{state_folder}/orders"
@@ -210,18 +199,11 @@ def run_loyalty_tier_upgrades(
             return
         seen = read_batches(spark, seen_folder, orders_feed.schema).filter(bucket.isin(touched))
         changes = loyalty_tier_upgrades(customers, seen.select(*order_columns), order_items).withColumn("bucket", bucket)
-        (
-            changes.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(output_folder)
-        )
+        write_batch(changes, output_folder, batch_id, partition_by=["bucket"])
 
     run_until_caught_up(orders_feed, process, checkpoint)
     schema = _schema(
         "customer_id bigint, order_id bigint, order_date date, cumulative_spent decimal(18,2), "
         "previous_tier string, new_tier string"
     )
-    if not exists(spark, output_folder):
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(output_folder).select(*UPGRADE_COLUMNS)
+    return read_latest_partitions(spark, output_folder, "bucket", schema).select(*UPGRADE_COLUMNS)
