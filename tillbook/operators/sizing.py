@@ -17,11 +17,3 @@ def broadcast_bounded(df: DataFrame, max_rows: int) -> DataFrame:
     assignment). Bounds above ``DEFAULT_BROADCAST_ROWS`` get no hint.
     """
     return F.broadcast(df) if max_rows <= DEFAULT_BROADCAST_ROWS else df
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast a dimension after checking its size; otherwise leave the join to the planner.
-
-    Runs one count, so use it for inputs read from storage, not for deep plans.
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
