@@ -17,7 +17,7 @@ from tillbook.functions import messages
 from tillbook.operators.ids import assign_sequential_ids
 from tillbook.plans.catalog import price_history
 from tillbook.sources.schemas import CUSTOMER_LOG, ORDER_AUDIT, PRICE_HISTORY
-from tillbook.streaming.feeds import read_batches, read_latest_partitions, run_until_caught_up, write_batch
+from tillbook.streaming.feeds import read_batches, read_latest_partitions, read_partitions, run_until_caught_up, write_batch
 
 BATCH_ID_SPACE = 2**32
 
@@ -87,8 +87,9 @@ def run_price_history(
 ) -> DataFrame:
     """Log every price assignment with its old and new price, correct even for late rows.
 
-    Every distinct update is kept in a state table. A batch recomputes the history of the
-    products it touched from all updates seen so far, so a late update also corrects the old
+    Every distinct update is kept in a state table, partitioned by product bucket. A batch
+    reads the earlier updates of only the buckets it touched, recomputes the history of those
+    products from all their updates seen so far, so a late update also corrects the old
     price of the update after it, and writes a new version of those products' buckets; the
     history is the latest version of every bucket. history_id is the update's id.
     """
@@ -98,11 +99,11 @@ def run_price_history(
     bucket = F.pmod(F.col("product_id"), F.lit(PRICE_BUCKETS)).cast("int")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, seen_folder, batch_id)
+        write_batch(batch.withColumn("bucket", bucket), seen_folder, batch_id, partition_by=["bucket"])
         touched = [r[0] for r in batch.select(bucket.alias("b")).distinct().collect()]
         if not touched:
             return
-        seen = read_batches(spark, seen_folder, updates_feed.schema).filter(bucket.isin(touched))
+        seen = read_partitions(spark, seen_folder, "bucket", touched, updates_feed.schema, before=batch_id + 1)
         history = price_history(seen, products).withColumn("bucket", bucket)
         write_batch(history, history_folder, batch_id, partition_by=["bucket"])
 

@@ -31,7 +31,6 @@ from tillbook.plans.sales import loyalty_tier_upgrades
 from tillbook.streaming.feeds import (
     latest_batch,
     latest_batch_before,
-    read_batches,
     read_latest_partitions,
     read_partitions,
     run_until_caught_up,
@@ -193,11 +192,11 @@ def run_loyalty_tier_upgrades(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         arriving = batch.filter(F.col("customer_id").isNotNull())
-        write_batch(arriving, seen_folder, batch_id)
+        write_batch(arriving.withColumn("bucket", bucket), seen_folder, batch_id, partition_by=["bucket"])
         touched = [r[0] for r in arriving.select(bucket.alias("b")).distinct().collect()]
         if not touched:
             return
-        seen = read_batches(spark, seen_folder, orders_feed.schema).filter(bucket.isin(touched))
+        seen = read_partitions(spark, seen_folder, "bucket", touched, orders_feed.schema, before=batch_id + 1)
         changes = loyalty_tier_upgrades(customers, seen.select(*order_columns), order_items).withColumn("bucket", bucket)
         write_batch(changes, output_folder, batch_id, partition_by=["bucket"])
 
