@@ -35,7 +35,7 @@ def welcome_log_rows(new_customers: DataFrame, batch_id: int, logged_at: dt.date
         "log_id",
         "customer_id",
         F.lit(messages.WELCOME_ACTION).alias("action"),
-        F.lit(logged_at).cast("timestamp_ntz").alias("log_date"),
+        F.lit(logged_at.isoformat(sep=" ")).cast("timestamp_ntz").alias("log_date"),
     )
 
 
@@ -58,7 +58,7 @@ def audit_rows(new_orders: DataFrame, batch_id: int, audited_at: dt.datetime) ->
         "store_id",
         "staff_id",
         "order_date",
-        F.lit(audited_at).cast("timestamp_ntz").alias("audit_timestamp"),
+        F.lit(audited_at.isoformat(sep=" ")).cast("timestamp_ntz").alias("audit_timestamp"),
     )
 
 
