@@ -149,5 +149,6 @@ def test_line_mean_averages_lines_not_orders(spark):
 
 
 def test_search_rejects_unknown_sort_column(t):
+    # A made-up injection attempt: the sort column must be a products column, nothing else.
     with pytest.raises(ValueError):
         catalog.product_search(t.products, sort=[("price; DROP TABLE products", "asc")])
