@@ -13,10 +13,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from tillbook.operators.snapshots import committed_versions, exists, publish, publish_with_note, read_marker
 from tillbook.plans import catalog, inventory, layouts, maintenance, ordering, quality, sales, sketches
 from tillbook.session import ensure_checkpoint_dir, job_folder
+from tillbook.sources.schemas import ORDER_ITEMS, STORE_ORDERS, TOTAL
 from tillbook.sources.tables import RetailTables, read_table
 from tillbook.streaming import catalog as stream_catalog
 from tillbook.streaming import logs
@@ -345,30 +347,42 @@ def price_history_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ingest_store_orders(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Publishes the clean orders (partitioned by order month) with the quarantine and returns
-    the clean table. A rerun publishes a new version, which replaces the last one."""
+    """Publishes the judged order feed, partitioned by outcome (clean or quarantine, with the
+    reason) and order month, from one evaluation; returns the clean table. A rerun publishes
+    a new version, which replaces the last one."""
     feed = read_table(spark, base_dir, "store_orders", strict=True)
-    result = quality.ingest_store_orders(feed, _tables(spark, base_dir).customers)
-    clean = (
-        result["clean"]
+    judged = (
+        quality.judged_store_orders(feed, _tables(spark, base_dir).customers)
         .withColumn("order_month", F.trunc("order_date", "month"))
-        .repartitionByRange("order_month", "order_id")
+        .repartitionByRange("outcome", "order_month", "order_id")
     )
     paths = publish(
         spark,
         job_folder(spark, "ingest_store_orders", base_dir),
-        {"clean": clean, "quarantine": result["quarantine"]},
-        partition_by={"clean": ["order_month"]},
+        {"orders": judged},
+        partition_by={"orders": ["outcome", "order_month"]},
     )
-    return spark.read.parquet(paths["clean"]).select(*result["clean"].columns)
+    return _outcome_rows(spark, f"{paths['orders']}/outcome=clean", STORE_ORDERS).select(*quality.STORE_ORDER_COLUMNS)
 
 
 def ingest_order_items(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Publishes usable lines and the quarantine with reasons; returns the usable lines."""
+    """Publishes the judged order lines partitioned by outcome (usable with line value, or
+    quarantine with the reason) from one evaluation; returns the usable lines."""
     t = _tables(spark, base_dir)
     feed = read_table(spark, base_dir, "order_items", strict=True)
-    result = quality.ingest_order_items(feed, t.store_orders, t.products)
-    return _publish(spark, "ingest_order_items", base_dir, result)["usable"]
+    judged = quality.judged_order_items(feed, t.store_orders, t.products)
+    paths = publish(
+        spark, job_folder(spark, "ingest_order_items", base_dir), {"lines": judged}, partition_by={"lines": ["outcome"]}
+    )
+    usable = StructType(ORDER_ITEMS.fields + [StructField("line_value", TOTAL, True)])
+    return _outcome_rows(spark, f"{paths['lines']}/outcome=usable", usable).select(*quality.LINE_COLUMNS, "line_value")
+
+
+def _outcome_rows(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows of one outcome partition; none when the feed produced no such rows."""
+    if not exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def referential_integrity_report(spark: SparkSession, base_dir: str) -> DataFrame:

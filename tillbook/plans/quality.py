@@ -10,36 +10,54 @@ from tillbook.functions.money import as_total, line_value
 from tillbook.sources.schemas import STORE_ORDERS
 from tillbook.sources.tables import distinct_orders
 
+STORE_ORDER_COLUMNS = [f.name for f in STORE_ORDERS.fields]
+LINE_COLUMNS = ["order_id", "product_id", "quantity", "unit_price"]
 
-def ingest_store_orders(store_orders: DataFrame, customers: DataFrame) -> dict[str, DataFrame]:
-    """Clean orders table from the raw order feed.
 
-    Redelivered rows (same order_id) collapse to one; orders with a NULL or unknown customer
-    go to the quarantine with a reason. Statuses are trimmed and, when they name a known
-    state in any letter case, written in its canonical spelling. Returns ``clean`` and
-    ``quarantine``.
+def judged_store_orders(store_orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """The raw order feed judged once: one row per order_id with ``outcome`` 'clean' or
+    'quarantine' and the quarantine ``reason`` (NULL or unknown customer).
+
+    Clean rows have their status trimmed and, when it names a known state in any letter
+    case, written in its canonical spelling. Writing this one frame partitioned by outcome
+    produces both tables from a single evaluation.
     """
     orders = store_orders.dropDuplicates(["order_id"])
     known = customers.select("customer_id", F.lit(True).alias("_known"))
-    judged = orders.join(known, "customer_id", "left").withColumn(
-        "reason",
-        F.when(F.col("customer_id").isNull(), "missing customer").when(F.col("_known").isNull(), "unknown customer"),
-    )
-    columns = [f.name for f in STORE_ORDERS.fields]
-    clean = judged.filter(F.col("reason").isNull()).select(
-        *[
-            rules.normalized_status("order_status", keep_unknown_as_stored=False).alias("order_status")
-            if c == "order_status"
-            else F.col(c)
-            for c in columns
-        ]
+    reason = F.when(F.col("customer_id").isNull(), "missing customer").when(F.col("_known").isNull(), "unknown customer")
+    status = rules.normalized_status("order_status", keep_unknown_as_stored=False)
+    return (
+        orders.join(known, "customer_id", "left")
+        .withColumn("reason", reason)
+        .select(
+            *[
+                F.when(F.col("reason").isNull(), status).otherwise(F.col("order_status")).alias("order_status")
+                if c == "order_status"
+                else F.col(c)
+                for c in STORE_ORDER_COLUMNS
+            ],
+            "reason",
+            F.when(F.col("reason").isNull(), "clean").otherwise("quarantine").alias("outcome"),
+        )
     )
-    quarantine = judged.filter(F.col("reason").isNotNull()).select(*columns, "reason")
-    return {"clean": clean, "quarantine": quarantine}
 
 
-def ingest_order_items(order_items: DataFrame, store_orders: DataFrame, products: DataFrame) -> dict[str, DataFrame]:
-    """Usable order lines with their line value, and the rest quarantined with a reason.
+def ingest_store_orders(store_orders: DataFrame, customers: DataFrame) -> dict[str, DataFrame]:
+    """Clean orders table from the raw order feed, and the quarantine with reasons.
+
+    Redelivered rows (same order_id) collapse to one; orders with a NULL or unknown customer
+    go to the quarantine. Returns ``clean`` and ``quarantine``.
+    """
+    judged = judged_store_orders(store_orders, customers)
+    return {
+        "clean": judged.filter(F.col("outcome") == "clean").select(*STORE_ORDER_COLUMNS),
+        "quarantine": judged.filter(F.col("outcome") == "quarantine").select(*STORE_ORDER_COLUMNS, "reason"),
+    }
+
+
+def judged_order_items(order_items: DataFrame, store_orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Every order line judged once, with ``line_value`` for usable lines, the ``reason`` of
+    the first failed check otherwise, and ``outcome`` 'usable' or 'quarantine'.
 
     Checks, first failure wins: unknown order, unknown product, bad quantity (NULL or not
     above 0), bad price (NULL or negative). Identical rows are judged one by one.
@@ -53,11 +71,21 @@ def ingest_order_items(order_items: DataFrame, store_orders: DataFrame, products
         .when(F.col("quantity").isNull() | (F.col("quantity") <= 0), "bad quantity")
         .when(F.col("unit_price").isNull() | (F.col("unit_price") < 0), "bad price")
     )
-    judged = judged.withColumn("reason", reason)
-    base = ["order_id", "product_id", "quantity", "unit_price"]
-    usable = judged.filter(F.col("reason").isNull()).select(*base, as_total(line_value()).alias("line_value"))
-    quarantine = judged.filter(F.col("reason").isNotNull()).select(*base, "reason")
-    return {"usable": usable, "quarantine": quarantine}
+    return judged.withColumn("reason", reason).select(
+        *LINE_COLUMNS,
+        F.when(F.col("reason").isNull(), as_total(line_value())).alias("line_value"),
+        "reason",
+        F.when(F.col("reason").isNull(), "usable").otherwise("quarantine").alias("outcome"),
+    )
+
+
+def ingest_order_items(order_items: DataFrame, store_orders: DataFrame, products: DataFrame) -> dict[str, DataFrame]:
+    """Usable order lines with their line value, and the rest quarantined with a reason."""
+    judged = judged_order_items(order_items, store_orders, products)
+    return {
+        "usable": judged.filter(F.col("outcome") == "usable").select(*LINE_COLUMNS, "line_value"),
+        "quarantine": judged.filter(F.col("outcome") == "quarantine").select(*LINE_COLUMNS, "reason"),
+    }
 
 
 def referential_integrity_report(
