@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions import messages, rules
 from tillbook.functions.money import as_price, as_total, line_value, money
+from tillbook.operators.lineage import checkpointed
 from tillbook.operators.relabel import carrying_segments, final_labels
 from tillbook.operators.scan import keyed_scan
 from tillbook.sources.schemas import PRODUCTS
@@ -187,6 +188,9 @@ def discontinue_if_unsold(
         .otherwise(messages.RETIRE_UNSOLD_DONE)
         .alias("status"),
     )
+    # One row per request, materialized once: both snapshots derive from it, so the line
+    # counts over all order lines are computed a single time.
+    outcomes = checkpointed(outcomes)
     retired = outcomes.filter(F.col("line_count") == 0).select("product_id").distinct()
     return {
         "outcomes": outcomes,
@@ -291,6 +295,7 @@ def guarded_category_delete(
         (F.col("_blocked") == 0).alias("deleted"),
         F.when(F.col("_blocked") == 1, messages.CATEGORY_IN_USE).alias("message"),
     )
+    outcomes = checkpointed(outcomes)
     if strict:
         refused = outcomes.filter(~F.col("deleted")).agg(F.min("batch_id")).first()[0]
         if refused is not None:
