@@ -248,15 +248,25 @@ def loyalty_tier_from_orders(customers: DataFrame, store_orders: DataFrame, orde
     )
 
 
+def customer_order_stats(store_orders: DataFrame, order_items: DataFrame) -> DataFrame:
+    """Per customer_id: distinct orders (with or without lines) and their line spend (NULL if
+    none), from one pass over the de-duplicated orders."""
+    orders = distinct_orders(store_orders.filter(F.col("customer_id").isNotNull()), "customer_id")
+    values = order_line_totals(order_items).select("order_id", "order_value")
+    return (
+        orders.join(values, "order_id", "left")
+        .groupBy("customer_id")
+        .agg(F.count(F.lit(1)).alias("order_count"), F.sum("order_value").alias("spend"))
+    )
+
+
 def customer_profile(customers: DataFrame, store_orders: DataFrame, order_items: DataFrame) -> DataFrame:
     """Per customer: order count, order spend, spend status, order tier and stored-total tier."""
-    spend = customer_spend(store_orders, order_items)
-    counts = customer_order_counts(store_orders)
+    stats = customer_order_stats(store_orders, order_items)
     total = as_total(F.coalesce(F.col("spend"), money("0.00")))
     return (
         customers.select("customer_id", "total_spent")
-        .join(counts, "customer_id", "left")
-        .join(spend, "customer_id", "left")
+        .join(stats, "customer_id", "left")
         .select(
             "customer_id",
             F.coalesce(F.col("order_count"), F.lit(0)).cast("bigint").alias("order_count"),
