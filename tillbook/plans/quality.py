@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions import rules
 from tillbook.functions.money import as_total, line_value
+from tillbook.operators.lineage import checkpointed
 from tillbook.sources.schemas import STORE_ORDERS
 from tillbook.sources.tables import distinct_orders
 
@@ -88,6 +89,16 @@ def ingest_order_items(order_items: DataFrame, store_orders: DataFrame, products
     }
 
 
+def _flag(df: DataFrame, key: str, name: str) -> DataFrame:
+    return df.select(key).distinct().withColumn(name, F.lit(True))
+
+
+def _as_check_rows(counts: DataFrame, names: list[str]) -> DataFrame:
+    """One (check_name, violations) row per named column of a one-row counts frame."""
+    pairs = ", ".join(f"'{n}', CAST({n} AS BIGINT)" for n in names)
+    return counts.selectExpr(f"stack({len(names)}, {pairs}) AS (check_name, violations)")
+
+
 def referential_integrity_report(
     store_orders: DataFrame,
     order_items: DataFrame,
@@ -97,43 +108,51 @@ def referential_integrity_report(
     staff: DataFrame,
     categories: DataFrame,
 ) -> DataFrame:
-    """One row per integrity check with the number of rows breaking it (zeros listed)."""
-    orders = distinct_orders(store_orders, "customer_id", "staff_id")
-    customer_ids = customers.select("customer_id")
-    product_ids = products.select("product_id")
-
-    def count(df: DataFrame, name: str) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).alias("violations")).select(F.lit(name).alias("check_name"), "violations")
-
-    checks = [
-        count(
-            orders.filter(F.col("customer_id").isNull()).unionByName(
-                orders.filter(F.col("customer_id").isNotNull()).join(customer_ids, "customer_id", "left_anti")
-            ),
-            "order_unknown_customer",
-        ),
-        count(
-            orders.filter(F.col("staff_id").isNotNull()).join(staff.select("staff_id"), "staff_id", "left_anti"),
-            "order_unknown_staff",
-        ),
-        store_orders.agg(
-            (F.count(F.lit(1)) - F.count_distinct("order_id")).alias("violations")
-        ).select(F.lit("order_repeated_rows").alias("check_name"), "violations"),
-        count(orders.join(order_items.select("order_id"), "order_id", "left_anti"), "order_without_lines"),
-        count(order_items.join(orders.select("order_id"), "order_id", "left_anti"), "line_unknown_order"),
-        count(order_items.join(product_ids, "product_id", "left_anti"), "line_unknown_product"),
-        count(stocks.join(product_ids, "product_id", "left_anti"), "stock_unknown_product"),
-        count(
-            products.filter(F.col("category_id").isNotNull()).join(
-                categories.select("category_id"), "category_id", "left_anti"
-            ),
-            "product_unknown_category",
-        ),
-    ]
-    report = checks[0]
-    for check in checks[1:]:
-        report = report.unionByName(check)
-    return report.select("check_name", F.col("violations").cast("bigint").alias("violations"))
+    """One row per integrity check with the number of rows breaking it (zeros listed).
+
+    Passes: the de-duplicated orders (materialized once) with their customer, staff and line
+    flags; the order lines with their order and product flags; and the two small dimension
+    checks. Each big table is scanned and shuffled once.
+    """
+    orders = checkpointed(distinct_orders(store_orders, "customer_id", "staff_id"))
+    raw_rows = store_orders.agg(F.count(F.lit(1))).scalar()
+    order_checks = (
+        orders.join(_flag(customers, "customer_id", "_customer"), "customer_id", "left")
+        .join(_flag(staff, "staff_id", "_staff"), "staff_id", "left")
+        .join(_flag(order_items, "order_id", "_lines"), "order_id", "left")
+        .agg(
+            F.count(F.when(F.col("_customer").isNull(), 1)).alias("order_unknown_customer"),
+            F.count(F.when(F.col("staff_id").isNotNull() & F.col("_staff").isNull(), 1)).alias("order_unknown_staff"),
+            F.count(F.when(F.col("_lines").isNull(), 1)).alias("order_without_lines"),
+            F.count(F.lit(1)).alias("_orders"),
+        )
+        .withColumn("order_repeated_rows", raw_rows - F.col("_orders"))
+    )
+    line_checks = (
+        order_items.select("order_id", "product_id")
+        .join(orders.select("order_id", F.lit(True).alias("_order")), "order_id", "left")
+        .join(_flag(products, "product_id", "_product"), "product_id", "left")
+        .agg(
+            F.count(F.when(F.col("_order").isNull(), 1)).alias("line_unknown_order"),
+            F.count(F.when(F.col("_product").isNull(), 1)).alias("line_unknown_product"),
+        )
+    )
+    stock_check = stocks.join(products.select("product_id"), "product_id", "left_anti").agg(
+        F.count(F.lit(1)).alias("stock_unknown_product")
+    )
+    category_check = (
+        products.filter(F.col("category_id").isNotNull())
+        .join(categories.select("category_id"), "category_id", "left_anti")
+        .agg(F.count(F.lit(1)).alias("product_unknown_category"))
+    )
+    return (
+        _as_check_rows(
+            order_checks, ["order_unknown_customer", "order_unknown_staff", "order_repeated_rows", "order_without_lines"]
+        )
+        .unionByName(_as_check_rows(line_checks, ["line_unknown_order", "line_unknown_product"]))
+        .unionByName(_as_check_rows(stock_check, ["stock_unknown_product"]))
+        .unionByName(_as_check_rows(category_check, ["product_unknown_category"]))
+    )
 
 
 def customer_email_duplicates(customers: DataFrame) -> DataFrame:
