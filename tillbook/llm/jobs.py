@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.llm import bpe, exact_dedup, licenses, mixing, order_minhash, quality, repeated_passages, toxicity
+from tillbook.llm import bpe, exact_dedup, jaccard_join, licenses, mixing, order_minhash, quality, repeated_passages, surrogates, toxicity
 from tillbook.llm.storage import shared_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -26,6 +26,18 @@ def tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
+def personal_data_replaced(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each document with surrogates for personal data, and how many were put in.
+
+    The key is read from the environment variable SURROGATE_KEY; without it, surrogates are the
+    same for everyone who runs this job, which suits trials only.
+    """
+    key = os.environ.get("SURROGATE_KEY", "trial").encode()
+    found = surrogates.with_surrogates(documents(spark, base_dir), key)
+    kinds = F.array_join(F.array_sort(F.array_distinct("entities.kind")), ",")
+    return found.select("doc_id", F.size("entities").cast("long").alias("n_replaced"), kinds.alias("kinds"), "text")
+
+
 def token_digests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Token count, digest of the ids and digest of the decoded text of each document."""
     tokens = bpe.encode_and_decode(documents(spark, base_dir).select("doc_id", "text"), tokenizer_path())
@@ -104,3 +116,8 @@ def without_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     return repeated_passages.remove_repeated_passages(documents(spark, base_dir)).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")
     )
+
+
+def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents that share 85% of their four-word n-grams, through any chain of links."""
+    return jaccard_join.near_duplicate_groups(documents(spark, base_dir), length=4, percent=85)

@@ -31,7 +31,8 @@ COST = {"sign": 1.0, "separator": 0.7, "repeat": 0.5, "keep_repeat": 1.0}
 SYMBOLS = 28  # word boundary, a-z, any other letter
 
 # Signs between or before letters, a letter three times in a row, or single letters set apart.
-_disguised = re.compile(r"[^\W\d_][^\w\s]+[^\W\d_]|[^\W\d_][\d@$!|+€£*#%_]+[^\W\d_]|(?:^|\s)[\d@$!€]+[^\W\d_]{2}|([^\W\d_])\1\1")
+_disguised = re.compile(r"[^\W\d_][^\w\s]+[^\W\d_]|[^\W\d_][\d@$!|+€£*#%_]+[^\W\d_]|(?:^|\s)[\d@$!€]+[^\W\d_]{2}")
+_tripled = re.compile(r"([^\W\d_])\1\1")
 _set_apart = re.compile(r"(?<!\w)[^\W_]([ .\-_*]{1,2})(?:(?:[^\W_]|[@$!])\1){2,40}[^\W_](?!\w)")
 _words = re.compile(r"[^\W\d_]+")
 
@@ -105,9 +106,11 @@ def restored_word(word: str, costs: np.ndarray) -> str:
 
 def plain_words(token: str, costs: np.ndarray) -> set[str]:
     """Lower-case words of a piece of text without white space, as written and as restored."""
-    found = set(_words.findall(token.lower()))
     core = token.strip(".,;:?!\"'")
-    if len(core) <= 40 and (_disguised.search(core) or _disguised.search(token)):
+    if core.isalpha() and not _tripled.search(core):
+        return {core.lower()}
+    found = set(_words.findall(token.lower()))
+    if len(core) <= 40 and (_disguised.search(token) or _tripled.search(core)):
         found.add(restored_word(token, costs))
     return found
 
@@ -120,8 +123,8 @@ class ToxicityModel:
 
 
 def features(words: set[str]) -> set[str]:
-    """Words and their first five letters, which inflected forms share."""
-    return words | {f"{w[:5]}-" for w in words if len(w) >= 5}
+    """Words and their first three to five letters, which inflected forms share."""
+    return words | {f"{w[:n]}-" for w in words for n in (3, 4, 5) if len(w) >= n}
 
 
 class TokenWeights(dict):
@@ -209,3 +212,17 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
     lowest score. Repeated rows are scored alike; other columns are ignored.
     """
     return _weighed(docs, model, id_col, text_col).drop("weight")
+
+
+def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text scores below ``threshold``, with all their columns."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    at = docs.columns.index(text_col)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights = TokenWeights(shared.value)
+        for batch in batches:
+            x = np.array([weights.of_text(t.as_py() or "") for t in batch.column(at)], dtype=float)
+            yield batch.filter(pa.array(probability(x, shared.value.curve) < threshold))
+
+    return docs.mapInArrow(keep, docs.schema)
