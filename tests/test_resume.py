@@ -1,10 +1,12 @@
 """Resumable jobs: a run interrupted after part of the requests and then resumed gives the
 same outcomes and stocks as one uninterrupted run, with no request applied twice."""
 
+import datetime as dt
 import glob
 import os
 import shutil
 import tempfile
+from decimal import Decimal
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -13,6 +15,7 @@ import pytest
 from tillbook.operators.snapshots import committed_versions, latest_version
 from tillbook.plans import jobs
 from tillbook.session import job_folder
+from tillbook.sources.schemas import TABLE_SCHEMAS
 
 
 def _copy_tables(src: str) -> str:
@@ -20,7 +23,7 @@ def _copy_tables(src: str) -> str:
     for path in glob.glob(f"{src}/*.parquet"):
         name = os.path.basename(path)
         if name[:-8] in {"restock_requests", "stocks"}:
-            shutil.copy(path, f"{folder}/{name}")
+            shutil.copyfile(path, f"{folder}/{name}")
     return folder
 
 
@@ -44,3 +47,34 @@ def test_resume_after_stop_equals_one_run(spark, odd_dir, job):
     final_stocks = spark.read.parquet(f"{latest_version(spark, folder)}/stocks")
     uninterrupted = getattr(jobs, f"{job}_stocks")(spark, odd_dir)
     assert sorted(final_stocks.collect()) == sorted(uninterrupted.select(*final_stocks.columns).collect())
+
+
+def _write(rows, schema, spark, folder, name):
+    """Write a table as one file, so it can be replaced."""
+    pq.write_table(spark.createDataFrame(rows, schema).toArrow(), f"{folder}/{name}.parquet")
+
+
+@pytest.mark.parametrize("job", ["restock_existing", "restock_upsert"])
+def test_a_late_request_with_a_lower_id_is_applied(spark, job):
+    folder = tempfile.mkdtemp(prefix="tillbook-tables-")
+    _write([(1, 1, 10)], TABLE_SCHEMAS["stocks"], spark, folder, "stocks")
+    first, late = (5, 1, 1, 3, dt.datetime(2025, 7, 2)), (2, 1, 1, 4, dt.datetime(2025, 7, 1))
+    _write([first], TABLE_SCHEMAS["restock_requests"], spark, folder, "restock_requests")
+    assert getattr(jobs, job)(spark, folder).count() == 1
+    _write([first, late], TABLE_SCHEMAS["restock_requests"], spark, folder, "restock_requests")
+    assert sorted(r.request_id for r in getattr(jobs, job)(spark, folder).collect()) == [2, 5]
+    assert getattr(jobs, job)(spark, folder).count() == 2
+    stocks = spark.read.parquet(f"{latest_version(spark, job_folder(spark, job, folder))}/stocks")
+    assert [r.quantity for r in stocks.collect()] == [17]
+
+
+def test_lookups_follow_their_source(spark):
+    folder = tempfile.mkdtemp(prefix="tillbook-tables-")
+    day = dt.datetime(2025, 1, 1)
+    for name in ("a", "b"):
+        _write([(1, name, f" {name}@mail.example.com", "x", day, None, None)], TABLE_SCHEMAS["customers"], spark, folder, "customers")
+        _write([(1, name, 1, 1, 2025, Decimal("9.00"))], TABLE_SCHEMAS["products"], spark, folder, "products")
+        # A version that an interrupted run left half written.
+        spark.range(1).write.mode("overwrite").parquet(f"{job_folder(spark, 'customers_by_email', folder)}/v0-half/layout")
+        assert [r.full_name for r in jobs.customers_by_email(spark, folder).collect()] == [name]
+        assert [r.product_name for r in jobs.products_by_category_brand(spark, folder).collect()] == [name]

@@ -78,7 +78,7 @@ def test_restock_existing_matches_loop(spark, seed, chunk_width):
     expected, final = _existing_model(stocks, requests)
     got = {
         r.request_id: (r.old_qty, r.new_qty, r.status)
-        for r in inventory.restock_existing(req_df, stock_df, chunk_width=chunk_width, max_rows_per_task=0 if chunk_width < 10 else 10**6).collect()
+        for r in inventory.restock_existing(req_df, stock_df, chunk_width=chunk_width).collect()
     }
     assert got == expected
     after = {(r.store_id, r.product_id): r.quantity for r in inventory.restock_existing_stocks(req_df, stock_df).collect()}
@@ -93,7 +93,7 @@ def test_restock_upsert_matches_loop(spark, seed, chunk_width):
     expected, final = _upsert_model(stocks, requests)
     got = {
         r.request_id: (r.old_qty, r.new_qty, r.success)
-        for r in inventory.restock_upsert(req_df, stock_df, chunk_width=chunk_width, max_rows_per_task=0 if chunk_width < 10 else 10**6).collect()
+        for r in inventory.restock_upsert(req_df, stock_df, chunk_width=chunk_width).collect()
     }
     assert got == expected
     rows = inventory.restock_upsert_stocks(req_df, stock_df).collect()
@@ -149,7 +149,7 @@ def test_keyed_scan_equals_one_window(spark):
     rows = [(rng.randint(1, 3), i, rng.choice([None, 1, 2, 5, -3])) for i in rng.sample(range(1000), 200)]
     df = spark.createDataFrame(rows, "k int, t bigint, v int")
     scanned = keyed_scan(
-        df, ["k"], ["t"], id_chunk("t", 7), sums={"s": F.col("v")}, lasts={"l": F.struct("v")}, max_rows_per_task=0
+        df, ["k"], ["t"], id_chunk("t", 7), sums={"s": F.col("v")}, lasts={"l": F.struct("v")}
     )
     w = Window.partitionBy("k").orderBy("t").rowsBetween(Window.unboundedPreceding, -1)
     direct = df.select(
@@ -161,8 +161,14 @@ def test_keyed_scan_equals_one_window(spark):
     got = {(r.k, r.t): (r.s, None if r.l is None else r.l.v, r.l is None) for r in scanned.collect()}
     want = {(r.k, r.t): (r.s, r.lv, r.n == 1) for r in direct.collect()}
     assert got == want
-    direct = keyed_scan(df, ["k"], ["t"], id_chunk("t", 7), sums={"s": F.col("v")}, lasts={"l": F.struct("v")})
-    assert {(r.k, r.t): (r.s, None if r.l is None else r.l.v, r.l is None) for r in direct.collect()} == want
+
+
+def test_keyed_scan_keeps_rows_with_null_keys_and_times(spark):
+    rows = [(None, 1, 5), (None, 9, 7), (1, None, 2), (1, 3, 4), (1, 30, 1), *((2, t, 1) for t in range(100))]
+    scanned = keyed_scan(spark.createDataFrame(rows, "k int, t bigint, v int"), ["k"], ["t"], id_chunk("t", 7), sums={"s": F.col("v")})
+    got = {(r.k, r.t): r.s for r in scanned.collect()}
+    expected = {(None, 1): 0, (None, 9): 5, (1, None): 0, (1, 3): 2, (1, 30): 6} | {(2, t): t for t in range(100)}
+    assert got == expected
 
 
 def test_sequential_ids_are_consecutive_in_order(spark):
@@ -220,7 +226,7 @@ def test_carrying_segments_do_not_depend_on_chunking(spark):
         "time bigint, source bigint, target bigint",
     )
     carriers = spark.createDataFrame([(1,), (2,)], "label bigint")
-    small = carrying_segments(events, carriers, chunk_width=3, max_rows_per_task=0).collect()
+    small = carrying_segments(events, carriers, chunk_width=3).collect()
     whole = carrying_segments(events, carriers, chunk_width=10**6).collect()
     assert sorted(small) == sorted(whole)
     assert len(small) > 2

@@ -25,8 +25,6 @@ def _with_next_departure(
     starts: DataFrame,
     events: DataFrame,
     chunk_width: int = 4096,
-    max_rows_per_task: int = 1_000_000,
-    largest_label_rows: int | None = None,
 ) -> DataFrame:
     """For each (label, start): ``end`` = time of the first event departing label after start.
 
@@ -46,8 +44,6 @@ def _with_next_departure(
         ["_back", "kind"],
         id_chunk("_back", chunk_width),
         lasts={"end": F.col("event")},
-        max_rows_per_task=max_rows_per_task,
-        largest_key_rows=largest_label_rows,
     )
     return scanned.filter(F.col("kind") == 0).select("label", F.col("time").alias("start"), "end")
 
@@ -56,9 +52,7 @@ def carrying_segments(
     events: DataFrame,
     carriers: DataFrame,
     *,
-    max_rounds: int = 10_000,
     chunk_width: int = 4096,
-    max_rows_per_task: int = 1_000_000,
 ) -> DataFrame:
     """All segments (label, start, end) during which a label carries lines.
 
@@ -66,18 +60,12 @@ def carrying_segments(
     before the first event. ``end`` is NULL when the label is never departed afterwards.
     """
     frontier = carriers.select(F.col("label"), F.lit(ORIGIN).cast("long").alias("start")).distinct()
-    # In any round a label has at most its departures plus one start per arrival and one
-    # origin start, so its hand-over degree plus one bounds the rows of every scan.
-    ends_of_events = events.select(F.col("source").alias("label")).unionByName(
-        events.select(F.col("target").alias("label"))
-    )
-    degree = ends_of_events.groupBy("label").count().agg(F.max("count")).first()[0] or 0
     segments = None
     reached = None
-    for _ in range(max_rounds):
+    while True:
         # One checkpoint per round: everything else is a union or join of checkpointed
         # frames, so the lineage stays one round deep.
-        found = checkpointed(_with_next_departure(frontier, events, chunk_width, max_rows_per_task, degree + 1))
+        found = checkpointed(_with_next_departure(frontier, events, chunk_width))
         segments = found if segments is None else segments.unionByName(found)
         ends = found.filter(F.col("end").isNotNull()).select(F.col("end").alias("time")).distinct()
         if reached is not None:
@@ -87,7 +75,6 @@ def carrying_segments(
             return segments
         reached = ends if reached is None else reached.unionByName(ends)
         frontier = ends.join(events, "time").select(F.col("target").alias("label"), F.col("time").alias("start"))
-    raise RuntimeError(f"hand-over chains longer than {max_rounds} events")
 
 
 def final_labels(segments: DataFrame) -> DataFrame:

@@ -54,6 +54,12 @@ def latest_version(spark: SparkSession, root: str) -> str | None:
     return f"{root}/{versions[-1]}" if versions else None
 
 
+def new_version(root: str) -> str:
+    """Path of a version folder that sorts after all earlier ones."""
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{root}/v{stamp}-{uuid.uuid4().hex[:8]}"
+
+
 def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame], *, partition_by: dict[str, list[str]] | None = None) -> dict[str, str]:
     """Write ``tables`` into a new version folder under ``root`` and commit them together.
 
@@ -83,8 +89,7 @@ def publish_with_note(
     spark: SparkSession, root: str, tables: dict[str, DataFrame], note: str, *, partition_by: dict[str, list[str]] | None = None
 ) -> dict[str, str]:
     """``publish`` whose commit marker carries ``note`` (such as the last applied request)."""
-    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    version = f"{root}/v{stamp}-{uuid.uuid4().hex[:8]}"
+    version = new_version(root)
     paths = {}
     for name, df in tables.items():
         path = f"{version}/{name}"

@@ -123,7 +123,7 @@ def _stock_rows(stocks: DataFrame) -> DataFrame:
 
 def unsold_products(products: DataFrame, order_items: DataFrame, stocks: DataFrame) -> DataFrame:
     """Products no order line names, with their number of stock rows."""
-    named = order_items.select("product_id")
+    named = order_items.select("product_id").distinct()  # a best seller's lines meet no single task
     return (
         products.join(named, "product_id", "left_anti")
         .join(_stock_rows(stocks), "product_id", "left")
@@ -210,7 +210,7 @@ def _retirement_events(requests: DataFrame) -> DataFrame:
 def _carrying(requests: DataFrame, order_items: DataFrame) -> DataFrame:
     """Segments during which a requested product's label carries order lines."""
     requested = requests.select(F.col("product_id")).distinct()
-    carriers = requested.join(order_items.select("product_id"), "product_id", "left_semi").select(
+    carriers = requested.join(order_items.select("product_id").distinct(), "product_id", "left_semi").select(
         F.col("product_id").alias("label")
     )
     return carrying_segments(_retirement_events(requests), carriers)

@@ -92,7 +92,7 @@ def auto_replenish(stocks: DataFrame, *, scope: str = "product") -> DataFrame:
     )
 
 
-def _ordered_requests(requests: DataFrame, chunk_width: int, max_rows_per_task: int) -> DataFrame:
+def _ordered_requests(requests: DataFrame, chunk_width: int) -> DataFrame:
     """Restock requests with, per (store, product) in request_id order: the number of earlier
     requests, the number of earlier NULL amounts and the sum of earlier amounts."""
     return keyed_scan(
@@ -105,7 +105,6 @@ def _ordered_requests(requests: DataFrame, chunk_width: int, max_rows_per_task:
             "_nulls_before": F.col("restock_qty").isNull().cast("int"),
             "_added_before": F.col("restock_qty"),
         },
-        max_rows_per_task=max_rows_per_task,
     )
 
 
@@ -114,7 +113,7 @@ def _with_stored(scanned: DataFrame, stocks: DataFrame) -> DataFrame:
 
 
 def restock_existing(
-    requests: DataFrame, stocks: DataFrame, *, chunk_width: int = 4096, max_rows_per_task: int = 1_000_000
+    requests: DataFrame, stocks: DataFrame, *, chunk_width: int = 4096
 ) -> DataFrame:
     """Outcome of applying restock requests to existing stock rows in request_id order.
 
@@ -123,7 +122,7 @@ def restock_existing(
     stored quantity plus all earlier amounts and new_qty adds its own; otherwise the status
     is 'Product not found' and nothing changes.
     """
-    scanned = _with_stored(_ordered_requests(requests, chunk_width, max_rows_per_task), stocks)
+    scanned = _with_stored(_ordered_requests(requests, chunk_width), stocks)
     found = F.col("_stored").isNotNull() & (F.col("_nulls_before") == 0)
     old = F.when(found, F.col("_stored") + F.col("_added_before"))
     return scanned.select(
@@ -151,7 +150,7 @@ def restock_existing_stocks(requests: DataFrame, stocks: DataFrame) -> DataFrame
 
 
 def restock_upsert(
-    requests: DataFrame, stocks: DataFrame, *, chunk_width: int = 4096, max_rows_per_task: int = 1_000_000
+    requests: DataFrame, stocks: DataFrame, *, chunk_width: int = 4096
 ) -> DataFrame:
     """Outcome of applying restock requests in request_id order, inserting missing rows.
 
@@ -162,12 +161,11 @@ def restock_upsert(
     missing stored quantity counts from the first request.
     """
     chunk = id_chunk("request_id", chunk_width)
-    first = _ordered_requests(requests, chunk_width, max_rows_per_task)
+    first = _ordered_requests(requests, chunk_width)
     reset_point = F.struct(F.col("_earlier").alias("n"), F.col("_added_before").alias("s"))
     marked = keyed_scan(
         first, STOCK_KEY, ["request_id"], chunk,
         lasts={"_reset": F.when(F.col("restock_qty").isNull(), reset_point)},
-        max_rows_per_task=max_rows_per_task,
     )
     scanned = _with_stored(marked, stocks)
     since_reset_count = F.col("_earlier") - F.col("_reset.n") - 1

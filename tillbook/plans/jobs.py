@@ -10,14 +10,15 @@ plan. Parameters are the shop's standard values; the plan functions take others.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tillbook.operators.snapshots import committed_versions, exists, publish, publish_with_note, read_marker
+from tillbook.operators.snapshots import committed_versions, exists, new_version, publish, write_marker
 from tillbook.plans import catalog, inventory, layouts, maintenance, ordering, quality, sales, sketches
-from tillbook.session import ensure_checkpoint_dir, job_folder
+from tillbook.session import job_folder
 from tillbook.sources.schemas import ORDER_ITEMS, STORE_ORDERS, TOTAL
 from tillbook.sources.tables import RetailTables, read_table
 from tillbook.streaming import catalog as stream_catalog
@@ -30,7 +31,6 @@ STANDARD_DAY = dt.date(2025, 12, 31)
 
 
 def _tables(spark: SparkSession, base_dir: str) -> RetailTables:
-    ensure_checkpoint_dir(spark)
     return RetailTables(spark, base_dir)
 
 
@@ -197,32 +197,21 @@ def _resumable_restock(spark: SparkSession, base_dir: str, job: str, outcomes_fn
     """Apply restock requests on top of the last committed stocks of this job.
 
     Each committed version holds the outcomes of the requests it applied and the stocks
-    after them; its marker records the highest request_id applied. A rerun after a stop
-    applies only later requests, so none is applied twice, and returns every outcome.
+    after them. A rerun applies only requests without an outcome, whatever their ids, so none
+    is applied twice and none is missed, and returns every outcome.
     """
     folder = job_folder(spark, job, base_dir)
     t = _tables(spark, base_dir)
-    versions = committed_versions(spark, folder)
     requests, stocks = t.restock_requests, t.stocks
+    versions = committed_versions(spark, folder)
     if versions:
-        last = f"{folder}/{versions[-1]}"
-        applied_up_to = int(read_marker(spark, last))
-        requests = requests.filter(F.col("request_id") > applied_up_to)
-        stocks = spark.read.parquet(f"{last}/stocks")
-    else:
-        applied_up_to = None
-    highest = requests.agg(F.max("request_id")).first()[0]
-    if highest is not None:
-        publish_with_note(
-            spark,
-            folder,
-            {"outcomes": outcomes_fn(requests, stocks), "stocks": stocks_fn(requests, stocks)},
-            str(highest),
-        )
-        versions = committed_versions(spark, folder)
-    elif applied_up_to is None:
-        return outcomes_fn(requests, stocks)
-    return spark.read.parquet(*[f"{folder}/{v}/outcomes" for v in versions])
+        outcomes = spark.read.parquet(*[f"{folder}/{v}/outcomes" for v in versions])
+        requests = requests.join(outcomes.select("request_id"), "request_id", "left_anti").select(*requests.columns)
+        stocks = spark.read.parquet(f"{folder}/{versions[-1]}/stocks")
+        if requests.isEmpty():
+            return outcomes
+    publish(spark, folder, {"outcomes": outcomes_fn(requests, stocks), "stocks": stocks_fn(requests, stocks)})
+    return spark.read.parquet(*[f"{folder}/{v}/outcomes" for v in committed_versions(spark, folder)])
 
 
 def restock_existing(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -396,6 +385,15 @@ def customer_email_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.customer_email_duplicates(_tables(spark, base_dir).customers)
 
 
+def staff_store_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return quality.staff_store_mismatch(t.store_orders, t.staff)
+
+
+def price_update_burst(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.price_update_burst(_tables(spark, base_dir).price_edits)
+
+
 def late_order_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.late_order_arrivals(_tables(spark, base_dir).store_orders)
 
@@ -407,38 +405,36 @@ def order_status_by_store(spark: SparkSession, base_dir: str) -> DataFrame:
 # Lookup layouts.
 
 
-def _layout_path(spark: SparkSession, job: str, base_dir: str) -> str:
-    return f"{job_folder(spark, job, base_dir)}/layout"
+def _new_layout(spark: SparkSession, job: str, base_dir: str, write: Callable[[DataFrame, str], None], source: DataFrame) -> str:
+    """Write a new version of a layout from the source as it is now; returns its folder. A half
+    written version is never read and never in the way."""
+    version = new_version(job_folder(spark, job, base_dir))
+    write(source, f"{version}/layout")
+    write_marker(spark, version)
+    return f"{version}/layout"
 
 
 def customers_by_email(spark: SparkSession, base_dir: str) -> DataFrame:
     """Writes the e-mail layout and returns all of it (every probe reads a slice of it)."""
-    path = _layout_path(spark, "customers_by_email", base_dir)
-    if not _exists(spark, path):
-        layouts.write_customers_by_email(_tables(spark, base_dir).customers, path)
+    source = _tables(spark, base_dir).customers
+    path = _new_layout(spark, "customers_by_email", base_dir, layouts.write_customers_by_email, source)
     return layouts.customers_by_email(spark, path)
 
 
 def products_by_category_brand(spark: SparkSession, base_dir: str) -> DataFrame:
     """Writes the category/brand layout and looks up category 1, any brand."""
-    path = _layout_path(spark, "products_by_category_brand", base_dir)
-    if not _exists(spark, path):
-        layouts.write_products_by_category_brand(_tables(spark, base_dir).products, path)
+    source = _tables(spark, base_dir).products
+    path = _new_layout(spark, "products_by_category_brand", base_dir, layouts.write_products_by_category_brand, source)
     return layouts.products_by_category_brand(spark, path, 1)
 
 
 def orders_by_date(spark: SparkSession, base_dir: str) -> DataFrame:
     """Writes the order-date layout and scans the fourth quarter of 2025."""
-    path = _layout_path(spark, "orders_by_date", base_dir)
-    if not _exists(spark, path):
-        layouts.write_orders_by_date(_tables(spark, base_dir).store_orders, path)
+    source = _tables(spark, base_dir).store_orders
+    path = _new_layout(spark, "orders_by_date", base_dir, layouts.write_orders_by_date, source)
     return layouts.orders_by_date(spark, path, dt.date(2025, 10, 1), dt.date(2025, 12, 31))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    return exists(spark, f"{path}/_SUCCESS")
-
-
 # Approximate reports.
 
 

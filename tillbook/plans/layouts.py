@@ -84,7 +84,7 @@ def write_orders_by_date(store_orders: DataFrame, path: str, *, rows_per_file: i
         "order_month", F.trunc("order_date", "month")
     )
     (
-        narrow.repartitionByRange(_files_for(narrow, rows_per_file), "order_date")
+        narrow.repartitionByRange(_files_for(narrow, rows_per_file), "order_date", "order_id")
         .sortWithinPartitions("order_date", "order_id")
         .write.mode("errorifexists")
         .partitionBy("order_month")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions import rules
@@ -207,3 +207,32 @@ def restock_backlog(restock_requests: DataFrame, stocks: DataFrame) -> DataFrame
         F.min("requested_at").alias("first_requested_at"),
         F.max("requested_at").alias("last_requested_at"),
     )
+
+
+def staff_store_mismatch(store_orders: DataFrame, staff: DataFrame) -> DataFrame:
+    """Orders taken by a staff member at a store other than their own.
+
+    Orders without a known staff member, and staff without a store, give no row.
+    """
+    orders = distinct_orders(store_orders, "staff_id", "order_date", "store_id").filter(F.col("staff_id").isNotNull())
+    own = staff.select("staff_id", F.col("store_id").alias("staff_store_id"))
+    return (
+        orders.join(own, "staff_id")
+        .filter(F.col("store_id") != F.col("staff_store_id"))
+        .select("order_id", "staff_id", "order_date", F.col("store_id").alias("order_store_id"), "staff_store_id")
+    )
+
+
+def price_update_burst(price_edits: DataFrame) -> DataFrame:
+    """Edits of a product's price that share a calendar minute with another edit of it.
+
+    Copies of an edit count once. Edits of one minute are counted in small groups, so a product
+    that is edited very often is spread over its minutes.
+    """
+    edits = price_edits.dropDuplicates(["edit_id"]).withColumn("burst_minute", F.expr("edited_at - make_dt_interval(0, 0, 0, extract(second FROM edited_at))"))
+    in_minute = Window.partitionBy("product_id", "burst_minute")
+    return (
+        edits.withColumn("edits_in_burst", F.count(F.lit(1)).over(in_minute))
+        .filter(F.col("edits_in_burst") > 1)
+        .select("product_id", "burst_minute", "edits_in_burst", "edit_id", "list_price", "edited_at", "edited_by")
+    )

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import functools
 import hashlib
-from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -46,22 +44,15 @@ def storage_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-@functools.cache
-def build_digest() -> str:
-    """Digest of this library's source, so state written by another build is never resumed."""
-    h = hashlib.sha1()
-    package = Path(__file__).parent
-    for path in sorted(package.rglob("*")):
-        if path.suffix in (".py", ".sql"):
-            h.update(path.relative_to(package).as_posix().encode())
-            h.update(path.read_bytes())
-    return h.hexdigest()[:10]
+# Raise a job's number when the form of its stored state changes, so that older state is not
+# resumed. Jobs not listed are at 1. State of unchanged form is resumed by every later release.
+STATE_VERSIONS: dict[str, int] = {}
 
 
 def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
     """Folder of one job over one set of inputs, so runs over other inputs never mix."""
-    digest = hashlib.sha1("\n".join([build_digest(), *inputs]).encode()).hexdigest()[:12]
-    return f"{storage_root(spark)}/{job}/{digest}"
+    digest = hashlib.sha1("\n".join(inputs).encode()).hexdigest()[:12]
+    return f"{storage_root(spark)}/{job}/state{STATE_VERSIONS.get(job, 1)}-{digest}"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:

@@ -97,6 +97,14 @@ PRICE_UPDATES = _schema(
     ("updated_by", StringType()),
 )
 
+PRICE_EDITS = _schema(
+    ("edit_id", LongType()),
+    ("product_id", LongType()),
+    ("list_price", PRICE),
+    ("edited_at", TimestampNTZType()),
+    ("edited_by", StringType()),
+)
+
 DISCONTINUE_REQUESTS = _schema(
     ("request_id", LongType()),
     ("product_id", LongType()),
@@ -143,5 +151,6 @@ TABLE_SCHEMAS: dict[str, StructType] = {
     "restock_requests": RESTOCK_REQUESTS,
     "order_requests": ORDER_REQUESTS,
     "price_updates": PRICE_UPDATES,
+    "price_edits": PRICE_EDITS,
     "discontinue_requests": DISCONTINUE_REQUESTS,
 }
