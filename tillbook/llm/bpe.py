@@ -62,11 +62,11 @@ class BytePairTokenizer:
     """Encodes and decodes texts, built from the JSON text of a byte-level tokenizer file.
 
     Strings of the file's added tokens become their single ids wherever they stand in a text.
-    Ids of words met before are remembered, up to ``remember`` of them; then the memory starts
-    anew, which costs time and changes no result.
+    Ids of words and pieces met before are remembered, up to ``remember`` of each; then the
+    memory starts anew, which costs time and changes no result.
     """
 
-    def __init__(self, tokenizer_json: str, remember: int = 500_000):
+    def __init__(self, tokenizer_json: str, remember: int = 700_000):
         spec = json.loads(tokenizer_json)
         vocabulary, letters = spec["model"]["vocab"], byte_letters()
         to_byte = {c: b for b, c in enumerate(letters)}
@@ -78,6 +78,7 @@ class BytePairTokenizer:
         self.strings |= {i: content.encode() for content, i in self.added.items()}
         self.pieces = regex.compile(PIECES)
         self.splits = regex.compile("(" + "|".join(map(regex.escape, self.added)) + ")") if self.added else None
+        self.known_pieces = RememberedPieces(self, remember)
         self.words = RememberedWords(self, remember)
 
     def encode(self, text: str) -> list[int]:
@@ -101,15 +102,27 @@ class BytePairTokenizer:
         return self.encode_pieces(text)
 
     def encode_pieces(self, text: str) -> list[int]:
-        ids: list[int] = []
-        for piece in self.pieces.findall(text):
-            ids += merged_symbols([self.of_byte[b] for b in piece.encode()], self.merges)
-        return ids
+        return list(chain.from_iterable(map(self.known_pieces.__getitem__, self.pieces.findall(text))))
 
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.strings.__getitem__, ids)).decode("utf-8", "replace")
 
 
+class RememberedPieces(dict):
+    """Maps a piece to its ids. Many words differ only in the punctuation around the same piece."""
+
+    def __init__(self, tokenizer: BytePairTokenizer, most: int):
+        self.tokenizer, self.most = tokenizer, most
+
+    def __missing__(self, piece: str) -> array:
+        symbols = list(map(self.tokenizer.of_byte.__getitem__, piece.encode()))
+        ids = array("i", merged_symbols(symbols, self.tokenizer.merges))
+        if len(self) >= self.most:
+            self.clear()
+        self[piece] = ids
+        return ids
+
+
 class RememberedWords(dict):
     """Maps a word to the ids of a space and the word; to None if white space bounds the word."""
 
