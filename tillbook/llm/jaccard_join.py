@@ -21,7 +21,9 @@ from tillbook.llm.components import connected_components
 from tillbook.llm.storage import written
 from tillbook.llm.words import hashed_texts, run_hashes, scrambled
 
-SCREENED = 0.2  # part of all n-grams, by hash, that the first screening looks at
+# The first screening looks at a part of all n-grams, by hash: this many times the part that two
+# similar sets may not share, so that a set of unshared n-grams shows as such.
+SCREENED = 1.4
 BLOCK_SETS = 800
 FRAGMENT_GRAMS = 4096
 
@@ -93,11 +95,13 @@ def near_duplicate_groups(docs: DataFrame, length: int = 5, percent: int = 80, i
     distinct = rows.filter("n > 0").groupBy("set", "set2", "n").agg(F.min("id").alias("id"))
 
     # An n-gram of one set only is shared with no other: a set with too many of them has no partner.
+    last = np.uint64(int(min(1.0, SCREENED * (100 - percent) / 100) * (2**64 - 2**11)))
+
     def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [gram_set(words, length) for words in hashed_texts(batch.column(1), lower=True)]
             names = np.array([scrambled(s ^ np.uint64(1)).sum(dtype=np.uint64) for s in sets], dtype=np.uint64)
-            sets = [s[: np.searchsorted(s, np.uint64(int(SCREENED * 2**64)))] for s in sets]
+            sets = [s[: np.searchsorted(s, last, "right")] for s in sets]
             grams = np.concatenate([np.zeros(0, dtype=np.uint64), *sets])
             yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(np.repeat(names, [len(s) for s in sets]).view(np.int64))], names=["gram", "set"])
 
