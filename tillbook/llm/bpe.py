@@ -66,7 +66,7 @@ class BytePairTokenizer:
     memory starts anew, which costs time and changes no result.
     """
 
-    def __init__(self, tokenizer_json: str, remember: int = 700_000):
+    def __init__(self, tokenizer_json: str, remember: int = 450_000):
         spec = json.loads(tokenizer_json)
         vocabulary, letters = spec["model"]["vocab"], byte_letters()
         to_byte = {c: b for b, c in enumerate(letters)}
