@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm import bpe, exact_dedup, jaccard_join, jobs, mixing, toxicity
-from tillbook.llm.storage import shared_folder, written
+from tillbook.llm.storage import send_code, shared_folder, written
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are not likely toxic."""
+    send_code(spark)
     model = toxicity.fit_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return toxicity.without_toxic(docs, model)
 
@@ -26,6 +27,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document for each group of near copies, the one with the smallest id."""
+    send_code(spark)
     return jaccard_join.one_of_each_group(docs)
 
 
@@ -36,6 +38,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document."""
+    send_code(spark)
     tokens = bpe.encode_and_decode(docs, jobs.tokenizer_path())
     return tokens.select("doc_id", "source", F.size("token_ids").alias("n_tokens"), "token_ids")
 

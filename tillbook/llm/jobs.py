@@ -12,12 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm import bpe, exact_dedup, jaccard_join, licenses, mixing, order_minhash, quality, repeated_passages, surrogates, toxicity
-from tillbook.llm.storage import shared_folder
+from tillbook.llm.storage import send_code, shared_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
 def documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    send_code(spark)
     return spark.read.parquet(f"{base_dir}/documents.parquet")
 
 
