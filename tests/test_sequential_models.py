@@ -12,7 +12,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tillbook.operators.ids import assign_sequential_ids
-from tillbook.operators.relabel import carrying_segments
+from tillbook.operators.relabel import carrying_segments, final_labels
 from tillbook.operators.scan import id_chunk, keyed_scan
 from tillbook.plans import catalog, inventory
 
@@ -230,3 +230,12 @@ def test_carrying_segments_do_not_depend_on_chunking(spark):
     whole = carrying_segments(events, carriers, chunk_width=10**6).collect()
     assert sorted(small) == sorted(whole)
     assert len(small) > 2
+
+
+def test_a_long_chain_of_hand_overs_is_followed_to_its_end(spark):
+    """Label 0 is handed on 300 times; a second chain that no line ever reaches is left out."""
+    chain = [(t, t - 1, t) for t in range(1, 301)]
+    events = spark.createDataFrame(chain + [(1000 + t, 1000 + t, 1001 + t) for t in range(5)], "time bigint, source bigint, target bigint")
+    segments = carrying_segments(events, spark.createDataFrame([(0,)], "label bigint"))
+    assert sorted(r.label for r in segments.collect()) == list(range(301))
+    assert [tuple(r) for r in final_labels(segments).collect()] == [(0, 300)]

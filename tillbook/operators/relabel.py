@@ -3,8 +3,8 @@
 Events ``(time, source, target)`` move everything currently labelled ``source`` to ``target``
 at ``time``. A label *carries* lines during a segment: from time 0 for labels that start with
 lines, or from an event that moved a carrying label onto it, until the next event departing
-it. Carrying segments are found by a frontier expansion, one join per round; each round adds
-only segments reached for the first time, and the number of rounds is the longest chain of
+it. Each event leads to the next event departing its target. These pointers are doubled, so all
+events that carry lines are reached in as many rounds as the logarithm of the longest chain of
 hand-overs. A refusal test or a final label then reads these segments with joins; nothing is
 collected to the driver and no key's history is folded in one task.
 """
@@ -59,22 +59,20 @@ def carrying_segments(
     ``events``: time (unique), source, target (non-NULL). ``carriers``: labels holding lines
     before the first event. ``end`` is NULL when the label is never departed afterwards.
     """
-    frontier = carriers.select(F.col("label"), F.lit(ORIGIN).cast("long").alias("start")).distinct()
-    segments = None
-    reached = None
-    while True:
-        # One checkpoint per round: everything else is a union or join of checkpointed
-        # frames, so the lineage stays one round deep.
-        found = checkpointed(_with_next_departure(frontier, events, chunk_width))
-        segments = found if segments is None else segments.unionByName(found)
-        ends = found.filter(F.col("end").isNotNull()).select(F.col("end").alias("time")).distinct()
-        if reached is not None:
-            ends = ends.join(reached, "time", "left_anti")
-        ends = checkpointed(ends)
-        if ends.isEmpty():
-            return segments
-        reached = ends if reached is None else reached.unionByName(ends)
-        frontier = ends.join(events, "time").select(F.col("target").alias("label"), F.col("time").alias("start"))
+    origins = carriers.select(F.col("label"), F.lit(ORIGIN).cast("long").alias("start")).distinct()
+    moved = events.select(F.col("target").alias("label"), F.col("time").alias("start"))
+    segments = checkpointed(_with_next_departure(origins.unionByName(moved), events, chunk_width))
+    first = F.col("start") == ORIGIN
+    reached = segments.filter(first & F.col("end").isNotNull()).select(F.col("end").alias("time")).distinct()
+    jumps = segments.filter(~first & F.col("end").isNotNull()).select(F.col("start").alias("time"), F.col("end").alias("to"))
+    while not jumps.isEmpty():
+        # Events reached within n hand-overs, and jumps over n of them, give those within 2n.
+        further = jumps.join(reached, "time", "left_semi").select(F.col("to").alias("time"))
+        reached = checkpointed(reached.unionByName(further).distinct())
+        onward = jumps.select(F.col("time").alias("to"), F.col("to").alias("_to"))
+        jumps = checkpointed(jumps.join(onward, "to").select("time", F.col("_to").alias("to")))
+    carrying = segments.join(reached.select(F.col("time").alias("start")), "start", "left_semi")
+    return segments.filter(first).unionByName(carrying.select(*segments.columns))
 
 
 def final_labels(segments: DataFrame) -> DataFrame:

@@ -528,7 +528,7 @@ def stock_level_alerts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 def nightly_store_maintenance(spark: SparkSession, base_dir: str) -> DataFrame:
     """The day's restocks, order placement, stock decrement, replenishment and logs for
     2025-12-31, restartable; returns each stage's outputs with row counts."""
-    folder = job_folder(spark, "nightly_store_maintenance", base_dir, STANDARD_DAY.isoformat())
+    folder = job_folder(spark, "nightly_store_maintenance", base_dir)
     return maintenance.nightly_store_maintenance(spark, base_dir, folder, STANDARD_DAY)
 
 

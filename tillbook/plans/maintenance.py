@@ -4,14 +4,19 @@ Stages, each reading the stocks the previous stage wrote:
 
 1. ``restocks``: restock requests applied to existing stock rows, in request order;
 2. ``orders``: order requests placed at list price (their stock is taken here);
-3. ``decrement``: stock taken for the lines of orders recorded on the day (orders placed in
-   stage 2 are not taken twice);
+3. ``decrement``: stock taken for the lines of orders that arrived (orders placed in stage 2 are
+   not taken twice);
 4. ``replenish``: the store-order replenishment run;
-5. ``logs``: the day's order audit and welcome log rows.
+5. ``logs``: audit rows of the new orders and welcome log rows of the new customers.
 
-Every stage writes its outputs into a fresh attempt folder under the run folder and then a
-commit marker naming it. A rerun after a stop skips committed stages and continues from the last committed
-stocks, so nothing is applied twice. The result lists each stage's outputs and row counts.
+A night starts from the stocks the last finished night left. It handles what came since that
+night, so a night that was left out is caught up; the first night handles its own day alone. A
+request that reaches its table late is applied by the next night: requests are told by their
+outcomes, not by their time. Log and order ids continue from those of earlier nights.
+
+Every stage writes its outputs into a fresh attempt folder under the night's folder and then a
+commit marker naming it. A rerun after a stop skips committed stages and continues from the last
+committed stocks, so nothing is applied twice. The result lists each stage's outputs and row counts.
 """
 
 from __future__ import annotations
@@ -23,7 +28,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators.snapshots import MARKER, exists, read_marker, write_marker
+from tillbook.operators.snapshots import MARKER, committed_versions, exists, read_marker, write_marker
 from tillbook.plans import inventory, ordering
 from tillbook.sources.tables import RetailTables
 from tillbook.streaming.logs import audit_rows, welcome_log_rows
@@ -49,36 +54,69 @@ def _stage(
     return {name: spark.read.parquet(f"{attempt}/{name}") for name in names}
 
 
+def _earlier(spark: SparkSession, folder: str, nights: list[str], stage: str, output: str) -> DataFrame | None:
+    """One output of a stage, from all given nights together."""
+    attempts = [read_marker(spark, f"{folder}/{night}/{stage}").split("\n")[0] for night in nights]
+    return spark.read.parquet(*[f"{a}/{output}" for a in attempts]) if attempts else None
+
+
+def _highest(earlier: DataFrame | None, column: str) -> int:
+    return (earlier.agg(F.max(column)).first()[0] or 0) if earlier is not None else 0
+
+
 def nightly_store_maintenance(
-    spark: SparkSession, base_dir: str, run_folder: str, as_of: dt.date = dt.date(2025, 12, 31)
+    spark: SparkSession, base_dir: str, folder: str, as_of: dt.date = dt.date(2025, 12, 31)
 ) -> DataFrame:
+    """Run the night of ``as_of``, or finish it. ``folder`` holds all nights of one shop; nights
+    run in order of their dates, and one before a finished night is refused."""
     t = RetailTables(spark, base_dir)
+    tonight = f"night-{as_of.isoformat()}"
+    finished = committed_versions(spark, folder)
+    if any(night > tonight for night in finished) and tonight not in finished:
+        raise ValueError(f"{finished[-1]} has run already; {tonight} can't run after it")
+    nights = [night for night in finished if night < tonight]
+    run_folder = f"{folder}/{tonight}"
     logged_at = dt.datetime.combine(as_of, dt.time(23, 59))
+    day = lambda night: dt.date.fromisoformat(night.removeprefix("night-"))
+    first_day = day(nights[0]) if nights else as_of
+    new_since = day(nights[-1]) + dt.timedelta(days=1) if nights else as_of
+
+    def arrived(table: DataFrame) -> DataFrame:
+        return table.filter(F.to_date("created_at").between(F.lit(new_since), F.lit(as_of)))
+
+    def open_requests(table: DataFrame, stage: str) -> DataFrame:
+        due = table.filter(F.to_date("requested_at").between(F.lit(first_day), F.lit(as_of)))
+        handled = _earlier(spark, folder, nights, stage, "outcomes")
+        return due if handled is None else due.join(handled.select("request_id"), "request_id", "left_anti").select(*table.columns)
+
     done: list[tuple[str, dict[str, DataFrame]]] = []
 
-    restocked = _stage(
-        spark,
-        f"{run_folder}/1-restocks",
-        lambda: {
-            "outcomes": inventory.restock_existing(t.restock_requests, t.stocks),
-            "stocks": inventory.restock_existing_stocks(t.restock_requests, t.stocks),
-        },
-    )
+    def restock() -> dict[str, DataFrame]:
+        requests = open_requests(t.restock_requests, "1-restocks")
+        stocks = _earlier(spark, folder, nights[-1:], "4-replenish", "stocks") if nights else t.stocks
+        return {
+            "outcomes": inventory.restock_existing(requests, stocks),
+            "stocks": inventory.restock_existing_stocks(requests, stocks),
+        }
+
+    restocked = _stage(spark, f"{run_folder}/1-restocks", restock)
     done.append(("restocks", restocked))
 
     def place() -> dict[str, DataFrame]:
-        result = ordering.place_orders(
-            t.order_requests, t.customers, t.products, t.store_orders, restocked["stocks"], as_of
-        )
+        placed_before = _earlier(spark, folder, nights, "2-orders", "new_orders")
+        known = t.store_orders.select("order_id")
+        known = known if placed_before is None else known.unionByName(placed_before.select("order_id"))
+        requests = open_requests(t.order_requests, "2-orders")
+        result = ordering.place_orders(requests, t.customers, t.products, known, restocked["stocks"], as_of)
         return {k: result[k] for k in ("outcomes", "new_orders", "new_lines", "stocks")}
 
     placed = _stage(spark, f"{run_folder}/2-orders", place)
     done.append(("orders", placed))
 
     def decrement() -> dict[str, DataFrame]:
-        day_orders = t.store_orders.filter(F.col("order_date") == F.lit(as_of))
-        day_lines = t.order_items.join(day_orders.select("order_id").distinct(), "order_id", "left_semi")
-        return {"stocks": inventory.reduce_stock_for_items(day_lines, day_orders, placed["stocks"])}
+        orders = arrived(t.store_orders)
+        lines = t.order_items.join(orders.select("order_id").distinct(), "order_id", "left_semi")
+        return {"stocks": inventory.reduce_stock_for_items(lines, orders, placed["stocks"])}
 
     decremented = _stage(spark, f"{run_folder}/3-decrement", decrement)
     done.append(("decrement", decremented))
@@ -89,20 +127,18 @@ def nightly_store_maintenance(
     done.append(("replenish", replenished))
 
     def write_logs() -> dict[str, DataFrame]:
-        day_orders = (
-            t.store_orders.filter(F.col("order_date") == F.lit(as_of))
-            .select(*placed["new_orders"].columns)
-            .unionByName(placed["new_orders"])
-            .dropDuplicates(["order_id"])
-        )
-        new_customers = t.customers.filter(F.to_date("created_at") == F.lit(as_of))
+        orders = arrived(t.store_orders).select(*placed["new_orders"].columns).dropDuplicates(["order_id"])
+        last_audit = _highest(_earlier(spark, folder, nights, "5-logs", "order_audit"), "audit_id")
+        last_log = _highest(_earlier(spark, folder, nights, "5-logs", "customer_log"), "log_id")
         return {
-            "order_audit": audit_rows(day_orders, 0, logged_at),
-            "customer_log": welcome_log_rows(new_customers, 0, logged_at),
+            "order_audit": audit_rows(orders.unionByName(placed["new_orders"]), last_audit, logged_at),
+            "customer_log": welcome_log_rows(arrived(t.customers), last_log, logged_at),
         }
 
     logged = _stage(spark, f"{run_folder}/5-logs", write_logs)
     done.append(("logs", logged))
+    if tonight not in finished:
+        write_marker(spark, run_folder)
 
     rows = [
         (i + 1, stage, name, df.count())

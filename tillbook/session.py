@@ -7,12 +7,14 @@ import hashlib
 from pyspark.sql import SparkSession
 
 # Settings the jobs are written for. Adaptive execution re-plans joins from real sizes,
-# splits skewed join partitions and coalesces small shuffle partitions.
+# splits skewed join partitions and coalesces small shuffle partitions. Streams that must know
+# every id they have seen keep their state on disk, not in an executor's memory.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
@@ -46,7 +48,7 @@ def storage_root(spark: SparkSession) -> str:
 
 # Raise a job's number when the form of its stored state changes, so that older state is not
 # resumed. Jobs not listed are at 1. State of unchanged form is resumed by every later release.
-STATE_VERSIONS: dict[str, int] = {}
+STATE_VERSIONS: dict[str, int] = {"stock_level_alerts_stream": 2}
 
 
 def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:

@@ -1,36 +1,40 @@
 """Change-driven logs: welcome log for new customers, order audit, price history.
 
 Each runs a feed through Structured Streaming and appends to its log one micro-batch at a
-time. Log ids are ``batch_id * 2**32 + n`` with n = 1, 2, ... in key order inside the batch:
-positive, distinct across batches and runs sharing the checkpoint, and the same when a batch
-is replayed.
+time. Log ids continue from the highest id of the batches before, in key order inside the batch:
+distinct across batches and runs sharing the log, and the same when a batch is replayed.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions import messages
 from tillbook.operators.ids import assign_sequential_ids
 from tillbook.plans.catalog import price_history
 from tillbook.sources.schemas import CUSTOMER_LOG, ORDER_AUDIT, PRICE_HISTORY
-from tillbook.streaming.feeds import read_batches, read_latest_partitions, read_partitions, run_until_caught_up, write_batch
-
-BATCH_ID_SPACE = 2**32
+from tillbook.streaming.feeds import read_batches, read_latest_partitions, read_partitions, run_until_caught_up, write_batch, written_batches
 
 
 def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
-def welcome_log_rows(new_customers: DataFrame, batch_id: int, logged_at: dt.datetime) -> DataFrame:
-    """One welcome log row per newly inserted customer."""
-    rows = assign_sequential_ids(
-        new_customers.select("customer_id"), "customer_id", "log_id", batch_id * BATCH_ID_SPACE
-    )
+def last_id_before(spark: SparkSession, log_folder: str, id_col: str, batch_id: int) -> int:
+    """The highest id in the log's batches before ``batch_id``; 0 if they hold no row."""
+    for path in [p for b, p in written_batches(spark, log_folder).items() if b < batch_id][::-1]:
+        highest = spark.read.parquet(path).agg(F.max(id_col)).first()[0]
+        if highest is not None:
+            return highest
+    return 0
+
+
+def welcome_log_rows(new_customers: DataFrame, last_id: int, logged_at: dt.datetime) -> DataFrame:
+    """One welcome log row per newly inserted customer, with ids after ``last_id``."""
+    rows = assign_sequential_ids(new_customers.select("customer_id"), "customer_id", "log_id", last_id)
     return rows.select(
         "log_id",
         "customer_id",
@@ -43,14 +47,16 @@ def run_customer_welcome_log(customers_feed: DataFrame, log_folder: str, checkpo
     """Append a welcome row for every customer arriving on the feed; returns the whole log."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        write_batch(welcome_log_rows(batch, batch_id, _now()), log_folder, batch_id)
+        last_id = last_id_before(batch.sparkSession, log_folder, "log_id", batch_id)
+        write_batch(welcome_log_rows(batch, last_id, _now()), log_folder, batch_id)
 
     run_until_caught_up(customers_feed, process, checkpoint)
     return read_batches(customers_feed.sparkSession, log_folder, CUSTOMER_LOG)
 
 
-def audit_rows(new_orders: DataFrame, batch_id: int, audited_at: dt.datetime) -> DataFrame:
-    rows = assign_sequential_ids(new_orders, "order_id", "audit_id", batch_id * BATCH_ID_SPACE)
+def audit_rows(new_orders: DataFrame, last_id: int, audited_at: dt.datetime) -> DataFrame:
+    """One audit row per new order, with ids after ``last_id``."""
+    rows = assign_sequential_ids(new_orders, "order_id", "audit_id", last_id)
     return rows.select(
         "audit_id",
         "order_id",
@@ -71,7 +77,8 @@ def run_order_audit(orders_feed: DataFrame, log_folder: str, checkpoint: str) ->
     distinct_feed = orders_feed.dropDuplicates(["order_id"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        write_batch(audit_rows(batch, batch_id, _now()), log_folder, batch_id)
+        last_id = last_id_before(batch.sparkSession, log_folder, "audit_id", batch_id)
+        write_batch(audit_rows(batch, last_id, _now()), log_folder, batch_id)
 
     run_until_caught_up(distinct_feed, process, checkpoint)
     return read_batches(orders_feed.sparkSession, log_folder, ORDER_AUDIT)
