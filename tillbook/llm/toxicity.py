@@ -1,10 +1,10 @@
 """Toxicity of texts whose writers disguise their words.
 
 Disguises are undone with a noisy-channel model. A disguised word is a lattice: a sign may stand
-for a letter it resembles, a separator for nothing, a repeated letter for one. A Viterbi search
-finds the reading that the lattice's costs and a character language model, counted over the
-whole corpus, make likeliest. The restored words are then scored by how much more often they
-stand in toxic texts than in clean ones.
+for a letter it resembles, a separator for nothing or for the end of a word, a repeated letter
+for one. A Viterbi search finds the reading that the lattice's costs and a character language
+model, counted over the whole corpus, make likeliest. The restored words are then scored by how
+much more often they stand in toxic texts than in clean ones.
 """
 
 from __future__ import annotations
@@ -27,13 +27,14 @@ SIGNS = {
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e", "£": "l", "(": "c", "*": "aeiou", "#": "aeiou", "%": "aeiou",
 }
 SEPARATORS = set(" .-_*~'/\\|,:")
-COST = {"sign": 1.0, "separator": 0.7, "repeat": 0.5, "keep_repeat": 1.0}
+COST = {"sign": 1.0, "separator": 0.7, "boundary": 0.7, "repeat": 0.5, "keep_repeat": 1.0}
+REMEMBERED = 40  # characters of the longest piece whose weight is remembered
 SYMBOLS = 28  # word boundary, a-z, any other letter
 
 # Signs between or before letters, a letter three times in a row, or single letters set apart.
 _disguised = re.compile(r"[^\W\d_][^\w\s]+[^\W\d_]|[^\W\d_][\d@$!|+€£*#%_]+[^\W\d_]|(?:^|\s)[\d@$!€]+[^\W\d_]{2}")
 _tripled = re.compile(r"([^\W\d_])\1\1")
-_set_apart = re.compile(r"(?<!\w)[^\W_]([ .\-_*]{1,2})(?:(?:[^\W_]|[@$!])\1){2,40}[^\W_](?!\w)")
+_set_apart = re.compile(r"(?<!\w)[^\W_]([ .\-_*]{1,2}) {0,2}(?:(?:[^\W_]|[@$!])\1 {0,2}){2,}[^\W_](?!\w)")
 _words = re.compile(r"[^\W\d_]+")
 
 
@@ -66,58 +67,78 @@ def count_character_trigrams(docs: DataFrame, text_col: str = "text") -> np.ndar
     return counts.reshape(SYMBOLS, SYMBOLS, SYMBOLS)
 
 
-def trigram_costs(counts: np.ndarray) -> np.ndarray:
+def trigram_costs(counts: np.ndarray) -> list[list[list[float]]]:
     """-log P(third | first two), backed by P(third | second) and P(third)."""
     one = (counts.sum((0, 1)) + 1) / (counts.sum() + SYMBOLS)
     two = (counts.sum(0) + 5 * one) / (counts.sum((0, 2))[:, None] + 5)
     three = (counts + 5 * two[None]) / (counts.sum(2)[:, :, None] + 5)
-    return -np.log(three)
+    return (-np.log(three)).tolist()
 
 
-def restored_word(word: str, costs: np.ndarray) -> str:
-    """The likeliest plain reading of a disguised word.
+def restored(piece: str, costs: list[list[list[float]]], boundaries: bool = True) -> str:
+    """The likeliest plain reading of a disguised word, or with ``boundaries`` of several words.
 
     A path's state is its last two symbols and the last character read, so a repeated letter is
-    known as such; the cheapest path to each state is kept.
+    known as such; the cheapest path to each state is kept, as a chain of its letters.
     """
-    word = word.lower()
-    paths = {(0, 0, ""): (0.0, "")}
-    for position, c in enumerate(word):
-        following: dict[tuple[int, int, str], tuple[float, str]] = {}
-        readings = [(c, 0.0)] if c.isalpha() else [(letter, COST["sign"]) for letter in SIGNS.get(c, "")]
-        for (a, b, last), (cost, text) in paths.items():
+    piece = piece.lower()
+    paths: dict[tuple[int, int, str], tuple] = {(0, 0, ""): (0.0, "", None)}
+    for position, c in enumerate(piece):
+        following: dict[tuple[int, int, str], tuple] = {}
+        readings = [(c, _symbol(c), 0.0)] if c.isalpha() else [(letter, _symbol(letter), COST["sign"]) for letter in SIGNS.get(c, "")]
+        for (a, b, last), path in paths.items():
+            cost, before, _ = path
+            following_costs = costs[a][b]
             steps = []
-            for letter, extra in readings:
-                s = _symbol(letter)
-                repeated = COST["keep_repeat"] if letter == text[-1:] and c == last else 0.0
-                steps.append(((b, s, c), cost + extra + repeated + costs[a, b, s], text + letter))
+            for letter, s, extra in readings:
+                repeated = COST["keep_repeat"] if letter == before and c == last else 0.0
+                steps.append(((b, s, c), cost + extra + repeated + following_costs[s], letter))
             if c == last and c.isalpha():
-                steps.append(((a, b, c), cost + COST["repeat"], text))
+                steps.append(((a, b, c), cost + COST["repeat"], ""))
             if c in SEPARATORS or not readings:
-                steps.append(((a, b, last if c in SEPARATORS else c), cost + COST["separator"], text))
-            if not c.isalpha() and position == len(word) - 1:
-                steps.append(((a, b, c), cost + COST["separator"] * bool(readings), text))  # punctuation after the word
-            for state, total, read in steps:
+                steps.append(((a, b, last if c in SEPARATORS else c), cost + COST["separator"], ""))
+            if boundaries and c in SEPARATORS:
+                if b:
+                    steps.append(((b, 0, ""), cost + COST["boundary"] + following_costs[0], " "))
+                else:
+                    steps.append(((a, b, last), cost, ""))  # one of several separators between two words
+            if not c.isalpha() and position == len(piece) - 1:
+                steps.append(((a, b, c), cost + COST["separator"] * bool(readings), ""))  # punctuation after the word
+            for state, total, letter in steps:
                 if state not in following or total < following[state][0]:
-                    following[state] = (total, read)
+                    following[state] = (total, letter, path) if letter else (total, *path[1:])
         paths = following
-    return min((cost + costs[a, b, 0], text) for (a, b, _), (cost, text) in paths.items())[1]
+    path = min(((cost + (costs[a][b][0] if b else 0.0), letter, rest) for (a, b, _), (cost, letter, rest) in paths.items()), key=lambda p: p[0])
+    letters = []
+    while path:
+        letters.append(path[1])
+        path = path[2]
+    return "".join(reversed(letters))
 
 
-def plain_words(token: str, costs: np.ndarray) -> set[str]:
+def pieces(text: str) -> set[str]:
+    """What stands between white space, and runs of single letters set apart, of any length."""
+    return set(text.split()) | {m[0].replace(" ", ".") for m in _set_apart.finditer(text)}
+
+
+def plain_words(token: str, costs: list[list[list[float]]]) -> set[str]:
     """Lower-case words of a piece of text without white space, as written and as restored."""
     core = token.strip(".,;:?!\"'")
     if core.isalpha() and not _tripled.search(core):
         return {core.lower()}
     found = set(_words.findall(token.lower()))
-    if len(core) <= 40 and (_disguised.search(token) or _tripled.search(core)):
-        found.add(restored_word(token, costs))
+    if _disguised.search(token) or _tripled.search(core):
+        found.add(restored(token, costs, boundaries=False))
+        if not SEPARATORS.isdisjoint(core):
+            found.update(restored(token, costs).split())
+        if core[:1].lower() in ("a", "i") and core[1:2] in SEPARATORS:  # "a" and "I" are words of their own before a word set apart
+            found.add(restored(core[2:], costs, boundaries=False))
     return found
 
 
 @dataclass
 class ToxicityModel:
-    costs: np.ndarray
+    costs: list[list[list[float]]]
     weights: dict[str, float] = field(default_factory=dict)
     curve: tuple[float, float, float, float] = (0.0, 1.0, 0.0, 0.0)
 
@@ -136,15 +157,14 @@ class TokenWeights(dict):
     def __missing__(self, token: str) -> float:
         known = self.model.weights
         weight = max((known.get(f, 0.0) for f in features(plain_words(token, self.model.costs))), default=0.0)
-        if len(self) >= self.most:
-            self.clear()
-        self[token] = weight
+        if len(token) <= REMEMBERED:
+            if len(self) >= self.most:
+                self.clear()
+            self[token] = weight
         return weight
 
     def of_text(self, text: str) -> float:
-        tokens = set(text.split())
-        tokens.update(m[0].replace(" ", ".") for m in _set_apart.finditer(text))
-        return max(map(self.__getitem__, tokens), default=0.0)
+        return max(map(self.__getitem__, pieces(text)), default=0.0)
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = TRAINING_ROWS, support: int = 3, text_col: str = "text", **columns: str) -> ToxicityModel:
@@ -160,7 +180,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = TRAINING_ROWS,
         for batch in batches:
             for text, label in zip(*map(pa.Array.to_pylist, batch.columns), strict=True):
                 found: set[str] = set()
-                for token in set(text.split()):
+                for token in pieces(text):
                     found |= plain_words(token, costs)
                 names = sorted(features(found))
                 yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.array([label] * len(names), pa.int32())], names=["word", "label"])
