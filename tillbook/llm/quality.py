@@ -2,7 +2,9 @@
 
 One zstandard dictionary is built from good labelled texts and one from bad ones. A text that
 compresses better with the good dictionary reads like the good texts: the difference of the
-two compressed sizes, by the text's length, becomes a probability.
+two compressed sizes, by the text's length, becomes a probability. Texts are compressed in
+blocks that each start from the dictionary alone, since a long text would soon be its own
+dictionary and show no difference.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from tillbook.llm.calibration import fitted_logistic, probability, training_text
 
 DICTIONARY_BYTES = 1 << 18
 TRAINING_ROWS = 6_000
-TEXT_BYTES = 16_000
+BLOCK_BYTES = 4_096
 
 
 @dataclass(frozen=True)
@@ -31,6 +33,10 @@ class QualityModel:
     curve: tuple[float, float, float, float]
 
 
+def _blocks(text: bytes) -> list[bytes]:
+    return [text[at : at + BLOCK_BYTES] for at in range(0, len(text), BLOCK_BYTES)]
+
+
 def _dictionary(texts: list[bytes]) -> bytes:
     """A trained dictionary, or the texts themselves where there are too few to train one."""
     try:
@@ -52,7 +58,7 @@ class SizeDifference:
             self.compressors.append(zstandard.ZstdCompressor(level=3, dict_data=known, **options))
 
     def __call__(self, text: bytes) -> float:
-        with_good, with_bad = (len(c.compress(text)) for c in self.compressors)
+        with_good, with_bad = (sum(len(c.compress(block)) for block in _blocks(text)) for c in self.compressors)
         return (with_bad - with_good) / (len(text) + 1)
 
 
@@ -60,18 +66,25 @@ def fit_quality(docs: DataFrame, labels: DataFrame, most: int = TRAINING_ROWS, *
     """Learn from ``labels`` (id, quality: 1 good, 0 bad) on at most ``most`` labelled rows.
 
     Half of the rows build the dictionaries, half fit the curve, so the curve is fitted to texts
-    that the dictionaries do not hold. The sample travels to the driver, which trains the
-    dictionaries; ``TEXT_BYTES`` of each sampled text bound it.
+    that the dictionaries do not hold. The first half travels to the driver, which trains the
+    dictionaries on all blocks of its texts.
     """
     rows = training_texts(docs, labels, "quality", most, **columns)
-    sample = rows.select(F.substring("text", 1, TEXT_BYTES).alias("text"), "label").orderBy(F.xxhash64("text"), "text").toPandas()
-    texts, label = [t.encode() for t in sample["text"]], sample["label"].to_numpy(dtype=float)
-    build = [i for i in range(len(texts)) if i % 2 == 0 and texts[i]]
-    good, bad = (_dictionary([texts[i] for i in build if label[i] == value]) for value in (1, 0))
-    difference = SizeDifference(good, bad)
-    rest = np.arange(len(texts)) % 2 == 1
-    x = np.array([difference(t) for t, r in zip(texts, rest, strict=True) if r])
-    return QualityModel(good, bad, fitted_logistic(x, label[rest]))
+    half = F.pmod(F.xxhash64("text"), F.lit(2))
+    sample = rows.filter(half == 0).orderBy(F.xxhash64("text"), "text").toPandas()
+    blocks: dict[int, list[bytes]] = {0: [], 1: []}
+    for text, label in zip(sample["text"], sample["label"], strict=True):
+        blocks[label] += _blocks(text.encode())
+    good, bad = _dictionary(blocks[1]), _dictionary(blocks[0])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        difference = SizeDifference(good, bad)
+        for batch in batches:
+            x = [difference(t.as_py()) for t in batch.column(0).cast(pa.binary())]
+            yield pa.RecordBatch.from_arrays([pa.array(x, pa.float64()), batch.column(1)], names=["x", "label"])
+
+    rest = rows.filter(half == 1).mapInArrow(compare, "x double, label int").orderBy("x", "label").toPandas()
+    return QualityModel(good, bad, fitted_logistic(rest["x"].to_numpy(), rest["label"].to_numpy(dtype=float)))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
