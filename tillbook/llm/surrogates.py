@@ -8,6 +8,7 @@ value gets the same surrogate in every document, without a table of what has bee
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import ipaddress
 import re
@@ -30,14 +31,49 @@ ROUNDS = 6
 
 _given = {name: tuple(names.split()) for names in GIVEN_NAMES.values() for name in names.split()}
 _name = r"[^\W\d_a-zа-яα-ω][^\W\d_]+"
-_patterns = {
-    "email": re.compile(r"(?<![\w.+-])[\w+-]+(?:\.[\w+-]+)*@[\w-]+(?:\.[\w-]+)*\.[A-Za-z]{2,}"),
-    "phone": re.compile(r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,3}(?!\d)"),
-    "secret": re.compile(r"(?<![0-9a-fA-F])(?=[a-fA-F]*\d)(?=\d*[a-fA-F])(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![0-9a-fA-F])"),
-    "address": re.compile(r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)"),
-    "card": re.compile(r"(?<![\d.])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\d])"),
-    "name": re.compile(rf"\b(?:{'|'.join(_given)})\b(?: {_name})?"),
-}
+_ipv4 = r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)"
+_full_name = rf"{_name}(?:[ -]{_name}){{0,2}}"
+_titles = "Mr|Mrs|Ms|Miss|Mx|Dr|Prof|Professor|Herr|Herrn|Frau|Monsieur|Madame|Mme|Mlle|Señor|Señora|Sr|Sra|Don|Doña|Signor|Signora|Господин|Госпожа"
+_closings = "regards|sincerely|cheers|thanks|yours truly|grüße|grüßen|cordialement|saludos|atentamente|с уважением"
+_introductions = "my name is|name:|signed|signed:|signed by|signed by:|written by|author:|contact:|dear|ich heiße|je m'appelle|me llamo|mein name ist|mi nombre es|меня зовут"
+_said = "said|says|wrote|writes|told|asked|replied|sagte|schrieb|fragte"
+
+# Kinds in the order in which they are looked for; a group marks the personal part of a match.
+# What has no words in ``_hints`` holds a digit.
+_patterns = [
+    ("email", re.compile(r"(?<![\w.+-])[\w+-]+(?:\.[\w+-]+)*@[\w-]+(?:\.[\w-]+)*\.[A-Za-z]{2,}")),
+    ("phone", re.compile(rf"\+\d{{1,3}}[ .-]?(?:\(\d{{1,4}}\)[ .-]?)?\d{{2,4}}(?:[ .-]?(?!{_ipv4})\d{{2,4}}){{1,3}}(?!\d)")),
+    ("secret", re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----([^-]+)-----END")),
+    ("secret", re.compile(r"(?<![0-9a-fA-F])(?=[a-fA-F]*\d)(?=\d*[a-fA-F])(?:[0-9a-f]{32,}|[0-9A-F]{32,})(?![0-9a-fA-F])")),
+    ("secret", re.compile(r"(?<![\w-])(?:(?:AKIA|ASIA)([0-9A-Z]{16})|(?:gh[opusr]_|github_pat_|glpat-|sk-|[sr]k_live_|xox[abprs]-|AIza)([\w-]{16,}))(?![\w-])", re.ASCII)),
+    ("secret", re.compile(r"(?<![\w-])eyJ([\w-]{8,}\.[\w-]{8,}\.[\w-]*)", re.ASCII)),
+    ("secret", re.compile(r"(?i:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key)[\"']?(?: ?= ?|: ?)[\"']?([^\s\"',;]*\d[^\s\"',;]{5,}|[^\s\"',;]{5,}\d)")),
+    ("secret", re.compile(r"(?<![\w/+-])(?=[\w-]*\d)(?=[\w-]*[a-z])(?=[\w-]*[A-Z])[\w-]{32,}(?![\w/+-])", re.ASCII)),
+    ("iban", re.compile(r"(?<!\w)[A-Z]{2}\d{2}(?=(?:[A-Z ]*\d){8})(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)")),
+    ("national id", re.compile(r"(?<![\w-])(?:\d{3}-\d{2}-\d{4}|[A-CEGHJ-PR-TW-Z]{2} ?\d{2} ?\d{2} ?\d{2} ?[A-D]|(?:\d{8}|[XYZ]\d{7})-?[A-HJ-NP-TV-Z]|[12] \d{2} \d{2} \d{2} \d{3} \d{3} \d{2})(?![\w-])")),
+    ("address", re.compile(rf"(?<![\d.]){_ipv4}")),
+    ("address", re.compile(r"(?<![\w:.])(?=[\da-fA-F:]*\d)[\da-fA-F]{1,4}:(?:[\da-fA-F]{0,4}:){1,6}[\da-fA-F]{1,4}(?![\w:])")),
+    ("card", re.compile(r"(?<![\d.])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\d])")),
+    ("phone", re.compile(r"(?<![\w.+-])(?:\(\d{2,5}\)[ .-]?\d{2,4}[ .-]?\d{3,4}(?:[ .-]\d{2,4})?|\d{3}[ .-]\d{3}[ .-]\d{4}|0\d{2,4}[ /-]\d{3,4}[ -]?\d{3,4}|0[1-9](?:[ .]\d{2}){4})(?![ .-]?\d|\w)")),
+    ("name", re.compile(rf"\b(?:{'|'.join(_given)})\b(?: {_name})?")),
+    ("name", re.compile(rf"\b(?:{_titles})\b\.? ({_full_name})")),
+    ("name", re.compile(rf"(?i:{_closings}),?[ \t]*\n\s*({_full_name})[ \t]*(?:\n|$)")),
+    ("name", re.compile(rf"\b(?i:{_introductions}) ({_full_name})")),
+    ("name", re.compile(rf"\b({_name} {_name}),? (?:{_said})\b")),
+]
+_words = lambda alternatives: tuple(alternatives.lower().split("|"))
+_hints = dict(
+    zip(
+        [pattern for kind, pattern in _patterns if kind == "name"],
+        [_words("|".join(_given)), _words(_titles), _words(_closings), _words(_introductions), _words(_said)],
+        strict=True,
+    )
+)
+_hints |= {_patterns[0][1]: ("@",), _patterns[2][1]: ("private key",)}
+_digit = re.compile(r"\d")
+_hex = re.compile(r"[0-9a-fA-F]+")
+LETTERS = ("0123456789", "abcdefghijklmnopqrstuvwxyz")
+SECRET_PIECE = 64  # characters of a secret that are permuted together
 
 
 def permuted(value: int, size: int, key: bytes, purpose: str) -> int:
@@ -65,7 +101,8 @@ def respelled(text: str, key: bytes, purpose: str, alphabets: tuple[str, ...] =
         value, size = value * len(a) + a.index(text[i].lower()), size * len(a)
     if size == 1:
         return text
-    form = "".join(c if i not in {p for p, _ in places} else "." for i, c in enumerate(text))
+    replaced_at = {i for i, _ in places}
+    form = "".join(c if i not in replaced_at else "." for i, c in enumerate(text))
     value = permuted(value, size, key, f"{purpose}/{form}/{[alphabets.index(a) for _, a in places]}")
     found = list(text)
     for i, a in reversed(places):
@@ -79,6 +116,11 @@ def _digits_put_in(form: str, digits: str) -> str:
     return "".join(next(left) if c.isdigit() else c for c in form)
 
 
+def _put_in(form: str, characters: str) -> str:
+    left = iter(characters)
+    return "".join(next(left) if c.isalnum() else c for c in form)
+
+
 def _check_digit(digits: str) -> int:
     """The Luhn check digit that would follow ``digits``."""
     doubled = (int(d) * (2 if i % 2 == 0 else 1) for i, d in enumerate(reversed(digits)))
@@ -91,7 +133,15 @@ def email_surrogate(value: str, key: bytes) -> str:
 
 
 def phone_surrogate(value: str, key: bytes) -> str:
-    """The country code stays; numbers are the same however they are set."""
+    """The country code or the leading zero stays; numbers are the same however they are set."""
+    if not value.startswith("+"):
+        digits = "".join(c for c in value if c.isdigit())
+        if digits[0] == "0":
+            return _digits_put_in(value, "0" + respelled(digits[1:], key, "phone0"))
+        digits = respelled(digits, key, "phone")
+        while digits[0] == "0":
+            digits = respelled(digits, key, "phone")
+        return _digits_put_in(value, digits)
     code, rest = re.match(r"(\+\d{1,3})(.*)", value).groups() if re.match(r"\+\d{1,3}\D", value) else (value[:2], value[2:])
     digits = "".join(c for c in rest if c.isdigit())
     return code + _digits_put_in(rest, respelled(digits, key, f"phone{code}"))
@@ -106,7 +156,11 @@ def card_surrogate(value: str, key: bytes) -> str:
 
 
 def address_surrogate(value: str, key: bytes) -> str:
-    """Global addresses stay global, private and reserved ones keep to their own."""
+    """Global addresses stay global, private and reserved ones keep to their own; of the longer
+    addresses of version 6, the provider's first 32 bits stay."""
+    if ":" in value:
+        network, host = divmod(int(ipaddress.IPv6Address(value)), 1 << 96)
+        return str(ipaddress.IPv6Address(network << 96 | permuted(host, 1 << 96, key, f"address{network}")))
     own = ipaddress.IPv4Address(".".join(str(int(part)) for part in value.split(".")))
     found = own
     while True:
@@ -115,44 +169,88 @@ def address_surrogate(value: str, key: bytes) -> str:
             return str(found)
 
 
+@functools.cache
+def _next_names(names: tuple[str, ...], key: bytes) -> dict[str, str]:
+    """Each name's successor in a keyed circle of all, so that no name stands for itself."""
+    circle = sorted(names, key=lambda name: hashlib.blake2b(name.encode(), key=key).digest())
+    return dict(zip(circle, circle[1:] + circle[:1], strict=True))
+
+
 def name_surrogate(value: str, key: bytes) -> str:
+    """Listed given names become others of their list, all other names are respelled."""
     given, _, family = value.partition(" ")
-    others = _given[given]
-    new = others[permuted(others.index(given), len(others), key, f"name{others[0]}")]
+    if given in _given:
+        new = _next_names(_given[given], key)[given]
+    else:
+        new = respelled(given, key, "family")
+        while new in _given:
+            new = respelled(new, key, "family")
     return f"{new} {respelled(family, key, 'family')}" if family else new
 
 
 def secret_surrogate(value: str, key: bytes) -> str:
-    return respelled(value, key, "secret", ("0123456789abcdef",))
+    """Hexadecimal secrets stay hexadecimal, in others letters and digits keep their places."""
+    alphabets = ("0123456789abcdef",) if _hex.fullmatch(value) else LETTERS
+    respell = lambda text: "".join(
+        respelled(text[at : at + SECRET_PIECE], key, f"secret{at or ''}", alphabets) for at in range(0, len(text), SECRET_PIECE)
+    )
+    found = respell(value)
+    while alphabets is LETTERS and _hex.fullmatch(found):
+        found = respell(found)
+    return found
+
+
+def iban_surrogate(value: str, key: bytes) -> str:
+    """The country stays; valid numbers stay valid, others stay as far from valid as they are."""
+    plain = value.replace(" ", "")
+    due = lambda account: 98 - int("".join(str(int(c, 36)) for c in f"{account}{plain[:2]}00")) % 97
+    account = respelled(plain[4:], key, f"iban{plain[:2]}", LETTERS)
+    check = (due(account) + int(plain[2:4]) - due(plain[4:]) - 2) % 97 + 2
+    return _put_in(value, f"{plain[:2]}{check:02}{account}")
+
+
+def national_id_surrogate(value: str, key: bytes) -> str:
+    return _put_in(value, respelled("".join(c for c in value if c.isalnum()), key, "national id", LETTERS))
 
 
 SURROGATES: dict[str, Callable[[str, bytes], str]] = {
     "email": email_surrogate, "phone": phone_surrogate, "secret": secret_surrogate,
     "address": address_surrogate, "card": card_surrogate, "name": name_surrogate,
+    "iban": iban_surrogate, "national id": national_id_surrogate,
 }
 
 
 def found_entities(text: str) -> list[tuple[int, int, str]]:
-    """(start, end, kind) of the personal data in a text; where two overlap, the kind listed first."""
+    """(start, end, kind) of the personal data in a text; where two overlap, the one looked for first."""
     spans: list[tuple[int, int, str]] = []
-    for kind, pattern in _patterns.items():
-        if kind == "email" and "@" not in text or kind == "phone" and "+" not in text:
-            continue
-        if kind == "name" and not any(name in text for name in _given):
+    lowered, has_digit = text.lower(), _digit.search(text) is not None
+    for kind, pattern in _patterns:
+        if not (any(word in lowered for word in _hints[pattern]) if pattern in _hints else has_digit):
             continue
         for m in pattern.finditer(text):
-            if not any(m.start() < end and start < m.end() for start, end, _ in spans):
-                spans.append((*m.span(), kind))
+            start, end = m.span(m.lastindex or 0)
+            if kind == "address" and ":" in m[0] and not _is_address(m[0]):
+                continue
+            if not any(start < b and a < end for a, b, _ in spans):
+                spans.append((start, end, kind))
     return sorted(spans)
 
 
+def _is_address(value: str) -> bool:
+    try:
+        return bool(ipaddress.IPv6Address(value))
+    except ValueError:
+        return False
+
+
 def replaced(text: str, key: bytes) -> tuple[str, list[tuple[str, str, str]]]:
     """``text`` with surrogates, and (kind, value, surrogate) for each replacement."""
     parts, found, at = [], [], 0
     for start, end, kind in found_entities(text):
-        surrogate = SURROGATES[kind](text[start:end], key)
+        value = text[start:end]
+        surrogate = SURROGATES[kind](value, key)
         parts += [text[at:start], surrogate]
-        found.append((kind, text[start:end], surrogate))
+        found.append((kind, str(ipaddress.IPv6Address(value)) if kind == "address" and ":" in value else value, surrogate))
         at = end
     return "".join([*parts, text[at:]]), found
 
@@ -186,7 +284,11 @@ def surrogate_collisions(replaced_docs: DataFrame) -> DataFrame:
     Values that differ only in case or in how a number is set are the same value. The result is
     empty unless texts replaced with different keys were put together.
     """
-    same = lambda c, kind: F.when(kind.isin("phone", "card"), F.regexp_replace(c, r"[^0-9+]", "")).otherwise(F.lower(c))
+    same = lambda c, kind: (
+        F.when(kind.isin("phone", "card"), F.regexp_replace(c, r"[^0-9+]", ""))
+        .when(kind.isin("iban", "national id"), F.regexp_replace(c, r"[^0-9A-Z]", ""))
+        .otherwise(F.lower(c))
+    )
     entities = replaced_docs.select(F.explode("entities").alias("e")).select("e.*")
     return (
         entities.select("kind", same(F.col("value"), F.col("kind")).alias("value"), same(F.col("surrogate"), F.col("kind")).alias("surrogate"))
