@@ -53,8 +53,8 @@ NAMES = {
     "gpl-3.0": ("(?:gnu )?general public license(?: version| v)? ?3(?: 0)?", "general"),
     "hpnd": ("historical permission notice and disclaimer", "historical"),
     "isc": ("isc license", "isc"),
-    "lgpl-2.1": ("lesser general public license(?: version| v)? ?2 1", "lesser"),
-    "lgpl-3.0": ("lesser general public license(?: version| v)? ?3(?: 0)?", "lesser"),
+    "lgpl-2.1": ("(?:gnu )?lesser general public license(?: version| v)? ?2 1", "lesser"),
+    "lgpl-3.0": ("(?:gnu )?lesser general public license(?: version| v)? ?3(?: 0)?", "lesser"),
     "libpng": ("libpng license", "libpng"),
     "lppl-1.3": ("latex project public license(?: version)?(?: 1 3c?)?", "latex"),
     "mit": ("(?:mit|expat) license", None),
@@ -83,6 +83,50 @@ NAMES = {
     "zpl-2.1": ("zope public license(?: version)?(?: 2 1)?", "zope"),
 }
 
+# Abbreviations and unversioned names that stand for a licence wherever they occur, and the words one of which each match contains.
+_v = "(?: version)? ?v?"
+ABBREVIATIONS = {
+    "agpl": ("(?:gnu )?agpl", "agpl"),
+    "agpl-3.0": (f"(?:gnu )?agpl{_v} ?3(?: 0)?", "agpl agplv3 agpl3"),
+    "apache-2.0": (f"(?:apache|asl|al){_v} ?2 0|apachev2|apache2", "apache asl al apachev2 apache2"),
+    "cc-by-nc": ("(?:cc by|creative commons attribution) (?:nc|non ?commercial)", "cc creative"),
+    "cc-by-nc-nd": ("(?:cc by|creative commons attribution) (?:nc|non ?commercial) (?:nd|no ?deriv\\w+)", "cc creative"),
+    "cc-by-nc-sa": ("(?:cc by|creative commons attribution) (?:nc|non ?commercial) (?:sa|share ?alike)", "cc creative"),
+    "cc-by-nd": ("(?:cc by|creative commons attribution) (?:nd|no ?deriv\\w+)", "cc creative"),
+    "cc-by-sa": ("(?:cc by|creative commons attribution) (?:sa|share ?alike)", "cc creative"),
+    "cc-by": ("creative commons attribution", "creative"),
+    "cddl-1.0": (f"cddl(?:{_v} ?1 0)?", "cddl cddlv1"),
+    "epl-1.0": (f"epl{_v} ?1 0", "epl eplv1"),
+    "epl-2.0": (f"epl{_v} ?2(?: 0)?", "epl eplv2"),
+    "eupl-1.2": (f"eupl(?:{_v} ?1 2)?", "eupl euplv1"),
+    "fdl-1.3": (f"(?:gfdl|gnu fdl)(?:{_v} ?1 3)?", "gfdl fdl gfdlv1"),
+    "gpl": ("(?:gnu )?gpl|gnu general public license", "gpl general"),
+    "gpl-2.0": (f"(?:gnu )?gpl{_v} ?2(?: 0)?|version 2(?: 0)? of the (?:gnu )?(?:gpl|general public license)", "gpl gplv2 gpl2 general"),
+    "gpl-3.0": (f"(?:gnu )?gpl{_v} ?3(?: 0)?|version 3(?: 0)? of the (?:gnu )?(?:gpl|general public license)", "gpl gplv3 gpl3 general"),
+    "lgpl": ("(?:gnu )?(?:lgpl|(?:lesser|library) general public license)", "lgpl lesser library"),
+    "lgpl-2.0": (f"(?:gnu )?(?:lgpl{_v} ?2(?: 0)?|library general public license{_v} ?2(?: 0)?)", "lgpl lgplv2 lgpl2 library"),
+    "lgpl-2.1": (f"(?:gnu )?lgpl{_v} ?2 1|version 2 1 of the (?:gnu )?(?:lgpl|lesser general public license)", "lgpl lgplv2 lgpl2 lesser"),
+    "lgpl-3.0": (f"(?:gnu )?lgpl{_v} ?3(?: 0)?|version 3(?: 0)? of the (?:gnu )?(?:lgpl|lesser general public license)", "lgpl lgplv3 lgpl3 lesser"),
+    "mpl-1.1": (f"mpl{_v} ?1 1", "mpl mplv1"),
+    "mpl-2.0": (f"mpl{_v} ?2(?: 0)?", "mpl mplv2 mpl2"),
+    "ofl-1.1": (f"(?:sil )?ofl(?:{_v} ?1 1)?", "ofl"),
+    "public-domain": ("(?:released|placed|dedicated) (?:in|into|to) the public domain|public domain dedication", "domain"),
+    "sspl-1.0": (f"sspl(?:{_v} ?1(?: 0)?)?", "sspl ssplv1"),
+}
+
+# Words that stand for a licence only where a licence is stated.
+SHORT_NAMES = {
+    "afl-3.0": "afl(?: 3 0)?", "apache": "apache", "artistic-2.0": "(?:perl )?artistic(?: 2 0)?", "bsd": "bsd", "bsd-2-clause": "bsd 2(?: clause)?",
+    "bsd-3-clause": "bsd 3(?: clause)?", "bsl-1.0": "boost|bsl(?: 1 0)?", "cc-by": "cc by(?: \\d \\d)?", "cc0-1.0": "cc0", "cecill-2.1": "cecill", "epl": "epl|eclipse(?: public)?",
+    "isc": "isc", "mit": "(?:mit|expat|x11|mit x11)", "mpl": "mpl|mozilla(?: public)?", "ms-pl": "ms pl", "ncsa": "(?:uiuc )?ncsa", "php-3.01": "php",
+    "postgresql": "postgresql", "psf-2.0": "psf|python", "ruby": "ruby", "unlicense": "unlicense", "wtfpl": "wtfpl", "zlib": "zlib", "zpl-2.1": "zpl(?: 2 1)?",
+}
+SHORT_STATEMENTS = {
+    "short notice": ("(?:licensed|released|distributed|published|available|provided) under (?:the |an? )?(?:terms of (?:the )?)?{name}", 50, 0.8),
+    "short license": ("{name}(?: style| type)? licensed?", 35, 0.7),
+    "short field": ("license(?: is| type)? {name}", 30, 0.6),
+}
+
 # Ways of stating a licence: pattern around its name, priority, confidence.
 STATEMENTS = {
     "notice": ("(?:licensed|released|distributed|published|available|provided) under (?:the )?(?:terms of (?:the )?)?{name}", 80, 0.95),
@@ -97,6 +141,8 @@ CLAUSES = {
     "isc": ("permission to use copy modify and or distribute this software for any purpose with or without fee", "fee"),
     "bsd-3-clause": ("neither the name of .{1,80}? nor the names of its contributors may be used to endorse", "endorse"),
     "gpl": ("this program is free software you can redistribute it and or modify it", "redistribute"),
+    "gpl-2.0": ("(?<!lesser )(?<!library )(?<!affero )(?:gnu )?general public license as published by the free software foundation either version 2", "foundation"),
+    "gpl-3.0": ("(?<!lesser )(?<!library )(?<!affero )(?:gnu )?general public license as published by the free software foundation either version 3", "foundation"),
     "apache-2.0": ("you may not use this file except in compliance with the license", "compliance"),
     "mpl-2.0": ("this source code form is subject to the terms of the mozilla public license", "mozilla"),
     "unlicense": ("this is free and unencumbered software released into the public domain", "unencumbered"),
@@ -109,26 +155,31 @@ class Rule:
     name: str
     label: str
     pattern: re.Pattern
-    keyword: str | None  # a word each match contains; None: one of the general keywords
+    keywords: frozenset[str]  # each match contains one of them
     priority: int
     confidence: float
 
 
-GENERAL_KEYWORDS = frozenset({"license", "licence", "licensed", "spdx", "cc", "cc0", "creative", "0bsd", "bsd", "freebsd", "released", "distributed"})
+GENERAL_KEYWORDS = frozenset({"license", "licence", "licensed", "spdx", "cc", "cc0", "creative", "0bsd", "bsd", "freebsd", "released", "distributed", "licenced", "published", "available", "provided"})
 
 
 @functools.cache
 def rules() -> tuple[Rule, ...]:
-    """Each licence's identifier tag and statements, and the clauses: some three hundred rules."""
+    """Each licence's identifier tag and statements, and the clauses: some five hundred rules."""
 
     def rule(kind: str, label: str, pattern: str, keyword: str | None, priority: int, confidence: float) -> Rule:
-        return Rule(f"{label}:{kind}", label, re.compile(f"(?<= ){pattern}(?= )"), keyword, priority, confidence)
+        pattern = pattern.replace("license", "licen[cs]e")
+        return Rule(f"{label}:{kind}", label, re.compile(f"(?<= ){pattern}(?= )"), frozenset(keyword.split()) if keyword else GENERAL_KEYWORDS, priority, confidence)
 
     found = []
     for label, (name, keyword) in NAMES.items():
         tag = re.sub(r"[-.]", " ", label)
         found.append(rule("tag", label, f"spdx license identifier {tag}(?: only| or later)?", "spdx", 100, 1.0))
         found += [rule(kind, label, form.format(name=name), keyword, *rank) for kind, (form, *rank) in STATEMENTS.items()]
+    for label, (name, words) in ABBREVIATIONS.items():
+        found += [rule(f"short {kind}", label, form.format(name=f"(?:{name})"), words, *rank) for kind, (form, *rank) in STATEMENTS.items()]
+    for label, name in SHORT_NAMES.items():
+        found += [rule(kind, label, form.format(name=f"(?:{name})"), None, *rank) for kind, (form, *rank) in SHORT_STATEMENTS.items()]
     found += [rule("clause", label, clause, keyword, 90, 0.9) for label, (clause, keyword) in CLAUSES.items()]
     return tuple(found)
 
@@ -136,7 +187,7 @@ def rules() -> tuple[Rule, ...]:
 @functools.cache
 def keywords() -> frozenset[bytes]:
     """Without one of these words, no rule and no base phrase can match."""
-    return frozenset(w.encode() for w in GENERAL_KEYWORDS | {r.keyword for r in rules() if r.keyword})
+    return frozenset(w.encode() for w in GENERAL_KEYWORDS | frozenset().union(*(r.keywords for r in rules())))
 
 
 # Every ASCII byte that is no digit or letter separates words; A-Z are folded.
@@ -159,11 +210,10 @@ def base_detections(words: list[str]) -> list[tuple]:
 def rule_detections(words: list[str]) -> list[tuple]:
     """(label, rule, first word, word after the last, confidence) of what the rules find."""
     present = set(words)
-    general = not GENERAL_KEYWORDS.isdisjoint(present)
     joined = f" {' '.join(words)} "
     found = []
     for r in rules():
-        if r.keyword in present if r.keyword else general:
+        if not r.keywords.isdisjoint(present):
             for m in r.pattern.finditer(joined):
                 first = joined.count(" ", 0, m.start()) - 1
                 found.append((r.priority, first, first + m[0].count(" ") + 1, r))
