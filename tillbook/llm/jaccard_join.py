@@ -2,7 +2,7 @@
 
 All n-grams are put in one order, the rarest first. Two sets can only be similar enough if they
 share an n-gram near the start of both, so sets meet in groups around such n-grams. Within a
-group the order is cut into fragments; each fragment gives the partial overlaps of all pairs at
+group the n-grams are cut into fragments; each fragment gives the partial overlaps of all pairs at
 once, and their sum decides which sets are linked. Only links that hold a group's components
 together leave the task, never all of its pairs.
 """
