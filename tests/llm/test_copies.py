@@ -91,6 +91,18 @@ def test_repeated_passages_equal_brute_force(spark, cells):
         assert (found[i]["n_words"], found[i]["n_removed"], found[i]["kept_text"]) == (len(words), sum(gone), kept)
 
 
+def test_passages_in_rows_without_id_stay_where_they_stand_first(spark):
+    passage, other = " ".join(made_up_words(80, 30)), " ".join(made_up_words(81, 30))
+    unique = " ".join(made_up_words(82, 3_000))
+    rows = [(None, f"a {passage}"), (5, f"b {passage}"), (None, f"{other} c {other}"), (None, unique), (None, f"d e {other}"), (6, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = repeated_passages.remove_repeated_passages(docs, most_cells=1 << 13).collect()
+    kept = [r["kept_text"] for r in found]
+    assert {f"a {passage}", "b", unique, ""} <= set(kept) and len(kept) == 6
+    assert sum(text.count(other) for text in kept) == 1
+    assert all(r["doc_id"] == 5 for r in found if r["kept_text"] == "b")
+
+
 def test_empty_tables_give_empty_results(spark):
     none = odd_documents(spark).limit(0)
     assert exact_dedup.deduplicate(none, exact_dedup.DigestIndex(spark, shared_folder(spark, "test-index"), buckets=4)).isEmpty()

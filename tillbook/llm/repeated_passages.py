@@ -112,12 +112,14 @@ def remove_repeated_passages(
     further up in the same row. Words stand between ASCII white space and are compared
     unchanged; kept words are joined by one space. Null and empty texts have no words. Ids order
     the corpus and should be unique: rows repeating an id count as copies of one document, of
-    which none is earlier, and a null id comes first. Other columns are ignored.
+    which none is earlier. Null ids come first, each text among them as a document of its own, in
+    the order of a hash. Other columns are ignored.
 
     The sketch grows with the texts up to ``most_cells`` in each row, which bounds what is sent
     to the executors. Beyond that it passes on more windows; the result stays the same.
     """
-    size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    size, without_id = docs.agg(F.sum(F.octet_length(text_col)), F.count_if(F.col(id_col).isNull())).first()
+    size = size or 0
     cells = int(min(most_cells, max(1 << 13, 1 << (size // 8).bit_length())))
     shared = docs.sparkSession.sparkContext.broadcast(repeated_cells(docs, window, cells, text_col))
 
@@ -131,18 +133,21 @@ def remove_repeated_passages(
                     found.append((hashes.view(np.int64), check, np.full(len(first), row), starts[first].astype(np.int32)))
             if found:
                 hashes, check, rows, starts = map(np.concatenate, zip(*found, strict=True))
-                yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(check), batch.column(0).take(pa.array(rows)), pa.array(starts)], names=["hash", "check", "id", "start"])
+                yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(check), batch.column(0).take(pa.array(rows)), pa.array(starts)], names=["hash", "check", "key", "start"])
 
     id_type = docs.schema[id_col].dataType
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    found = T.StructType().add("hash", "long").add("check", "integer").add("id", id_type).add("start", "integer")
+    # The key orders the corpus and is never null: the id, with a hash of the text where ids are missing.
+    own = F.when(F.col(id_col).isNull(), F.xxhash64(text_col)).otherwise(0)
+    key = F.struct(F.col(id_col).alias("id"), own.alias("own")) if without_id else F.col(id_col)
+    texts = docs.select(key.alias("key"), F.col(text_col).alias("text"), F.col(id_col).alias("id"))
+    found = T.StructType().add("hash", "long").add("check", "integer").add("key", texts.schema["key"].dataType).add("start", "integer")
     firsts = (
         texts.mapInArrow(windows, found)
         .groupBy("hash", "check")
-        .agg(F.min("id").alias("id"), F.min_by("start", "id").alias("start"))
-        .select("id", "start")
-        .repartition("id")
-        .groupBy("id")
+        .agg(F.min("key").alias("key"), F.min_by("start", "key").alias("start"))
+        .select("key", "start")
+        .repartition("key")
+        .groupBy("key")
         .agg(F.collect_list("start").alias("firsts"))
     )
 
@@ -164,4 +169,4 @@ def remove_repeated_passages(
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(kept, pa.string())], names=result.names)
 
     result = T.StructType().add(id_col, id_type).add("n_words", "long").add("n_removed", "long").add("kept_text", "string")
-    return texts.join(firsts, "id", "left").select("id", "text", "firsts").mapInArrow(cut, result)
+    return texts.join(firsts, "key", "left").select("id", "text", "firsts").mapInArrow(cut, result)
