@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.llm import bpe, exact_dedup, jaccard_join, licenses, mixing, order_minhash, quality, repeated_passages, surrogates, toxicity
+from tillbook.llm import bpe, exact_dedup, jaccard_join, lexical_search, licenses, mixing, order_minhash, partial_matching, quality, repeated_passages, surrogates, toxicity
 from tillbook.llm.storage import send_code, shared_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -122,3 +122,15 @@ def without_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents that share 85% of their four-word n-grams, through any chain of links."""
     return jaccard_join.near_duplicate_groups(documents(spark, base_dir), length=4, percent=85)
+
+
+def byte_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log-probability of each document under a byte model and a word model of nine tenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    scores = partial_matching.score_texts(documents(spark, base_dir), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def documents_for_questions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten documents that best match the words of each text in ``benchmark.parquet``."""
+    return lexical_search.rank_documents(documents(spark, base_dir), spark.read.parquet(f"{base_dir}/benchmark.parquet"))
