@@ -5,8 +5,8 @@ text, followed each context. A byte not seen after the longest context escapes t
 one. The escape is as likely as the number of different bytes seen there, and bytes that the longer
 context has seen are excluded below. So the probabilities of all possible texts sum to one.
 
-The trie is a distributed table and is never gathered in one place. Texts are dealt to chunks; each
-chunk asks for the contexts and words that it holds, once each, and scores its texts by the answer.
+The trie is a distributed table and is never gathered in one place. Each chunk of neighbouring texts
+asks for the contexts and words that it holds, once each, and scores its texts by the answer.
 A plain word model is scored beside it.
 """
 
@@ -25,7 +25,7 @@ from tillbook.llm.storage import written
 from tillbook.llm.words import hashed_texts
 
 ORDER = 4  # bytes of the longest context
-CHUNK_BYTES = 1 << 23
+CHUNK_BYTES = 1 << 25
 BYTES_AT_ONCE = 1 << 22
 START, END = 0xFE, 0xFF  # bytes that UTF-8 never uses
 SYMBOLS = 255  # every byte but START
@@ -91,30 +91,36 @@ def _counted(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return keys[starts], np.add.reduceat(counts, starts) if len(starts) else counts
 
 
-def _keys_of_chunk(chunk: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every key of a chunk of texts once, with how often it occurs in texts to learn from."""
-    keys, counts = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
-
-    def add(found: np.ndarray, learn: np.ndarray) -> None:
-        nonlocal keys, counts
-        marked, n = np.unique((found << 1) | learn, return_counts=True)  # the last bit tells what to learn from
-        keys, counts = _counted(np.concatenate([keys, marked >> 1]), np.concatenate([counts, n * (marked & 1)]))
-
+def _keys_of_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The keys in each chunk of texts, with how often each occurs in texts to learn from. A key comes
+    once for each run of rows of the same chunk."""
+    now, keys, counts = None, np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+    told = lambda: pa.record_batch({"chunk": np.full(len(keys), now), "key": keys, "learned": counts})
     for batch in batches:
-        learn = np.asarray(batch.column("learn"), dtype=np.int64)
-        for found, rows in chain(_coded(batch.column("text")), _worded(batch.column("text"))):
-            add(found, learn[rows])
-    yield pa.record_batch({"chunk": pa.array(np.full(len(keys), chunk[0].as_py()), pa.int32()), "key": keys, "learned": counts})
+        chunks = np.asarray(batch.column("chunk"))
+        cuts = [0, *(np.flatnonzero(np.diff(chunks)) + 1).tolist(), len(chunks)]
+        for first, last in zip(cuts, cuts[1:]):
+            if first == last:
+                continue
+            if chunks[first] != now:
+                if now is not None:
+                    yield told()
+                now, keys, counts = chunks[first], keys[:0], counts[:0]
+            part = batch.slice(first, last - first)
+            learn = np.asarray(part.column("learn"), dtype=np.int64)
+            for found, rows in chain(_coded(part.column("text")), _worded(part.column("text"))):
+                marked, n = np.unique((found << 1) | learn[rows], return_counts=True)  # the last bit tells what to learn from
+                keys, counts = _counted(np.concatenate([keys, marked >> 1]), np.concatenate([counts, n * (marked & 1)]))
+    if now is not None:
+        yield told()
 
 
 def _shorter(node: Column) -> Column:
     """A trie node without its oldest byte. A node is the bytes from the oldest on, behind a leading 1."""
-    out = F.lit(None).cast("long")
-    for size in range(ORDER + 1, 0, -1):
+    out = F
+    for size in range(1, ORDER + 2):
         cut = 1 << 8 * (size - 1)
-        out = F.when(node >= F.lit(1 << 8 * size), node.bitwiseAND(F.lit(cut - 1)).bitwiseOR(F.lit(cut))).otherwise(out) if size == ORDER + 1 else F.when(
-            (node >= F.lit(1 << 8 * size)) & (node < F.lit(1 << 8 * (size + 1))), node.bitwiseAND(F.lit(cut - 1)).bitwiseOR(F.lit(cut))
-        ).otherwise(out)
+        out = out.when(node < F.lit(1 << 8 * (size + 1)), node.bitwiseAND(F.lit(cut - 1)).bitwiseOR(F.lit(cut)))
     return out
 
 
@@ -236,10 +242,13 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
         ),
         "texts",
     )
-    size = texts.agg(F.sum(F.octet_length("text") + F.lit(ORDER))).first()[0] or 0
-    chunks = math.ceil(size / CHUNK_BYTES) or 1
-    texts = texts.withColumn("chunk", F.pmod(F.xxhash64("row"), F.lit(chunks)).cast("int")).drop("row")
-    asked = written(texts.groupBy("chunk").applyInArrow(_keys_of_chunk, "chunk int, key bigint, learned bigint"), "asked")
+    rows, size = texts.agg(F.count("*"), F.sum(F.octet_length("text") + F.lit(ORDER))).first()
+    # Neighbouring rows make a chunk: a row's number holds its partition, and from there its place.
+    in_chunk = max(1, rows * CHUNK_BYTES // (size or 1))
+    place = F.col("row").bitwiseAND(F.lit((1 << 33) - 1))
+    chunk = F.shiftright("row", 33) * F.lit(1 << 33) + F.floor(place / F.lit(in_chunk))
+    texts = texts.withColumn("chunk", chunk).drop("row")
+    asked = written(texts.mapInArrow(_keys_of_chunks, "chunk bigint, key bigint, learned bigint"), "asked")
     keys = written(asked.groupBy("key").agg(F.sum("learned").alias("learned")), "keys")
     words, codes = keys.filter(F.col("key") >= WORD), keys.filter(F.col("key") < WORD)
     n, v = words.agg(F.coalesce(F.sum("learned"), F.lit(0)), F.count_if(F.col("learned") > 0)).first()
