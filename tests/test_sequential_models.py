@@ -175,7 +175,7 @@ def test_sequential_ids_are_consecutive_in_order(spark):
     rng = random.Random(5)
     keys = rng.sample(range(10**9), 500)
     df = spark.createDataFrame([(k,) for k in keys], "k bigint").repartition(7)
-    got = sorted((r.k, r.i) for r in assign_sequential_ids(df, "k", "i", 100, max_buckets=16).collect())
+    got = sorted((r.k, r.i) for r in assign_sequential_ids(df, "k", "i", 100, max_ranges=16).collect())
     assert [i for _, i in got] == list(range(101, 601))
 
 

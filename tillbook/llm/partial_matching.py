@@ -21,12 +21,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.storage import written
+from tillbook.llm.storage import shared_folder, written
 from tillbook.llm.words import hashed_texts
 
 ORDER = 4  # bytes of the longest context
-CHUNK_BYTES = 1 << 25
-BYTES_AT_ONCE = 1 << 22
+CHUNK_BYTES = 1 << 24
+BYTES_AT_ONCE = 1 << 21
 START, END = 0xFE, 0xFF  # bytes that UTF-8 never uses
 SYMBOLS = 255  # every byte but START
 WORD = 1 << 61  # marks keys of words; contexts with their byte stay below 2**40
@@ -235,13 +235,13 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     An empty table gives an empty result, and other columns are ignored.
     """
     id_type = docs.schema[id_col].dataType.simpleString()
-    texts = written(
-        docs.select(
-            F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
-            F.coalesce(learn, F.lit(False)).alias("learn"), F.monotonically_increasing_id().alias("row"),
-        ),
-        "texts",
+    numbered = docs.select(
+        F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
+        F.coalesce(learn, F.lit(False)).alias("learn"), F.monotonically_increasing_id().alias("row"),
     )
+    copy = shared_folder(docs.sparkSession, "texts")
+    numbered.write.option("compression", "zstd").parquet(copy)
+    texts = docs.sparkSession.read.schema(numbered.schema).parquet(copy)
     rows, size = texts.agg(F.count("*"), F.sum(F.octet_length("text") + F.lit(ORDER))).first()
     # Neighbouring rows make a chunk: a row's number holds its partition, and from there its place.
     in_chunk = max(1, rows * CHUNK_BYTES // (size or 1))

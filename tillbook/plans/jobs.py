@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tillbook.operators.snapshots import committed_versions, exists, new_version, publish, write_marker
-from tillbook.plans import catalog, inventory, layouts, maintenance, ordering, quality, sales, sketches
+from tillbook.plans import catalog, inventory, layouts, ledger, maintenance, ordering, quality, sales, sketches
 from tillbook.session import job_folder
+from tillbook.sources.current import CurrentTables
 from tillbook.sources.schemas import ORDER_ITEMS, STORE_ORDERS, TOTAL
 from tillbook.sources.tables import RetailTables, read_table
 from tillbook.streaming import catalog as stream_catalog
@@ -30,8 +31,13 @@ from tillbook.streaming.feeds import read_feed, table_feed_path
 STANDARD_DAY = dt.date(2025, 12, 31)
 
 
+# Set to "true" to have reports read the tables with all committed changes to the shop.
+CURRENT_CONF = "tillbook.read.current"
+
+
 def _tables(spark: SparkSession, base_dir: str) -> RetailTables:
-    return RetailTables(spark, base_dir)
+    current = spark.conf.get(CURRENT_CONF, "false") == "true"
+    return CurrentTables(spark, base_dir) if current else RetailTables(spark, base_dir)
 
 
 def _publish(spark: SparkSession, job: str, base_dir: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -228,6 +234,24 @@ def restock_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def stock_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Applies the requests that no earlier run has applied to the shop's current stocks, and returns
+    every movement so far. Stocks, orders and lines are published together, as the shop's current
+    tables: the next run starts from them and gives no order id twice."""
+    t = CurrentTables(spark, base_dir)
+    restocks, orders = t.restock_requests, t.order_requests
+    if t.versions:
+        applied = spark.read.parquet(*t.published("ledger"))
+        left = lambda requests, kind: requests.join(
+            applied.filter(F.col("movement") == kind).select("request_id"), "request_id", "left_anti"
+        ).select(*requests.columns)
+        restocks, orders = left(restocks, ledger.RESTOCK), left(orders, ledger.ORDER)
+    result = ledger.apply_requests(restocks, orders, t.customers, t.products, t.stocks, t.store_orders, t.order_items)
+    if not t.versions or not result["ledger"].isEmpty():
+        publish(spark, t.folder, result)
+    return spark.read.parquet(*CurrentTables(spark, base_dir).published("ledger"))
+
+
 # Order placement.
 
 
@@ -238,10 +262,25 @@ def _placement_outputs(result: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 def place_orders(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Places every valid request dated 2025-12-31; publishes orders, lines and stocks together."""
+    """Places every valid request dated 2025-12-31; publishes orders, lines and stocks together.
+
+    A later run answers only requests that have no outcome yet. It starts from the stocks of the last
+    run and numbers its orders after those placed before. Returns every outcome.
+    """
+    folder = job_folder(spark, "place_orders", base_dir)
     t = _tables(spark, base_dir)
-    result = ordering.place_orders(t.order_requests, t.customers, t.products, t.store_orders, t.stocks, STANDARD_DAY)
-    return _publish(spark, "place_orders", base_dir, _placement_outputs(result))["outcomes"]
+    requests, orders, stocks = t.order_requests, t.store_orders, t.stocks
+    earlier = [f"{folder}/{v}" for v in committed_versions(spark, folder)]
+    if earlier:
+        outcomes = spark.read.parquet(*[f"{v}/outcomes" for v in earlier])
+        requests = requests.join(outcomes.select("request_id"), "request_id", "left_anti").select(*requests.columns)
+        if requests.isEmpty():
+            return outcomes
+        orders = orders.unionByName(spark.read.parquet(*[f"{v}/new_orders" for v in earlier]))
+        stocks = spark.read.parquet(f"{earlier[-1]}/stocks")
+    result = ordering.place_orders(requests, t.customers, t.products, orders, stocks, STANDARD_DAY)
+    publish(spark, folder, _placement_outputs(result))
+    return spark.read.parquet(*[f"{folder}/{v}/outcomes" for v in committed_versions(spark, folder)])
 
 
 def place_orders_all_or_nothing(spark: SparkSession, base_dir: str) -> DataFrame:
