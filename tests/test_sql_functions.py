@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillbook.functions import rules
-from tillbook.functions.sql import register_sql_functions
+from tillbook.functions.sql import register_sql_functions, register_yearly_summary
 from tillbook.plans import catalog
+from tillbook.plans.sales import customer_yearly_summary
 from tillbook.sources.tables import RetailTables
 
 
@@ -35,3 +36,11 @@ def test_strict_category_delete_raises(spark, odd_dir):
     t = RetailTables(spark, odd_dir)
     with pytest.raises(catalog.CategoryDeleteRefused):
         catalog.guarded_category_delete(t.category_deletes, t.categories, t.products, strict=True)
+
+
+def test_yearly_summary_of_one_customer_in_sql(spark, odd_dir):
+    t = RetailTables(spark, odd_dir)
+    register_yearly_summary(spark, t.store_orders, t.order_items)
+    found = spark.sql("SELECT * FROM customer_yearly_summary(1)")
+    expected = customer_yearly_summary(t.store_orders, t.order_items).filter("customer_id = 1").drop("customer_id")
+    assert sorted(found.collect()) == sorted(expected.collect()) and found.count()

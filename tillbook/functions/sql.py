@@ -8,12 +8,17 @@ row) and a table function over a products view:
 * ``price_category(list_price)``;
 * ``products_in_price_range(min_price, max_price)``, over the view named ``products``.
 
+``register_yearly_summary(spark, store_orders, order_items)`` adds the table function
+``customer_yearly_summary(customer_id)``.
+
 They state the same rules as ``tillbook.functions.rules``; the tests check that both agree.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from tillbook.plans.sales import customer_yearly_summary
 
 FUNCTIONS = [
     """CREATE OR REPLACE TEMPORARY FUNCTION shipping_cost(order_total DECIMAL(18,2))
@@ -48,3 +53,15 @@ def register_sql_functions(spark: SparkSession, *, with_table_function: bool = T
         spark.sql(statement)
     if with_table_function:
         spark.sql(PRICE_RANGE_TABLE_FUNCTION)
+
+
+YEARLY_SUMMARY_TABLE_FUNCTION = """CREATE OR REPLACE TEMPORARY FUNCTION customer_yearly_summary(customer BIGINT)
+    RETURNS TABLE (year INT, total_orders BIGINT, total_spent DECIMAL(18,2), avg_order_value DECIMAL(18,2))
+    RETURN SELECT year, total_orders, total_spent, avg_order_value FROM customer_yearly_summaries
+           WHERE customer_id = customer"""
+
+
+def register_yearly_summary(spark: SparkSession, store_orders: DataFrame, order_items: DataFrame) -> None:
+    """Offer the yearly summary of one customer as a table function over the given orders and lines."""
+    customer_yearly_summary(store_orders, order_items).createOrReplaceTempView("customer_yearly_summaries")
+    spark.sql(YEARLY_SUMMARY_TABLE_FUNCTION)

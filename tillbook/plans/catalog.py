@@ -307,10 +307,12 @@ def guarded_category_delete(
     }
 
 
-def ordered_price_updates(price_updates: DataFrame, products: DataFrame) -> DataFrame:
+def ordered_price_updates(price_updates: DataFrame, products: DataFrame, *, mark: str | None = None) -> DataFrame:
     """Distinct price updates with the price each replaced, in (updated_at, update_id) order
     per product: the previous update's price, or the catalog price for the first update.
 
+    With ``mark``, a boolean column, only marked updates and the ones right after them are returned.
+
     Uses a keyed scan chunked by day, so a product updated very often is not one task.
     """
     updates = price_updates.dropDuplicates(["update_id"])
@@ -319,8 +321,10 @@ def ordered_price_updates(price_updates: DataFrame, products: DataFrame) -> Data
         ["product_id"],
         ["updated_at", "update_id"],
         F.to_date("updated_at"),
-        lasts={"_prev": F.struct(F.col("list_price").alias("price"))},
+        lasts={"_prev": F.struct(F.col("list_price").alias("price"), (F.col(mark) if mark else F.lit(True)).alias("marked"))},
     )
+    if mark:
+        scanned = scanned.filter(F.col(mark) | F.coalesce("_prev.marked", F.lit(False)))
     catalog = products.select("product_id", F.col("list_price").alias("_catalog_price"))
     old = F.when(F.col("_prev").isNotNull(), F.col("_prev.price")).otherwise(F.col("_catalog_price"))
     return scanned.join(catalog, "product_id", "left").select(
@@ -333,13 +337,13 @@ def ordered_price_updates(price_updates: DataFrame, products: DataFrame) -> Data
     )
 
 
-def price_history(price_updates: DataFrame, products: DataFrame, *, changed_only: bool = False) -> DataFrame:
+def price_history(price_updates: DataFrame, products: DataFrame, *, changed_only: bool = False, mark: str | None = None) -> DataFrame:
     """Price history log rows; history_id is the update's id, stable across replays.
 
     Every assignment is logged, also one that keeps the price; ``changed_only=True`` keeps
-    only those that change it (NULL equals NULL).
+    only those that change it (NULL equals NULL). ``mark`` is as in :func:`ordered_price_updates`.
     """
-    ordered = ordered_price_updates(price_updates, products)
+    ordered = ordered_price_updates(price_updates, products, mark=mark)
     if changed_only:
         ordered = ordered.filter(~F.col("old_price").eqNullSafe(F.col("new_price")))
     return ordered.select(

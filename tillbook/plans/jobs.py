@@ -4,7 +4,7 @@ These are the entry points a scheduler calls. Each reads the tables it needs fro
 ``base_dir``, runs the DataFrame plan, and returns the result. Maintenance jobs also publish
 their new snapshots under the session's storage folder (see ``tillbook.session``) and return
 their outcome read back from what was written, so the caller's action never recomputes the
-plan. Parameters are the shop's standard values; the plan functions take others.
+plan. Parameters default to the shop's standard values.
 """
 
 from __future__ import annotations
@@ -77,30 +77,37 @@ def customer_yearly_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return sales.customer_yearly_summary(t.store_orders, t.order_items)
 
 
-def order_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All dates, oldest first."""
+def declining_customers(spark: SparkSession, base_dir: str, year: int = 2025) -> DataFrame:
+    """Customers who spent less in ``year`` than the year before, to win them back."""
     t = _tables(spark, base_dir)
-    return sales.order_history(t.store_orders, t.order_items)
+    return sales.declining_customers(t.store_orders, t.order_items, year)
 
 
-def order_history_desc(spark: SparkSession, base_dir: str) -> DataFrame:
-    """First half of 2025, newest first."""
+def order_history(spark: SparkSession, base_dir: str, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+    """Oldest first, over all dates unless bounded."""
     t = _tables(spark, base_dir)
-    return sales.order_history(
-        t.store_orders, t.order_items, dt.date(2025, 1, 1), dt.date(2025, 6, 30), newest_first=True
-    )
+    return sales.order_history(t.store_orders, t.order_items, start, end)
 
 
-def staff_bonus_period(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Fourth quarter of 2025."""
+def order_history_desc(
+    spark: SparkSession, base_dir: str, start: dt.date = dt.date(2025, 1, 1), end: dt.date = dt.date(2025, 6, 30)
+) -> DataFrame:
+    """Newest first."""
     t = _tables(spark, base_dir)
-    return sales.staff_bonus_period(t.store_orders, t.order_items, dt.date(2025, 10, 1), dt.date(2025, 12, 31))
+    return sales.order_history(t.store_orders, t.order_items, start, end, newest_first=True)
 
 
-def staff_bonus_quarter(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Quarter of 2025-11-15."""
+def staff_bonus_period(
+    spark: SparkSession, base_dir: str, start: dt.date = dt.date(2025, 10, 1), end: dt.date = dt.date(2025, 12, 31)
+) -> DataFrame:
     t = _tables(spark, base_dir)
-    return sales.staff_bonus_quarter(t.staff, t.store_orders, t.order_items, dt.date(2025, 11, 15))
+    return sales.staff_bonus_period(t.store_orders, t.order_items, start, end)
+
+
+def staff_bonus_quarter(spark: SparkSession, base_dir: str, as_of: dt.date = dt.date(2025, 11, 15)) -> DataFrame:
+    """For the quarter that ``as_of`` lies in."""
+    t = _tables(spark, base_dir)
+    return sales.staff_bonus_quarter(t.staff, t.store_orders, t.order_items, as_of)
 
 
 def bonus_rule_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -138,9 +145,9 @@ def top_products_by_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     return sales.top_products_by_revenue(t.order_items, t.store_orders)
 
 
-def top_staff_per_store(spark: SparkSession, base_dir: str) -> DataFrame:
+def top_staff_per_store(spark: SparkSession, base_dir: str, year: int = 2025) -> DataFrame:
     t = _tables(spark, base_dir)
-    return sales.top_staff_per_store(t.store_orders, t.order_items, 2025)
+    return sales.top_staff_per_store(t.store_orders, t.order_items, year)
 
 
 def assign_loyalty_tier(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -301,23 +308,25 @@ def place_orders_stocks(spark: SparkSession, base_dir: str) -> DataFrame:
 # Catalog.
 
 
-def products_above_price(spark: SparkSession, base_dir: str) -> DataFrame:
-    return catalog.products_above_price(_tables(spark, base_dir).products, "1500.00")
+def products_above_price(spark: SparkSession, base_dir: str, threshold: str = "1500.00") -> DataFrame:
+    return catalog.products_above_price(_tables(spark, base_dir).products, threshold)
 
 
 def price_category(spark: SparkSession, base_dir: str) -> DataFrame:
     return catalog.price_category(_tables(spark, base_dir).products)
 
 
-def products_in_price_range(spark: SparkSession, base_dir: str) -> DataFrame:
-    return catalog.products_in_price_range(_tables(spark, base_dir).products, "300.00", "800.00")
+def products_in_price_range(spark: SparkSession, base_dir: str, min_price: str = "300.00", max_price: str = "800.00") -> DataFrame:
+    return catalog.products_in_price_range(_tables(spark, base_dir).products, min_price, max_price)
 
 
-def product_search(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Products whose name contains 'trail', priced 100 to 2000, by name."""
-    return catalog.product_search(
-        _tables(spark, base_dir).products, name="trail", min_price="100.00", max_price="2000.00"
-    )
+def product_search(
+    spark: SparkSession, base_dir: str, name: str | None = "trail", category_id: int | None = None,
+    min_price: str | None = "100.00", max_price: str | None = "2000.00", sort_by: str = "product_name", direction: str = "asc",
+) -> DataFrame:
+    """Products that match every filter given (None: not filtered), sorted by one column."""
+    products = _tables(spark, base_dir).products
+    return catalog.product_search(products, name, category_id, min_price, max_price, [(sort_by, direction)])
 
 
 def product_sales_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -524,7 +533,7 @@ def price_history(spark: SparkSession, base_dir: str) -> DataFrame:
     folder = _stream_folder(spark, "price_history", base_dir)
     feed = read_feed(spark, table_feed_path(base_dir, "price_updates"), "price_updates")
     return logs.run_price_history(
-        feed, _tables(spark, base_dir).products, f"{folder}/state", f"{folder}/history", f"{folder}/checkpoint"
+        feed, _tables(spark, base_dir).products, f"{folder}/history", f"{folder}/checkpoint"
     )
 
 

@@ -145,6 +145,20 @@ def customer_yearly_summary(store_orders: DataFrame, order_items: DataFrame) ->
     )
 
 
+def declining_customers(store_orders: DataFrame, order_items: DataFrame, year: int) -> DataFrame:
+    """Customers who spent less in ``year`` than the year before, also those who stopped buying."""
+    two_years = F.col("order_date").between(dt.date(year - 1, 1, 1), dt.date(year, 12, 31))
+    recent = store_orders.filter(two_years & F.col("customer_id").isNotNull())
+    spent = lambda y: as_total(F.coalesce(F.sum(F.when(F.year("order_date") == y, F.col("order_value"))), F.lit(0)))
+    return (
+        orders_with_lines(recent, order_items, "customer_id", "order_date")
+        .groupBy("customer_id")
+        .agg(spent(year - 1).alias("previous_spent"), spent(year).alias("current_spent"))
+        .filter("current_spent < previous_spent")
+        .withColumn("decline", as_total(F.col("previous_spent") - F.col("current_spent")))
+    )
+
+
 def order_history(
     store_orders: DataFrame,
     order_items: DataFrame,

@@ -8,15 +8,18 @@ distinct across batches and runs sharing the log, and the same when a batch is r
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tillbook.functions import messages
 from tillbook.operators.ids import assign_sequential_ids
 from tillbook.plans.catalog import price_history
 from tillbook.sources.schemas import CUSTOMER_LOG, ORDER_AUDIT, PRICE_HISTORY
-from tillbook.streaming.feeds import read_batches, read_latest_partitions, read_partitions, run_until_caught_up, write_batch, written_batches
+from tillbook.streaming.feeds import read_batches, read_partitions, run_until_caught_up, write_batch, written_batches
 
 
 def _now() -> dt.datetime:
@@ -68,51 +71,77 @@ def audit_rows(new_orders: DataFrame, last_id: int, audited_at: dt.datetime) ->
     )
 
 
+# The ranges of ids by which a batch looks up what is already logged.
+LOOKUP_RANGES = 32
+
+
+def not_logged_before(batch: DataFrame, log: DataFrame, id_col: str) -> DataFrame:
+    """Rows of ``batch``, one per id, whose id the log lacks.
+
+    Only the parts of the log with ids near those of the batch are read: a few ranges cover the batch,
+    and log files outside them are skipped by their recorded smallest and largest id.
+    """
+    rows = batch.dropDuplicates([id_col])
+    low, high = rows.agg(F.min(id_col), F.max(id_col)).first()
+    if low is None:
+        return rows
+    width = (high - low) // LOOKUP_RANGES + 1
+    ranges = rows.groupBy(F.expr(f"({id_col} - {low}) div {width}")).agg(F.min(id_col), F.max(id_col)).collect()
+    near = reduce(or_, [F.col(id_col).between(first, last) for _, first, last in ranges])
+    return rows.join(log.filter(near).select(id_col), id_col, "left_anti").select(*batch.columns)
+
+
 def run_order_audit(orders_feed: DataFrame, log_folder: str, checkpoint: str) -> DataFrame:
-    """Audit every new order once, even when a redelivered copy arrives in a later batch.
+    """Audit every new order once, even when a redelivered copy arrives much later.
 
-    Redelivered order ids are dropped by the stream's own de-duplication state, which is kept
-    in the checkpoint and survives restarts.
+    The audit log itself tells which orders are known, so the stream keeps no state of its own.
     """
-    distinct_feed = orders_feed.dropDuplicates(["order_id"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        last_id = last_id_before(batch.sparkSession, log_folder, "audit_id", batch_id)
-        write_batch(audit_rows(batch, last_id, _now()), log_folder, batch_id)
+        spark = batch.sparkSession
+        new = not_logged_before(batch, read_batches(spark, log_folder, ORDER_AUDIT, before=batch_id), "order_id")
+        last_id = last_id_before(spark, log_folder, "audit_id", batch_id)
+        write_batch(audit_rows(new, last_id, _now()), log_folder, batch_id)
 
-    run_until_caught_up(distinct_feed, process, checkpoint)
+    run_until_caught_up(orders_feed, process, checkpoint)
     return read_batches(orders_feed.sparkSession, log_folder, ORDER_AUDIT)
 
 
-# Price history is grouped by product into this many buckets; a micro-batch writes a new
-# version of only the buckets of the products it touched.
+# Price history is kept by product in this many buckets; a micro-batch reads only those it touches.
 PRICE_BUCKETS = 64
+_REVISED = StructType([*PRICE_HISTORY.fields, StructField("revision", LongType())])
+
 
+def _latest_revisions(rows: DataFrame) -> DataFrame:
+    """Each history row as it was written last."""
+    newest = F.max_by(F.struct(*[f.name for f in PRICE_HISTORY.fields]), "revision").alias("row")
+    return rows.groupBy("history_id").agg(newest).select("row.*")
 
-def run_price_history(
-    updates_feed: DataFrame, products: DataFrame, state_folder: str, history_folder: str, checkpoint: str
-) -> DataFrame:
+
+def run_price_history(updates_feed: DataFrame, products: DataFrame, history_folder: str, checkpoint: str) -> DataFrame:
     """Log every price assignment with its old and new price, correct even for late rows.
 
-    Every distinct update is kept in a state table, partitioned by product bucket. A batch
-    reads the earlier updates of only the buckets it touched, recomputes the history of those
-    products from all their updates seen so far, so a late update also corrects the old
-    price of the update after it, and writes a new version of those products' buckets; the
-    history is the latest version of every bucket. history_id is the update's id.
+    A batch adds a row for each new update. An update that comes late also changes the old price of
+    the one after it; that row is written again, and the latest revision counts. Nothing else is
+    rewritten. Repeats of an update already logged are ignored. history_id is the update's id.
     """
     spark = updates_feed.sparkSession
-    distinct_feed = updates_feed.dropDuplicates(["update_id"])
-    seen_folder = f"{state_folder}/updates"
     bucket = F.pmod(F.col("product_id"), F.lit(PRICE_BUCKETS)).cast("int")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.withColumn("bucket", bucket), seen_folder, batch_id, partition_by=["bucket"])
         touched = [r[0] for r in batch.select(bucket.alias("b")).distinct().collect()]
         if not touched:
             return
-        seen = read_partitions(spark, seen_folder, "bucket", touched, updates_feed.schema, before=batch_id + 1)
-        history = price_history(seen, products).withColumn("bucket", bucket)
-        write_batch(history, history_folder, batch_id, partition_by=["bucket"])
-
-    run_until_caught_up(distinct_feed, process, checkpoint)
-    return read_latest_partitions(spark, history_folder, "bucket", PRICE_HISTORY)
+        logged = read_partitions(spark, history_folder, "bucket", touched, _REVISED, before=batch_id)
+        logged = _latest_revisions(logged.join(batch.select("product_id").distinct(), "product_id", "left_semi"))
+        known = logged.select(
+            F.col("history_id").alias("update_id"), "product_id", F.col("new_price").alias("list_price"),
+            F.col("change_date").alias("updated_at"), F.col("changed_by").alias("updated_by"), F.lit(False).alias("new"),
+        )
+        new = batch.join(known.select("update_id"), "update_id", "left_anti").withColumn("new", F.lit(True))
+        changed = price_history(known.unionByName(new), products, mark="new")
+        revised = changed.withColumns({"revision": F.lit(batch_id).cast("bigint"), "bucket": bucket})
+        write_batch(revised.repartition("bucket"), history_folder, batch_id, partition_by=["bucket"])
+
+    run_until_caught_up(updates_feed, process, checkpoint)
+    return _latest_revisions(read_partitions(spark, history_folder, "bucket", list(range(PRICE_BUCKETS)), _REVISED))
