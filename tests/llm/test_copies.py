@@ -31,6 +31,15 @@ def test_exact_copies_keep_the_largest_id_and_later_batches_add_nothing(spark):
     assert again[901]["kept"]
 
 
+def test_repeating_a_batch_after_a_failed_write_keeps_its_documents(spark):
+    docs, location = odd_documents(spark), shared_folder(spark, "test-index")
+    index = exact_dedup.DigestIndex(spark, location, buckets=4)
+    first = exact_dedup.without_copies(docs, index, batch="monday").collect()
+    again = exact_dedup.without_copies(docs, exact_dedup.DigestIndex(spark, location, buckets=4), batch="monday").collect()
+    assert sorted(r.doc_id for r in again) == sorted(r.doc_id for r in first) and first
+    assert exact_dedup.without_copies(docs, index, batch="tuesday").isEmpty()
+
+
 def test_one_row_stays_for_each_text_even_among_repeated_rows(spark):
     rows = [(1, "a"), (1, "a"), (None, "b"), (None, "b"), (2, "a"), (3, None), (4, "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")

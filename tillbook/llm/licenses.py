@@ -7,10 +7,12 @@ or a higher priority is dropped.
 
 from __future__ import annotations
 
+import bisect
 import functools
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -211,18 +213,25 @@ def rule_detections(words: list[str]) -> list[tuple]:
     """(label, rule, first word, word after the last, confidence) of what the rules find."""
     present = set(words)
     joined = f" {' '.join(words)} "
+    starts = list(accumulate((len(w) + 1 for w in words), initial=1))  # where each word stands in ``joined``
     found = []
     for r in rules():
         if not r.keywords.isdisjoint(present):
             for m in r.pattern.finditer(joined):
-                first = joined.count(" ", 0, m.start()) - 1
+                first = bisect.bisect_left(starts, m.start())
                 found.append((r.priority, first, first + m[0].count(" ") + 1, r))
     found.sort(key=lambda d: (-d[0], d[1] - d[2], d[1], d[3].name))
-    kept: list[tuple] = []
-    for priority, first, end, r in found:
-        if not any(a <= first and end <= b for _, a, b, _ in kept):
-            kept.append((priority, first, end, r))
-    return sorted((r.label, r.name, first, end, r.confidence) for _, first, end, r in kept)
+    kept, widest = [], []  # ``widest``: kept spans that no other one contains, so both ends ascend
+    for _, first, end, r in found:
+        at = bisect.bisect_right(widest, first, key=lambda span: span[0])
+        if at and end <= widest[at - 1][1]:
+            continue
+        kept.append((r.label, r.name, first, end, r.confidence))
+        at = last = bisect.bisect_left(widest, first, key=lambda span: span[0])
+        while last < len(widest) and widest[last][1] <= end:
+            last += 1
+        widest[at:last] = [(first, end)]
+    return sorted(kept)
 
 
 DETECTION = T.StructType().add("label", "string").add("rule", "string").add("first", "integer").add("end", "integer").add("confidence", "double")
@@ -233,7 +242,8 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     ``phrases`` are all places of the base phrases; ``notices`` what the rules find after
     suppression; both give label, rule, word span and confidence. A null text counts as empty:
-    no words, no detections. Repeated rows are scanned alike; other columns are ignored.
+    no words, no detections. Repeated rows are scanned alike; other columns are ignored. An empty table
+    gives an empty result.
     """
     spans = T.ArrayType(DETECTION)
     schema = T.StructType([docs.schema[id_col], T.StructField("n_words", T.LongType()), T.StructField("phrases", spans), T.StructField("notices", spans)])

@@ -8,6 +8,7 @@ value gets the same surrogate in every document, without a table of what has bee
 
 from __future__ import annotations
 
+import bisect
 import functools
 import hashlib
 import ipaddress
@@ -27,12 +28,19 @@ GIVEN_NAMES = {
     ("cyrillic", "male"): "Алексей Андрей Борис Виктор Дмитрий Иван Михаил Николай Павел Сергей",
 }
 ALPHABETS = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "аеиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "αεηιουω", "βγδζθκλμνξπρστφχψ")
+# Further scripts in which names are written: runs of letters that stand for each other.
+_letters = lambda first, last: "".join(chr(c) for c in range(first, last + 1))
+NAME_SCRIPTS = (
+    _letters(0x621, 0x64A), _letters(0x5D0, 0x5EA), _letters(0x905, 0x939), _letters(0x561, 0x586), _letters(0x10D0, 0x10F0),
+    _letters(0xE01, 0xE2E), _letters(0x3041, 0x3096), _letters(0x30A1, 0x30FA), _letters(0xAC00, 0xD7A3), _letters(0x4E00, 0x9FA5),
+)
 ROUNDS = 6
 
 _given = {name: tuple(names.split()) for names in GIVEN_NAMES.values() for name in names.split()}
 _name = r"[^\W\d_a-zа-яα-ω][^\W\d_]+"
 _ipv4 = r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)"
-_full_name = rf"{_name}(?:[ -]{_name}){{0,2}}"
+_more_names = rf"(?:[ -](?:{_name}|[^\W\d_a-zа-яα-ω]\.(?= ))){{0,3}}"  # further names and initials
+_full_name = rf"{_name}{_more_names}"
 _titles = "Mr|Mrs|Ms|Miss|Mx|Dr|Prof|Professor|Herr|Herrn|Frau|Monsieur|Madame|Mme|Mlle|Señor|Señora|Sr|Sra|Don|Doña|Signor|Signora|Господин|Госпожа"
 _closings = "regards|sincerely|cheers|thanks|yours truly|grüße|grüßen|cordialement|saludos|atentamente|с уважением"
 _introductions = "my name is|name:|signed|signed:|signed by|signed by:|written by|author:|contact:|dear|ich heiße|je m'appelle|me llamo|mein name ist|mi nombre es|меня зовут"
@@ -55,7 +63,7 @@ _patterns = [
     ("address", re.compile(r"(?<![\w:.])(?=[\da-fA-F:]*\d)[\da-fA-F]{1,4}:(?:[\da-fA-F]{0,4}:){1,6}[\da-fA-F]{1,4}(?![\w:])")),
     ("card", re.compile(r"(?<![\d.])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\d])")),
     ("phone", re.compile(r"(?<![\w.+-])(?:\(\d{2,5}\)[ .-]?\d{2,4}[ .-]?\d{3,4}(?:[ .-]\d{2,4})?|\d{3}[ .-]\d{3}[ .-]\d{4}|0\d{2,4}[ /-]\d{3,4}[ -]?\d{3,4}|0[1-9](?:[ .]\d{2}){4})(?![ .-]?\d|\w)")),
-    ("name", re.compile(rf"\b(?:{'|'.join(_given)})\b(?: {_name})?")),
+    ("name", re.compile(rf"\b(?:{'|'.join(_given)})\b{_more_names}")),
     ("name", re.compile(rf"\b(?:{_titles})\b\.? ({_full_name})")),
     ("name", re.compile(rf"(?i:{_closings}),?[ \t]*\n\s*({_full_name})[ \t]*(?:\n|$)")),
     ("name", re.compile(rf"\b(?i:{_introductions}) ({_full_name})")),
@@ -133,18 +141,14 @@ def email_surrogate(value: str, key: bytes) -> str:
 
 
 def phone_surrogate(value: str, key: bytes) -> str:
-    """The country code or the leading zero stays; numbers are the same however they are set."""
-    if not value.startswith("+"):
-        digits = "".join(c for c in value if c.isdigit())
-        if digits[0] == "0":
-            return _digits_put_in(value, "0" + respelled(digits[1:], key, "phone0"))
-        digits = respelled(digits, key, "phone")
-        while digits[0] == "0":
-            digits = respelled(digits, key, "phone")
-        return _digits_put_in(value, digits)
-    code, rest = re.match(r"(\+\d{1,3})(.*)", value).groups() if re.match(r"\+\d{1,3}\D", value) else (value[:2], value[2:])
-    digits = "".join(c for c in rest if c.isdigit())
-    return code + _digits_put_in(rest, respelled(digits, key, f"phone{code}"))
+    """The last nine digits are replaced. What comes before, a country code or a leading zero, stays, so
+    a number has one surrogate however it is set and with or without its country code."""
+    digits = "".join(c for c in value if c.isdigit())
+    kept = max(len(digits) - 9, int(digits[0] == "0"))
+    new = respelled(digits[kept:], key, "phone")
+    while not kept and new[0] == "0":
+        new = respelled(new, key, "phone")
+    return _digits_put_in(value, digits[:kept] + new)
 
 
 def card_surrogate(value: str, key: bytes) -> str:
@@ -177,15 +181,18 @@ def _next_names(names: tuple[str, ...], key: bytes) -> dict[str, str]:
 
 
 def name_surrogate(value: str, key: bytes) -> str:
-    """Listed given names become others of their list, all other names are respelled."""
-    given, _, family = value.partition(" ")
-    if given in _given:
-        new = _next_names(_given[given], key)[given]
-    else:
-        new = respelled(given, key, "family")
+    """Listed given names become others of their list, all other parts of a name are respelled. Each
+    part has its own surrogate, the same in shorter and longer forms of a name."""
+
+    def one(name: str) -> str:
+        if name in _given:
+            return _next_names(_given[name], key)[name]
+        new = respelled(name, key, "family", ALPHABETS + NAME_SCRIPTS)
         while new in _given:
-            new = respelled(new, key, "family")
-    return f"{new} {respelled(family, key, 'family')}" if family else new
+            new = respelled(new, key, "family", ALPHABETS + NAME_SCRIPTS)
+        return new
+
+    return "".join(part if part in " -" else one(part) for part in re.split("([ -])", value))
 
 
 def secret_surrogate(value: str, key: bytes) -> str:
@@ -222,7 +229,7 @@ SURROGATES: dict[str, Callable[[str, bytes], str]] = {
 
 def found_entities(text: str) -> list[tuple[int, int, str]]:
     """(start, end, kind) of the personal data in a text; where two overlap, the one looked for first."""
-    spans: list[tuple[int, int, str]] = []
+    spans: list[tuple[int, int, str]] = []  # in order, none overlapping
     lowered, has_digit = text.lower(), _digit.search(text) is not None
     for kind, pattern in _patterns:
         if not (any(word in lowered for word in _hints[pattern]) if pattern in _hints else has_digit):
@@ -231,9 +238,10 @@ def found_entities(text: str) -> list[tuple[int, int, str]]:
             start, end = m.span(m.lastindex or 0)
             if kind == "address" and ":" in m[0] and not _is_address(m[0]):
                 continue
-            if not any(start < b and a < end for a, b, _ in spans):
-                spans.append((start, end, kind))
-    return sorted(spans)
+            at = bisect.bisect_left(spans, (start,))
+            if (at == 0 or spans[at - 1][1] <= start) and (at == len(spans) or end <= spans[at][0]):
+                spans.insert(at, (start, end, kind))
+    return spans
 
 
 def _is_address(value: str) -> bool:
@@ -249,6 +257,8 @@ def replaced(text: str, key: bytes) -> tuple[str, list[tuple[str, str, str]]]:
     for start, end, kind in found_entities(text):
         value = text[start:end]
         surrogate = SURROGATES[kind](value, key)
+        if surrogate == value:  # a name in a script that has no alphabet here
+            continue
         parts += [text[at:start], surrogate]
         found.append((kind, str(ipaddress.IPv6Address(value)) if kind == "address" and ":" in value else value, surrogate))
         at = end
@@ -261,7 +271,8 @@ ENTITY = T.StructType().add("kind", "string").add("value", "string").add("surrog
 def with_surrogates(docs: DataFrame, key: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Id, ``text`` with surrogates, and ``entities`` (kind, value, surrogate) of each row.
 
-    A null text stays null and has no entities. Repeated rows are replaced alike; other columns
+    Names in scripts other than those of ``ALPHABETS`` and ``NAME_SCRIPTS`` stay and are not among the
+    entities. A null text stays null and has no entities; an empty table gives an empty result. Repeated rows are replaced alike; other columns
     are ignored. ``key`` (up to 64 bytes) decides the surrogates: keep it to replace later texts
     alike, and drop ``entities`` before the texts are passed on.
     """
