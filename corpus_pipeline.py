@@ -1,7 +1,7 @@
 """From raw documents to token ids: the corpus operators in a row.
 
 Each stage takes what the one before it kept, and is written as Parquet before the next begins,
-so an interrupted run loses one stage at most.
+so a lost executor costs no work of earlier stages. A new run starts from the first stage.
 """
 
 from __future__ import annotations
