@@ -25,7 +25,7 @@ from tillbook.llm.storage import shared_folder, written
 from tillbook.llm.words import hashed_texts
 
 ORDER = 4  # bytes of the longest context
-CHUNK_BYTES = 3 << 23
+CHUNK_BYTES = 5 << 22
 BYTES_AT_ONCE = 1 << 21
 START, END = 0xFE, 0xFF  # bytes that UTF-8 never uses
 SYMBOLS = 255  # every byte but START
