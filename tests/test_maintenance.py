@@ -1,8 +1,13 @@
 """The nightly run: every stage commits once; a rerun reuses committed stages."""
 
 import datetime as dt
+import glob
+import os
+import shutil
 import tempfile
 
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -75,3 +80,24 @@ def test_nights_in_a_row_handle_each_request_and_order_once(spark, odd_dir):
     assert len(set(order_ids)) == len(order_ids)
     with pytest.raises(ValueError):
         nightly_store_maintenance(spark, odd_dir, folder, dt.date(2025, 12, 11))
+
+
+def test_an_order_that_arrives_after_the_run_is_handled_the_next_night(spark, odd_dir):
+    source, folder = tempfile.mkdtemp(prefix="tillbook-tables-"), tempfile.mkdtemp(prefix="tillbook-night-")
+    days = [dt.date(2025, 12, 10), dt.date(2025, 12, 11)]
+    for path in glob.glob(f"{odd_dir}/*.parquet"):
+        shutil.copy(path, source)
+    orders = pq.read_table(f"{odd_dir}/store_orders.parquet")
+    on_first_day = pc.equal(orders["created_at"].cast("date32"), days[0])
+    late_id = pc.min(orders.filter(on_first_day)["order_id"]).as_py()
+    os.chmod(f"{source}/store_orders.parquet", 0o644)
+    pq.write_table(orders.filter(pc.not_equal(orders["order_id"], late_id)), f"{source}/store_orders.parquet")
+    nightly_store_maintenance(spark, source, folder, days[0])
+    pq.write_table(orders, f"{source}/store_orders.parquet")
+    spark.catalog.clearCache()
+    nightly_store_maintenance(spark, source, folder, days[1])
+    audited = [
+        [r.order_id for r in spark.read.parquet(f"{_attempt(spark, folder, '5-logs', d.isoformat())}/order_audit").collect()] for d in days
+    ]
+    assert late_id not in audited[0] and audited[1].count(late_id) == 1
+    assert not set(audited[0]) & set(audited[1])

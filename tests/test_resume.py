@@ -78,3 +78,26 @@ def test_lookups_follow_their_source(spark):
         spark.range(1).write.mode("overwrite").parquet(f"{job_folder(spark, 'customers_by_email', folder)}/v0-half/layout")
         assert [r.full_name for r in jobs.customers_by_email(spark, folder).collect()] == [name]
         assert [r.product_name for r in jobs.products_by_category_brand(spark, folder).collect()] == [name]
+
+
+def test_lookup_copies_are_rewritten_only_where_their_source_changed(spark):
+    folder = tempfile.mkdtemp(prefix="tillbook-tables-")
+    order = lambda i, month: (i, 1, 1, 1, dt.date(2025, month, 5), "Pending", dt.datetime(2025, month, 5))
+    columns = ["order_id", "customer_id", "store_id", "staff_id", "order_date", "order_status", "created_at"]
+    schema = TABLE_SCHEMAS["store_orders"]
+    ordered = lambda rows: [tuple(dict(zip(columns, r))[f.name] for f in schema.fields) for r in rows]
+    root = job_folder(spark, "orders_by_date", folder)
+    _write(ordered([order(1, 10), order(2, 11), order(2, 11)]), schema, spark, folder, "store_orders")
+    assert sorted(r.order_id for r in jobs.orders_by_date(spark, folder).collect()) == [1, 2]
+    jobs.orders_by_date(spark, folder)
+    assert len(committed_versions(spark, root)) == 1
+    _write(ordered([order(1, 10), order(2, 11), order(2, 11), order(3, 11)]), schema, spark, folder, "store_orders")
+    assert sorted(r.order_id for r in jobs.orders_by_date(spark, folder).collect()) == [1, 2, 3]
+    assert [os.path.basename(p) for p in glob.glob(f"{latest_version(spark, root)}/layout/order_month=*")] == ["order_month=2025-11-01"]
+    _write(ordered([order(3, 11)]), schema, spark, folder, "store_orders")
+    assert [r.order_id for r in jobs.orders_by_date(spark, folder).collect()] == [3]
+
+    _write([(1, "a", "a@mail.example.com", "x", dt.datetime(2025, 1, 1), None, None)], TABLE_SCHEMAS["customers"], spark, folder, "customers")
+    for _ in range(2):
+        assert jobs.customers_by_email(spark, folder, " A@mail.example.com").count() == 1
+    assert len(committed_versions(spark, job_folder(spark, "customers_by_email", folder))) == 1

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tillbook.operators.snapshots import committed_versions, exists, new_version, publish, write_marker
+from tillbook.operators.snapshots import committed_versions, exists, latest_version, new_version, publish, read_marker, write_marker
 from tillbook.plans import catalog, inventory, layouts, ledger, maintenance, ordering, quality, sales, sketches
 from tillbook.session import job_folder
 from tillbook.sources.current import CurrentTables
@@ -453,34 +453,39 @@ def order_status_by_store(spark: SparkSession, base_dir: str) -> DataFrame:
 # Lookup layouts.
 
 
-def _new_layout(spark: SparkSession, job: str, base_dir: str, write: Callable[[DataFrame, str], None], source: DataFrame) -> str:
-    """Write a new version of a layout from the source as it is now; returns its folder. A half
-    written version is never read and never in the way."""
-    version = new_version(job_folder(spark, job, base_dir))
-    write(source, f"{version}/layout")
-    write_marker(spark, version)
-    return f"{version}/layout"
+def _layout(spark: SparkSession, job: str, base_dir: str, table: str, write: Callable[[DataFrame, str], None]) -> str:
+    """Folder of a table's lookup copy, written anew only if the table's files have changed since. A
+    half written copy is never read and never in the way."""
+    tables = _tables(spark, base_dir)
+    root, state = job_folder(spark, job, base_dir), tables.state(table)
+    latest = latest_version(spark, root)
+    if latest is None or read_marker(spark, latest) != state:
+        latest = new_version(root)
+        write(getattr(tables, table), f"{latest}/layout")
+        write_marker(spark, latest, text=state)
+    return f"{latest}/layout"
 
 
-def customers_by_email(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Writes the e-mail layout and returns all of it (every probe reads a slice of it)."""
-    source = _tables(spark, base_dir).customers
-    path = _new_layout(spark, "customers_by_email", base_dir, layouts.write_customers_by_email, source)
-    return layouts.customers_by_email(spark, path)
+def customers_by_email(spark: SparkSession, base_dir: str, email: str | None = None) -> DataFrame:
+    """Customers by e-mail address from a copy laid out for it: those with ``email``, or all."""
+    path = _layout(spark, "customers_by_email", base_dir, "customers", layouts.write_customers_by_email)
+    return layouts.customers_by_email(spark, path, email)
 
 
-def products_by_category_brand(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Writes the category/brand layout and looks up category 1, any brand."""
-    source = _tables(spark, base_dir).products
-    path = _new_layout(spark, "products_by_category_brand", base_dir, layouts.write_products_by_category_brand, source)
-    return layouts.products_by_category_brand(spark, path, 1)
+def products_by_category_brand(spark: SparkSession, base_dir: str, category_id: int = 1, brand_id: int | None = None) -> DataFrame:
+    """Products of a category, and of a brand if given, from a copy laid out for it."""
+    path = _layout(spark, "products_by_category_brand", base_dir, "products", layouts.write_products_by_category_brand)
+    return layouts.products_by_category_brand(spark, path, category_id, brand_id)
 
 
-def orders_by_date(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Writes the order-date layout and scans the fourth quarter of 2025."""
-    source = _tables(spark, base_dir).store_orders
-    path = _new_layout(spark, "orders_by_date", base_dir, layouts.write_orders_by_date, source)
-    return layouts.orders_by_date(spark, path, dt.date(2025, 10, 1), dt.date(2025, 12, 31))
+def orders_by_date(
+    spark: SparkSession, base_dir: str, from_date: dt.date = dt.date(2025, 10, 1), to_date: dt.date = dt.date(2025, 12, 31)
+) -> DataFrame:
+    """Orders of a range of dates, from a copy by month in which only changed months are rewritten."""
+    tables = _tables(spark, base_dir)
+    state = tables.state("store_orders")
+    months = layouts.refresh_orders_by_date(tables.store_orders, job_folder(spark, "orders_by_date", base_dir), state)
+    return layouts.orders_by_date(spark, months, from_date, to_date)
 
 
 # Approximate reports.
@@ -550,7 +555,17 @@ def reduce_stock_for_items(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _tables(spark, base_dir)
     feed = read_feed(spark, table_feed_path(base_dir, "order_items"), "order_items")
     return stream_stock.run_reduce_stock_for_items(
-        feed, t.store_orders, t.stocks, f"{folder}/stocks", f"{folder}/checkpoint"
+        feed, t.store_orders, t.stocks, f"{folder}/taken", f"{folder}/checkpoint"
+    )
+
+
+def loyalty_tier_upgrades_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tier changes kept current from the order feed, with every customer's running total."""
+    folder = _stream_folder(spark, "loyalty_tier_upgrades_stream", base_dir)
+    t = _tables(spark, base_dir)
+    feed = read_feed(spark, table_feed_path(base_dir, "store_orders"), "store_orders")
+    return stream_sales.run_loyalty_tier_upgrades(
+        feed, t.customers, t.order_items, f"{folder}/state", f"{folder}/changes", f"{folder}/checkpoint"
     )
 
 

@@ -9,10 +9,11 @@ Stages, each reading the stocks the previous stage wrote:
 4. ``replenish``: the store-order replenishment run;
 5. ``logs``: audit rows of the new orders and welcome log rows of the new customers.
 
-A night starts from the stocks the last finished night left. It handles what came since that
-night, so a night that was left out is caught up; the first night handles its own day alone. A
-request that reaches its table late is applied by the next night: requests are told by their
-outcomes, not by their time. Log and order ids continue from those of earlier nights.
+A night starts from the stocks the last finished night left. It handles everything dated since the
+first night that no earlier night has handled, so a night that was left out is caught up, and a row
+that reaches its table after that day's run is handled by the next one: requests are told by their
+outcomes, orders and customers by their log rows, not by their time. The first night handles its
+own day alone. Log and order ids continue from those of earlier nights.
 
 Every stage writes its outputs into a fresh attempt folder under the night's folder and then a
 commit marker naming it. A rerun after a stop skips committed stages and continues from the last
@@ -77,22 +78,18 @@ def nightly_store_maintenance(
     nights = [night for night in finished if night < tonight]
     run_folder = f"{folder}/{tonight}"
     logged_at = dt.datetime.combine(as_of, dt.time(23, 59))
-    day = lambda night: dt.date.fromisoformat(night.removeprefix("night-"))
-    first_day = day(nights[0]) if nights else as_of
-    new_since = day(nights[-1]) + dt.timedelta(days=1) if nights else as_of
+    first_day = dt.date.fromisoformat(nights[0].removeprefix("night-")) if nights else as_of
 
-    def arrived(table: DataFrame) -> DataFrame:
-        return table.filter(F.to_date("created_at").between(F.lit(new_since), F.lit(as_of)))
-
-    def open_requests(table: DataFrame, stage: str) -> DataFrame:
-        due = table.filter(F.to_date("requested_at").between(F.lit(first_day), F.lit(as_of)))
-        handled = _earlier(spark, folder, nights, stage, "outcomes")
-        return due if handled is None else due.join(handled.select("request_id"), "request_id", "left_anti").select(*table.columns)
+    def unhandled(table: DataFrame, time: str, key: str, stage: str, output: str) -> DataFrame:
+        """Rows dated from the first night's day to today that ``output`` of earlier nights lacks."""
+        due = table.filter(F.to_date(time).between(F.lit(first_day), F.lit(as_of)))
+        handled = _earlier(spark, folder, nights, stage, output)
+        return due if handled is None else due.join(handled.select(key), key, "left_anti").select(*table.columns)
 
     done: list[tuple[str, dict[str, DataFrame]]] = []
 
     def restock() -> dict[str, DataFrame]:
-        requests = open_requests(t.restock_requests, "1-restocks")
+        requests = unhandled(t.restock_requests, "requested_at", "request_id", "1-restocks", "outcomes")
         stocks = _earlier(spark, folder, nights[-1:], "4-replenish", "stocks") if nights else t.stocks
         return {
             "outcomes": inventory.restock_existing(requests, stocks),
@@ -106,17 +103,23 @@ def nightly_store_maintenance(
         placed_before = _earlier(spark, folder, nights, "2-orders", "new_orders")
         known = t.store_orders.select("order_id")
         known = known if placed_before is None else known.unionByName(placed_before.select("order_id"))
-        requests = open_requests(t.order_requests, "2-orders")
+        requests = unhandled(t.order_requests, "requested_at", "request_id", "2-orders", "outcomes")
         result = ordering.place_orders(requests, t.customers, t.products, known, restocked["stocks"], as_of)
         return {k: result[k] for k in ("outcomes", "new_orders", "new_lines", "stocks")}
 
     placed = _stage(spark, f"{run_folder}/2-orders", place)
     done.append(("orders", placed))
 
+    def arrive() -> dict[str, DataFrame]:
+        orders = unhandled(t.store_orders, "created_at", "order_id", "5-logs", "order_audit")
+        return {"orders": orders.select(*placed["new_orders"].columns).dropDuplicates(["order_id"])}
+
+    # Written on their own, so that the orders taken from stock are also the ones that are logged.
+    arrived = _stage(spark, f"{run_folder}/3-arrivals", arrive)["orders"]
+
     def decrement() -> dict[str, DataFrame]:
-        orders = arrived(t.store_orders)
-        lines = t.order_items.join(orders.select("order_id").distinct(), "order_id", "left_semi")
-        return {"stocks": inventory.reduce_stock_for_items(lines, orders, placed["stocks"])}
+        lines = t.order_items.join(arrived.select("order_id"), "order_id", "left_semi")
+        return {"stocks": inventory.reduce_stock_for_items(lines, arrived, placed["stocks"])}
 
     decremented = _stage(spark, f"{run_folder}/3-decrement", decrement)
     done.append(("decrement", decremented))
@@ -127,12 +130,12 @@ def nightly_store_maintenance(
     done.append(("replenish", replenished))
 
     def write_logs() -> dict[str, DataFrame]:
-        orders = arrived(t.store_orders).select(*placed["new_orders"].columns).dropDuplicates(["order_id"])
+        customers = unhandled(t.customers, "created_at", "customer_id", "5-logs", "customer_log")
         last_audit = _highest(_earlier(spark, folder, nights, "5-logs", "order_audit"), "audit_id")
         last_log = _highest(_earlier(spark, folder, nights, "5-logs", "customer_log"), "log_id")
         return {
-            "order_audit": audit_rows(orders.unionByName(placed["new_orders"]), last_audit, logged_at),
-            "customer_log": welcome_log_rows(arrived(t.customers), last_log, logged_at),
+            "order_audit": audit_rows(arrived.unionByName(placed["new_orders"]), last_audit, logged_at),
+            "customer_log": welcome_log_rows(customers, last_log, logged_at),
         }
 
     logged = _stage(spark, f"{run_folder}/5-logs", write_logs)

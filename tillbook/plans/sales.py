@@ -421,14 +421,13 @@ def order_values(store_orders: DataFrame, order_items: DataFrame) -> DataFrame:
     )
 
 
-def loyalty_tier_upgrades(customers: DataFrame, store_orders: DataFrame, order_items: DataFrame) -> DataFrame:
-    """Every change of a customer's order-based tier as cumulative spend grows order by order.
+def tier_changes(valued: DataFrame) -> DataFrame:
+    """Every change of a customer's order-based tier along ``valued`` orders, which carry in
+    ``spent_earlier`` what the customer had spent before the first of them.
 
-    Orders are taken in (order_date, order_id) order; before the first order the tier is
-    Bronze. Downgrades from negative lines count too. The running sum is a keyed scan chunked
-    by order date, so a customer with a large share of all orders is spread over many tasks.
+    Orders are taken in (order_date, order_id) order. The running sum is a keyed scan chunked by
+    order date, so a customer with a large share of all orders is spread over many tasks.
     """
-    valued = order_values(store_orders, order_items).join(customers.select("customer_id"), "customer_id", "left_semi")
     scanned = keyed_scan(
         valued,
         ["customer_id"],
@@ -436,21 +435,30 @@ def loyalty_tier_upgrades(customers: DataFrame, store_orders: DataFrame, order_i
         F.col("order_date"),
         sums={"spent_before": F.col("order_value")},
     )
-    cumulative = as_total(F.col("spent_before") + F.col("order_value"))
-    previous = rules.tier_from_orders(F.col("spent_before"))
+    before = F.col("spent_earlier") + F.col("spent_before")
+    cumulative = as_total(before + F.col("order_value"))
     return (
         scanned.select(
             "customer_id",
             "order_id",
             "order_date",
             cumulative.alias("cumulative_spent"),
-            previous.alias("previous_tier"),
+            rules.tier_from_orders(before).alias("previous_tier"),
             rules.tier_from_orders(cumulative).alias("new_tier"),
         )
         .filter(F.col("previous_tier") != F.col("new_tier"))
     )
 
 
+def loyalty_tier_upgrades(customers: DataFrame, store_orders: DataFrame, order_items: DataFrame) -> DataFrame:
+    """Every change of a customer's order-based tier as cumulative spend grows order by order.
+
+    Before the first order the tier is Bronze. Downgrades from negative lines count too.
+    """
+    valued = order_values(store_orders, order_items).join(customers.select("customer_id"), "customer_id", "left_semi")
+    return tier_changes(valued.withColumn("spent_earlier", money("0.00")))
+
+
 def customer_total_drift(customers: DataFrame, store_orders: DataFrame, order_items: DataFrame) -> DataFrame:
     """Customers whose stored running total differs from the total of their order lines.
 

@@ -48,7 +48,10 @@ def storage_root(spark: SparkSession) -> str:
 
 # Raise a job's number when the form of its stored state changes, so that older state is not
 # resumed. Jobs not listed are at 1. State of unchanged form is resumed by every later release.
-STATE_VERSIONS: dict[str, int] = {"stock_level_alerts_stream": 2, "order_audit": 2, "price_history": 2}
+STATE_VERSIONS: dict[str, int] = {
+    "stock_level_alerts_stream": 3, "order_audit": 2, "price_history": 2, "reduce_stock_for_items": 2, "nightly_store_maintenance": 2,
+    "orders_by_date": 2,
+}
 
 
 def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:

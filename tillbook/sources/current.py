@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.operators.snapshots import committed_versions
 from tillbook.session import job_folder
 from tillbook.sources.schemas import TABLE_SCHEMAS
-from tillbook.sources.tables import RetailTables, read_table
+from tillbook.sources.tables import RetailTables, read_table, source_files
 
 REPLACED = {"stocks"}
 APPENDED = {"store_orders", "order_items"}
@@ -36,6 +36,14 @@ class CurrentTables(RetailTables):
         """The folders that hold ``name``, one for each committed run, oldest first."""
         return [f"{self.folder}/{version}/{name}" for version in self.versions]
 
+    def files(self, name: str) -> DataFrame:
+        if name not in REPLACED | APPENDED or not self.versions:
+            return super().files(name)
+        reader = self.spark.read.schema(TABLE_SCHEMAS[name])
+        if name in REPLACED:
+            return source_files(reader.parquet(self.published(name)[-1]))
+        return super().files(name).unionByName(source_files(reader.parquet(*self.published(name))))
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in REPLACED | APPENDED or not self.versions:
             return super().__getattr__(name)

@@ -35,6 +35,16 @@ def read_table(spark: SparkSession, base_dir: str, name: str, *, strict: bool =
     return spark.read.schema(schema).parquet(path)
 
 
+def source_files(table: DataFrame) -> DataFrame:
+    """Path, size and time of change of the files that hold rows of ``table``, told by the footers
+    alone: no column is read."""
+    return table.select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_size").alias("size"),
+        F.col("_metadata.file_modification_time").alias("changed"),
+    ).distinct()
+
+
 class RetailTables:
     """Lazy access to every table under one base folder."""
 
@@ -43,6 +53,15 @@ class RetailTables:
         self.base_dir = base_dir
         self._cache: dict[str, DataFrame] = {}
 
+    def files(self, name: str) -> DataFrame:
+        """The files a table is read from, with their sizes and times of change."""
+        return source_files(read_table(self.spark, self.base_dir, name))
+
+    def state(self, name: str) -> str:
+        """A short text that changes whenever the files of a table do."""
+        files, digest = self.files(name).agg(F.count("*"), F.bit_xor(F.xxhash64("path", "size", "changed"))).first()
+        return f"{files} files {digest}"
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in TABLE_SCHEMAS:
             raise AttributeError(name)

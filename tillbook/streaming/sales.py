@@ -22,20 +22,21 @@ same snapshot.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.functions.money import as_total, line_value
-from tillbook.plans.sales import loyalty_tier_upgrades
+from tillbook.plans.sales import order_values, tier_changes
 from tillbook.streaming.feeds import (
     latest_batch,
     latest_batch_before,
-    read_latest_partitions,
+    read_batches,
     read_partitions,
     run_until_caught_up,
     write_batch,
 )
+from tillbook.streaming.logs import not_logged_before
 
 ORDER_ID_RANGE = 1_000_000
 ORDER_STATE = "order_id bigint, store_id bigint, order_date date"
@@ -163,10 +164,25 @@ def run_store_daily_sales(
     )
 
 
-# Tier changes are grouped by customer into this many buckets; a batch writes a new version
-# of the buckets of the customers whose orders it brought.
+# Values of orders, and customers' totals, are kept by customer in this many buckets.
 CUSTOMER_BUCKETS = 64
-UPGRADE_COLUMNS = ["customer_id", "order_id", "order_date", "cumulative_spent", "previous_tier", "new_tier"]
+VALUED_ORDERS = "order_id bigint, customer_id bigint, order_date date, order_value decimal(31,2)"
+TOTALS = "customer_id bigint, total_spent decimal(31,2), last struct<order_date: date, order_id: bigint>, restated bigint, batch bigint"
+TIER_CHANGES = (
+    "customer_id bigint, order_id bigint, order_date date, cumulative_spent decimal(18,2), "
+    "previous_tier string, new_tier string, batch bigint"
+)
+
+
+def _customer_totals(spark: SparkSession, state_folder: str, buckets: list[int], before: int = 2**62) -> DataFrame:
+    rows = read_partitions(spark, f"{state_folder}/totals", "bucket", buckets, _schema(TOTALS), before=before)
+    newest = F.max_by(F.struct("total_spent", "last", "restated"), "batch").alias("newest")
+    return rows.groupBy("customer_id").agg(newest).select("customer_id", "newest.*")
+
+
+def customer_totals(spark: SparkSession, state_folder: str) -> DataFrame:
+    """Each customer's ``total_spent`` over the orders that the tier stream has seen."""
+    return _customer_totals(spark, state_folder, list(range(CUSTOMER_BUCKETS))).select("customer_id", "total_spent")
 
 
 def run_loyalty_tier_upgrades(
@@ -177,32 +193,57 @@ def run_loyalty_tier_upgrades(
     output_folder: str,
     checkpoint: str,
 ) -> DataFrame:
-    """Keep every customer's tier changes current as orders arrive on the feed.
+    """Keep every customer's running total and tier changes current as orders arrive on the feed.
 
-    Seen orders are kept as state. A batch recomputes the tier changes of the customers it
-    touched from all their orders seen so far (so an order arriving late, dated before
-    others, still lands in its place) and writes a new version of those customers' buckets;
-    the output is the latest version of every bucket. A replayed batch writes the same
-    version again, so no change is reported twice.
+    An order is valued once, from its lines when it arrives, and added to its customer's stored
+    total; the changes it causes follow from that total. Only a customer who gets an order dated
+    before others already counted is gone through again, from the stored order values, and the
+    changes found then replace the earlier ones. Redelivered orders are ignored, and a replayed batch
+    writes the same rows again, so no change is reported twice.
     """
     spark = orders_feed.sparkSession
-    seen_folder = f"{state_folder}/orders"
+    seen_folder, totals_folder = f"{state_folder}/orders", f"{state_folder}/totals"
     bucket = F.pmod(F.col("customer_id"), F.lit(CUSTOMER_BUCKETS)).cast("int")
-    order_columns = orders_feed.columns
+    order_schema = _schema(VALUED_ORDERS)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        arriving = batch.filter(F.col("customer_id").isNotNull())
-        write_batch(arriving.withColumn("bucket", bucket), seen_folder, batch_id, partition_by=["bucket"])
-        touched = [r[0] for r in arriving.select(bucket.alias("b")).distinct().collect()]
-        if not touched:
-            return
-        seen = read_partitions(spark, seen_folder, "bucket", touched, orders_feed.schema, before=batch_id + 1)
-        changes = loyalty_tier_upgrades(customers, seen.select(*order_columns), order_items).withColumn("bucket", bucket)
-        write_batch(changes, output_folder, batch_id, partition_by=["bucket"])
+        arriving = batch.filter(F.col("customer_id").isNotNull()).join(customers.select("customer_id"), "customer_id", "left_semi")
+        everything = read_partitions(spark, seen_folder, "bucket", list(range(CUSTOMER_BUCKETS)), order_schema, before=batch_id)
+        new = not_logged_before(arriving.select("order_id", "customer_id", "order_date"), everything, "order_id")
+        lines = order_items.join(new.select("order_id"), "order_id", "left_semi")
+        valued = order_values(new, lines).withColumns({"order_value": F.col("order_value").cast("decimal(31,2)"), "bucket": bucket})
+        path = write_batch(valued.repartition("bucket", F.col("order_id") % 8), seen_folder, batch_id, partition_by=["bucket"])
+        valued = spark.read.schema(order_schema).parquet(path).select(*order_schema.fieldNames())
+
+        touched = [r[0] for r in valued.select(bucket).distinct().collect()]
+        totals = _customer_totals(spark, state_folder, touched, before=batch_id)
+        position = F.struct("order_date", "order_id")
+        added = valued.groupBy("customer_id").agg(
+            F.sum("order_value").alias("added"), F.min(position).alias("first"), F.max(position).alias("newest")
+        )
+        late = F.coalesce(F.col("first") < F.col("last"), F.lit(False))
+        state = added.join(totals, "customer_id", "left").withColumn("late", late).persist()
+
+        seen = read_partitions(spark, seen_folder, "bucket", touched, order_schema, before=batch_id)
+        again = seen.join(state.filter("late").select("customer_id"), "customer_id", "left_semi")
+        earlier = F.when(F.col("late") | F.col("total_spent").isNull(), F.lit(0)).otherwise(F.col("total_spent"))
+        started = valued.unionByName(again.select(*valued.columns)).join(
+            state.select("customer_id", earlier.cast("decimal(31,2)").alias("spent_earlier")), "customer_id"
+        )
+        write_batch(tier_changes(started).withColumn("batch", F.lit(batch_id).cast("bigint")), output_folder, batch_id)
+
+        after = state.select(
+            "customer_id",
+            (F.coalesce("total_spent", F.lit(0)) + F.col("added")).cast("decimal(31,2)").alias("total_spent"),
+            F.greatest("last", "newest").alias("last"),
+            F.when(F.col("late"), F.lit(batch_id)).otherwise(F.coalesce("restated", F.lit(0))).cast("bigint").alias("restated"),
+            F.lit(batch_id).cast("bigint").alias("batch"),
+            bucket.alias("bucket"),
+        )
+        write_batch(after.repartition("bucket"), totals_folder, batch_id, partition_by=["bucket"])
+        state.unpersist()
 
     run_until_caught_up(orders_feed, process, checkpoint)
-    schema = _schema(
-        "customer_id bigint, order_id bigint, order_date date, cumulative_spent decimal(18,2), "
-        "previous_tier string, new_tier string"
-    )
-    return read_latest_partitions(spark, output_folder, "bucket", schema).select(*UPGRADE_COLUMNS)
+    changes = read_batches(spark, output_folder, _schema(TIER_CHANGES))
+    restated = _customer_totals(spark, state_folder, list(range(CUSTOMER_BUCKETS))).select("customer_id", "restated")
+    return changes.join(restated, "customer_id").filter("batch >= restated").drop("batch", "restated")
