@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tillbook.operators.snapshots import committed_versions, exists, latest_version, new_version, publish, read_marker, write_marker
-from tillbook.plans import catalog, inventory, layouts, ledger, maintenance, ordering, quality, sales, sketches
+from tillbook.plans import catalog, inventory, layouts, ledger, maintenance, ordering, pricing, quality, sales, sketches, supply
 from tillbook.session import job_folder
 from tillbook.sources.current import CurrentTables
 from tillbook.sources.schemas import ORDER_ITEMS, STORE_ORDERS, TOTAL
@@ -607,3 +607,34 @@ def stale_loyalty_tiers(spark: SparkSession, base_dir: str) -> DataFrame:
 def restock_backlog(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _tables(spark, base_dir)
     return quality.restock_backlog(t.restock_requests, t.stocks)
+
+
+# Supply and prices.
+
+
+def days_of_supply(spark: SparkSession, base_dir: str, as_of: dt.date = STANDARD_DAY) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return supply.days_of_supply(t.stocks, t.store_orders, t.order_items, as_of)
+
+
+def backorders(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return supply.backorders(t.stocks, t.store_orders, t.order_items)
+
+
+def stock_transfer_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    return supply.stock_transfer_plan(_tables(spark, base_dir).stocks)
+
+
+def off_price_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return pricing.off_price_lines(t.order_items, t.store_orders, t.price_updates, t.products)
+
+
+def price_period_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return pricing.price_period_sales(t.products, t.price_updates, t.store_orders, t.order_items)
+
+
+def customer_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sales.customer_retention(_tables(spark, base_dir).store_orders)

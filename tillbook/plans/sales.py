@@ -480,3 +480,23 @@ def customer_total_drift(customers: DataFrame, store_orders: DataFrame, order_it
         )
         .filter(~F.col("stored_total").eqNullSafe(F.col("recomputed_total")))
     )
+
+
+def customer_retention(store_orders: DataFrame) -> DataFrame:
+    """Of the customers who first ordered in a month, how many ordered in it and in each later month.
+
+    Orders are reduced to one row per customer and month first, so a customer with very many orders
+    weighs no more than the calendar has months.
+    """
+    month = F.trunc("order_date", "month").alias("month")
+    active = store_orders.filter("customer_id IS NOT NULL").select("customer_id", month).distinct()
+    cohort = F.min("month").over(Window.partitionBy("customer_id"))
+    months = lambda c: F.year(c) * 12 + F.month(c)
+    counts = (
+        active.withColumn("cohort_month", cohort)
+        .groupBy("cohort_month", (months("month") - months("cohort_month")).alias("months_after"))
+        .agg(F.count("*").alias("active_customers"))
+    )
+    # Everyone is active in the month of their first order.
+    size = F.max(F.when(F.col("months_after") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort_month"))
+    return counts.select("cohort_month", "months_after", size.alias("cohort_size"), "active_customers")
