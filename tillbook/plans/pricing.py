@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import as_total, line_value, money
-from tillbook.sources.tables import distinct_orders
+from tillbook.sources.tables import distinct_orders, with_orders
 
 
 def closing_prices(price_updates: DataFrame) -> DataFrame:
@@ -26,7 +26,7 @@ def off_price_lines(order_items: DataFrame, store_orders: DataFrame, price_updat
     Valid are the price at the start of the day and every price assigned during it. Lines without
     a price, and products without any valid price that day, are left out.
     """
-    lines = order_items.filter("unit_price IS NOT NULL").join(distinct_orders(store_orders, "order_date"), "order_id")
+    lines = with_orders(order_items.filter("unit_price IS NOT NULL"), store_orders, "order_date")
     charged = lines.select("product_id", F.col("order_date").alias("day"), "unit_price").distinct()
 
     # A closing price opens the next day. On the same day it comes before the question.

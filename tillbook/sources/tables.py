@@ -79,6 +79,20 @@ def distinct_orders(store_orders: DataFrame, *columns: str) -> DataFrame:
     return store_orders.select(*cols).dropDuplicates(["order_id"])
 
 
+def looked_up(rows: DataFrame) -> DataFrame:
+    """``rows``, to be joined on a key that no two of them share, as the side held in memory.
+
+    Each task keeps its share of ``rows`` in a hash table, and the other side passes it unsorted. Sorting
+    that side would take memory for every row of it, and for all rows of a key that much of it has.
+    """
+    return rows.hint("shuffle_hash")
+
+
+def with_orders(lines: DataFrame, store_orders: DataFrame, *columns: str, how: str = "inner") -> DataFrame:
+    """Order lines, each with the given columns of its order."""
+    return lines.join(looked_up(distinct_orders(store_orders, *columns)), "order_id", how)
+
+
 def order_line_totals(order_items: DataFrame) -> DataFrame:
     """Per order_id: sum of non-NULL line values (NULL if none), line count, lines with a
     value, and units (sum of non-NULL quantities).
