@@ -47,3 +47,10 @@ def test_off_price_lines(shop):
     off = pricing.off_price_lines(shop["order_items"], shop["store_orders"], shop["price_updates"], shop["products"])
     assert off.count() == 0
     assert not sorted_joins(off, "order_id")
+
+
+def test_approx_buyers(shop):
+    buyers = sketches.approx_buyers_per_product(shop["order_items"], shop["store_orders"])
+    assert sorted(map(tuple, buyers.collect())) == [(5, 1), (6, 1)]
+    assert not sorted_joins(buyers, "order_id")
+    assert not [join for join in sorted_joins(buyers, "product_id") if "LeftSemi" in join]

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import as_total
-from tillbook.sources.tables import distinct_orders, order_line_totals
+from tillbook.sources.tables import distinct_orders, looked_up, order_line_totals, with_orders
 
 # Sketch size: 2**14 registers, relative standard error about 0.8%, so a 5% bound is 6 sigma.
 SKETCH_LG_K = 14
@@ -38,7 +38,7 @@ def approx_distinct(
     small = estimates.filter(F.col("_estimate") < exact_below).select(*keys)
     exact = (
         present.select(*keys, value)
-        .join(small, keys, "left_semi")
+        .join(looked_up(small), keys, "left_semi")
         .distinct()
         .groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("_exact"))
@@ -50,8 +50,7 @@ def approx_distinct(
 
 def approx_buyers_per_product(order_items: DataFrame, store_orders: DataFrame) -> DataFrame:
     """Approximate distinct buying customers per product over lines of known orders."""
-    buyers = distinct_orders(store_orders, "customer_id")
-    lines = order_items.select("order_id", "product_id").join(buyers, "order_id")
+    lines = with_orders(order_items.select("order_id", "product_id"), store_orders, "customer_id")
     return approx_distinct(lines, ["product_id"], "customer_id").withColumnRenamed("approx", "approx_buyers")
 
 
