@@ -54,3 +54,9 @@ def test_approx_buyers(shop):
     assert sorted(map(tuple, buyers.collect())) == [(5, 1), (6, 1)]
     assert not sorted_joins(buyers, "order_id")
     assert not [join for join in sorted_joins(buyers, "product_id") if "LeftSemi" in join]
+
+
+def test_stock_movements(shop):
+    moves = stock.stock_movements(shop["order_items"], shop["store_orders"], shop["restock_requests"])
+    assert sorted((r["product_id"], r["delta"]) for r in moves.collect()) == [(5, -4), (6, -1)]
+    assert not sorted_joins(moves, "order_id")
