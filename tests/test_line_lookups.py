@@ -60,3 +60,9 @@ def test_stock_movements(shop):
     moves = stock.stock_movements(shop["order_items"], shop["store_orders"], shop["restock_requests"])
     assert sorted((r["product_id"], r["delta"]) for r in moves.collect()) == [(5, -4), (6, -1)]
     assert not sorted_joins(moves, "order_id")
+
+
+def test_quantities_taken_from_stock(shop):
+    taken = stock.taken_by(shop["order_items"], shop["store_orders"])
+    assert sorted((r["store_id"], r["product_id"], r["taken"]) for r in taken.collect()) == [(3, 5, 4), (3, 6, 1)]
+    assert not sorted_joins(taken, "order_id")
