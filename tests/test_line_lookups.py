@@ -66,3 +66,9 @@ def test_quantities_taken_from_stock(shop):
     taken = stock.taken_by(shop["order_items"], shop["store_orders"])
     assert sorted((r["store_id"], r["product_id"], r["taken"]) for r in taken.collect()) == [(3, 5, 4), (3, 6, 1)]
     assert not sorted_joins(taken, "order_id")
+
+
+def test_category_year_sales(shop):
+    sold = sales.category_year_sales(shop["store_orders"], shop["order_items"], shop["products"])
+    assert list(map(tuple, sold.collect())) == [(2, 2025, 4, Decimal("16.00"))]
+    assert not sorted_joins(sold, "order_id")

@@ -14,7 +14,7 @@ from tillbook.operators.lineage import checkpointed
 from tillbook.operators.relabel import carrying_segments, final_labels
 from tillbook.operators.scan import keyed_scan
 from tillbook.sources.schemas import PRODUCTS
-from tillbook.sources.tables import distinct_orders
+from tillbook.sources.tables import with_orders
 
 PRODUCT_COLUMNS = [f.name for f in PRODUCTS.fields]
 
@@ -93,9 +93,8 @@ def product_sales_summary(
 ) -> DataFrame:
     """Per product: units sold and revenue over lines of known orders, price band, and stock
     on hand over all stores."""
-    known = distinct_orders(store_orders)
     sold = (
-        order_items.join(known, "order_id", "left_semi")
+        with_orders(order_items, store_orders, how="left_semi")
         .groupBy("product_id")
         .agg(F.sum("quantity").alias("units"), F.sum(line_value()).alias("revenue"))
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillbook.functions import messages, rules
 from tillbook.functions.money import as_bonus, as_total, line_value, mean_to_cents, money
 from tillbook.operators.scan import keyed_scan
-from tillbook.sources.tables import distinct_orders, order_line_totals
+from tillbook.sources.tables import distinct_orders, order_line_totals, with_orders
 
 
 def orders_with_lines(store_orders: DataFrame, order_items: DataFrame, *columns: str) -> DataFrame:
@@ -354,10 +354,9 @@ def category_year_sales(store_orders: DataFrame, order_items: DataFrame, product
     Lines are reduced to (product, year) before the product join, so a best-selling product
     reaches that join as a handful of rows instead of a tenth of all lines.
     """
-    years = distinct_orders(store_orders, "order_date").select("order_id", F.year("order_date").alias("year"))
     per_product = (
-        order_items.join(years, "order_id")
-        .groupBy("product_id", "year")
+        with_orders(order_items, store_orders, "order_date")
+        .groupBy("product_id", F.year("order_date").alias("year"))
         .agg(F.sum("quantity").alias("units"), F.sum(line_value()).alias("revenue"))
     )
     return (
@@ -369,9 +368,8 @@ def category_year_sales(store_orders: DataFrame, order_items: DataFrame, product
 
 def product_revenue(order_items: DataFrame, store_orders: DataFrame) -> DataFrame:
     """Per product_id named by a line of a known order: units and revenue (NULL if none)."""
-    known = distinct_orders(store_orders)
     return (
-        order_items.join(known, "order_id", "left_semi")
+        with_orders(order_items, store_orders, how="left_semi")
         .groupBy("product_id")
         .agg(F.sum("quantity").alias("units"), F.sum(line_value()).alias("revenue"))
     )
