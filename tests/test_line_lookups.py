@@ -72,3 +72,9 @@ def test_category_year_sales(shop):
     sold = sales.category_year_sales(shop["store_orders"], shop["order_items"], shop["products"])
     assert list(map(tuple, sold.collect())) == [(2, 2025, 4, Decimal("16.00"))]
     assert not sorted_joins(sold, "order_id")
+
+
+def test_lines_of_new_orders(shop):
+    lines = stream_sales.lines_of(shop["store_orders"].distinct(), shop["order_items"])
+    assert lines.count() == 3
+    assert not sorted_joins(lines, "order_id")

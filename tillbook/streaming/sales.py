@@ -28,6 +28,7 @@ from pyspark.sql.types import StructType
 
 from tillbook.functions.money import as_total, line_value
 from tillbook.plans.sales import order_values, tier_changes
+from tillbook.sources.tables import looked_up
 from tillbook.streaming.feeds import (
     latest_batch,
     latest_batch_before,
@@ -185,6 +186,11 @@ def customer_totals(spark: SparkSession, state_folder: str) -> DataFrame:
     return _customer_totals(spark, state_folder, list(range(CUSTOMER_BUCKETS))).select("customer_id", "total_spent")
 
 
+def lines_of(orders: DataFrame, order_items: DataFrame) -> DataFrame:
+    """The lines of ``orders``, which hold each order once."""
+    return order_items.join(looked_up(orders.select("order_id")), "order_id", "left_semi")
+
+
 def run_loyalty_tier_upgrades(
     orders_feed: DataFrame,
     customers: DataFrame,
@@ -210,8 +216,7 @@ def run_loyalty_tier_upgrades(
         arriving = batch.filter(F.col("customer_id").isNotNull()).join(customers.select("customer_id"), "customer_id", "left_semi")
         everything = read_partitions(spark, seen_folder, "bucket", list(range(CUSTOMER_BUCKETS)), order_schema, before=batch_id)
         new = not_logged_before(arriving.select("order_id", "customer_id", "order_date"), everything, "order_id")
-        lines = order_items.join(new.select("order_id"), "order_id", "left_semi")
-        valued = order_values(new, lines).withColumns({"order_value": F.col("order_value").cast("decimal(31,2)"), "bucket": bucket})
+        valued = order_values(new, lines_of(new, order_items)).withColumns({"order_value": F.col("order_value").cast("decimal(31,2)"), "bucket": bucket})
         path = write_batch(valued.repartition("bucket", F.col("order_id") % 8), seen_folder, batch_id, partition_by=["bucket"])
         valued = spark.read.schema(order_schema).parquet(path).select(*order_schema.fieldNames())
 
