@@ -78,3 +78,11 @@ def test_lines_of_new_orders(shop):
     lines = stream_sales.lines_of(shop["store_orders"].distinct(), shop["order_items"])
     assert lines.count() == 3
     assert not sorted_joins(lines, "order_id")
+
+
+def test_judged_lines(shop):
+    judged = quality.judged_order_items(shop["order_items"], shop["store_orders"], shop["products"])
+    assert sorted((r["order_id"], r["product_id"], r["reason"]) for r in judged.collect() if r["reason"]) == [
+        (1, 6, "unknown product"), (9, 5, "unknown order"),
+    ]
+    assert not sorted_joins(judged, "order_id") and not sorted_joins(judged, "product_id")

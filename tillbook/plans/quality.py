@@ -9,7 +9,7 @@ from tillbook.functions import rules
 from tillbook.functions.money import as_total, line_value
 from tillbook.operators.lineage import checkpointed
 from tillbook.sources.schemas import STORE_ORDERS
-from tillbook.sources.tables import distinct_orders
+from tillbook.sources.tables import distinct_orders, looked_up
 
 STORE_ORDER_COLUMNS = [f.name for f in STORE_ORDERS.fields]
 LINE_COLUMNS = ["order_id", "product_id", "quantity", "unit_price"]
@@ -63,8 +63,8 @@ def judged_order_items(order_items: DataFrame, store_orders: DataFrame, products
     Checks, first failure wins: unknown order, unknown product, bad quantity (NULL or not
     above 0), bad price (NULL or negative). Identical rows are judged one by one.
     """
-    orders = distinct_orders(store_orders).withColumn("_order_known", F.lit(True))
-    known_products = products.select("product_id", F.lit(True).alias("_product_known"))
+    orders = looked_up(distinct_orders(store_orders).withColumn("_order_known", F.lit(True)))
+    known_products = looked_up(products.select("product_id", F.lit(True).alias("_product_known")))
     judged = order_items.join(orders, "order_id", "left").join(known_products, "product_id", "left")
     reason = (
         F.when(F.col("_order_known").isNull(), "unknown order")
